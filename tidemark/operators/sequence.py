@@ -7,7 +7,9 @@ by a single task.  ``running_within_keys`` instead range-partitions on
 partitions.  Each partition computes the running aggregates of its slices
 locally, and the value carried in from earlier slices of the same key is
 computed from one summary row per partition (so the carry table is bounded
-by the partition count, not by the data) and broadcast back.
+by the partition count, not by the data) and broadcast back.  The
+range-partitioned rows are checkpointed once so that every branch sees the
+same slices.
 
 Supported aggregates over the rows strictly before each row of its key:
 ``max``, ``min``, ``sum`` and ``last`` (the last non-NULL value).  A lag is a
@@ -21,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 KINDS = ("max", "min", "sum", "last")
 
 
@@ -66,8 +70,16 @@ def running_within_keys(
     key = F.struct(*[F.col(k) for k in keys])
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
 
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *sort).withColumn(
-        "_part", F.spark_partition_id()
+    # The partition id is read by several branches of the plan, and a
+    # recomputed range exchange may sample different boundaries, so the
+    # partitioned rows are materialised once with a reliable checkpoint in
+    # the shared checkpoint folder; every branch, and any recomputation after
+    # a lost executor, then sees the same slices.
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *sort)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
 
     # Running aggregates inside each partition's slice of a key.
