@@ -45,9 +45,12 @@ class Warehouse:
         return f"{_q(self.database)}.{_q(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
+        # Writes may come from another session (a streaming query's batches
+        # run in a cloned session), so drop any cached file listing first.
+        self.spark.catalog.refreshTable(self.fq(table))
         return self.spark.table(self.fq(table))
 
     def tables(self) -> list[str]:
