@@ -198,6 +198,13 @@ def point_in_time_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return S.apply_changes(read_table(spark, sf_dir, "listings"), _log(spark, sf_dir), "listings", until=until)
 
 
+def transaction_consistent_cut(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every table as of 2025-02-15 00:00:00 UTC, applying only source
+    transactions fully committed by then (rows as JSON per table and id)."""
+    cut = F.lit(dt.datetime(2025, 2, 15, tzinfo=UTC))
+    return S.consistent_cut(_tables(spark, sf_dir), _log(spark, sf_dir), cut)
+
+
 def current_vs_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records inserted, deleted or updated by the log, per source table."""
     log = _log(spark, sf_dir)

@@ -15,26 +15,35 @@ from tidemark.operators.state import differing_columns
 def column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Rows, NULLs and approximate distinct values of every column.
 
-    One aggregation pass per table; distinct counts use HyperLogLog++
-    sketches, so memory per column is fixed however large the table.
+    Each row is unpivoted into one (column, value hash, is NULL) entry per
+    column and aggregated by column, so every group carries a single
+    HyperLogLog++ sketch (combined map-side) instead of one wide row of
+    sketches for all columns.  Values are compared through their 64-bit
+    hash, which keeps type-exact distinctness (case, white space and Unicode
+    form count) at a negligible collision rate.
     """
     frames = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
-        stats = df.agg(*aggs)
-        entries = ", ".join(f"'{c}', _n{i}, _d{i}" for i, c in enumerate(df.columns))
-        frames.append(
-            stats.selectExpr("_rows", f"stack({len(df.columns)}, {entries}) as (column_name, nulls, distinct_values)")
-            .select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.col("_rows").alias("rows"),
-                F.col("nulls").cast("long").alias("nulls"),
-                F.col("distinct_values").cast("long").alias("distinct_values"),
+        cells = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.lit(i).alias("pos"),
+                        F.col(c).isNull().alias("is_null"),
+                        F.xxhash64(F.col(c)).alias("h"),
+                    )
+                    for i, c in enumerate(df.columns)
+                ]
             )
+        ).alias("cell")
+        long_form = df.select(cells).select("cell.*")
+        frames.append(
+            long_form.groupBy("column_name", "pos").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if("is_null").cast("long").alias("nulls"),
+                F.approx_count_distinct(F.when(~F.col("is_null"), F.col("h")), rsd).cast("long").alias("distinct_values"),
+            ).select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")
         )
     out = frames[0]
     for f in frames[1:]:

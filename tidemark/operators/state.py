@@ -137,3 +137,40 @@ def snapshot_diff(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFr
     return out.where(
         F.col("change").isNotNull() & ((F.col("change") != "updated") | (F.size("columns") > 0))
     )
+
+
+def transaction_complete_by(changes: DataFrame, cut: Column) -> DataFrame:
+    """Change rows committed by ``cut`` whose source transaction (the ``id``
+    of the ``transaction`` JSON) is entirely committed by then.
+
+    Rows without a transaction stand alone.  A transaction whose last commit
+    time falls after the cut is left out whole, so applying the result never
+    shows part of a multi-row transaction.
+    """
+    ev = changes.withColumn("_tx", F.get_json_object("transaction", "$.id"))
+    late = (
+        ev.where(F.col("_tx").isNotNull())
+        .groupBy("_tx")
+        .agg(F.max("source.ts_ms").alias("_last"))
+        .where(F.col("_last") > cut)
+        .select("_tx")
+    )
+    committed = ev.where(F.col("source.ts_ms") <= cut)
+    kept = committed.join(late, "_tx", "left_anti")
+    return kept.drop("_tx")
+
+
+def consistent_cut(snapshots: dict[str, DataFrame], changes: DataFrame, cut: Column) -> DataFrame:
+    """All tables' rows at a transaction-consistent cut, as
+    (table_name, id, row) with the row as JSON of the table's columns."""
+    applied = transaction_complete_by(changes, cut)
+    frames = []
+    for name, snap in snapshots.items():
+        rows = apply_changes(snap, applied, name)
+        frames.append(
+            rows.select(F.lit(name).alias("table_name"), "id", F.to_json(F.struct(*rows.columns)).alias("row"))
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
