@@ -43,3 +43,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")

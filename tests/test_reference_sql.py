@@ -51,3 +51,10 @@ CASES = {
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same(rows_of_spark(job(spark, sf001)), rows_of_duckdb(sf001, sql), name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The same on the small tables with NULLs, repeated rows and keys."""
+    job, sql = CASES[name]
+    assert_same(rows_of_spark(job(spark, odd)), rows_of_duckdb(odd, sql), name)

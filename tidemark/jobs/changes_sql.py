@@ -64,9 +64,9 @@ FROM per_event GROUP BY source_table
 LATEST_IMAGE_PER_KEY = "WITH" + _ROWS + """,
 last AS (
   SELECT source_table, id,
-         arg_max(op, (source_file, source_pos, source_row)) AS last_op,
-         arg_max(source_ts_ms, (source_file, source_pos, source_row)) AS source_ts_ms,
-         arg_max("after", (source_file, source_pos, source_row)) AS "after"
+         arg_max(op, (source_file, source_pos, source_row, op, source_ts_ms, "after")) AS last_op,
+         arg_max(source_ts_ms, (source_file, source_pos, source_row, op, source_ts_ms, "after")) AS source_ts_ms,
+         arg_max("after", (source_file, source_pos, source_row, op, source_ts_ms, "after")) AS "after"
   FROM valid GROUP BY ALL
 )
 SELECT * FROM last WHERE last_op <> 'd'
@@ -75,9 +75,9 @@ SELECT * FROM last WHERE last_op <> 'd'
 DELETED_KEYS = "WITH" + _ROWS + """,
 last AS (
   SELECT source_table, id,
-         arg_max(op, (source_file, source_pos, source_row)) AS op,
-         arg_max(source_ts_ms, (source_file, source_pos, source_row)) AS deleted_at,
-         arg_max("before", (source_file, source_pos, source_row)) AS "before"
+         arg_max(op, (source_file, source_pos, source_row, op, source_ts_ms, "before")) AS op,
+         arg_max(source_ts_ms, (source_file, source_pos, source_row, op, source_ts_ms, "before")) AS deleted_at,
+         arg_max("before", (source_file, source_pos, source_row, op, source_ts_ms, "before")) AS "before"
   FROM valid GROUP BY ALL
 )
 SELECT source_table, id, deleted_at, "before" FROM last WHERE op = 'd'
@@ -110,12 +110,11 @@ FROM change_log WHERE ddl IS NOT NULL GROUP BY 1, 2, 3
 TRANSACTION_SIZES = "WITH" + _ROWS + """,
 ev AS (
   SELECT source_table, id, source_file, source_pos, source_row,
-         arg_min("transaction", ts_ms) AS tx, arg_min(source_ts_ms, ts_ms) AS source_ts_ms
+         min(json_extract_string(CASE WHEN json_valid("transaction") THEN "transaction" END, '$.id')) AS transaction_id,
+         arg_min(source_ts_ms, ts_ms) AS source_ts_ms
   FROM valid GROUP BY ALL
 ),
-tx AS (
-  SELECT *, json_extract_string(CASE WHEN json_valid(tx) THEN tx END, '$.id') AS transaction_id FROM ev
-)
+tx AS (SELECT * FROM ev)
 SELECT transaction_id, count(*) AS events, list_sort(list(DISTINCT source_table)) AS tables,
        min(source_ts_ms) AS first_ts, max(source_ts_ms) AS last_ts
 FROM tx WHERE transaction_id IS NOT NULL GROUP BY transaction_id
@@ -200,7 +199,7 @@ FROM per p WHERE NOT p.cr AND NOT EXISTS (SELECT 1 FROM ids i WHERE i.source_tab
 LOG_COVERAGE_BY_TABLE = "WITH" + _ROWS + """,
 rec AS (
   SELECT source_table, id, bool_or(op = 'c') AS created,
-         arg_max(op, (source_file, source_pos, source_row)) AS last_op
+         arg_max(op, (source_file, source_pos, source_row, op)) AS last_op
   FROM valid WHERE source_table IN ('members', 'listings', 'trades') GROUP BY ALL
 ),
 ids AS (
@@ -264,8 +263,8 @@ def _current_listings(cond: str) -> str:
         + _LISTING_STATE
         + f""",
 last AS (
-  SELECT id, arg_max(op, (source_file, source_pos, source_row)) AS op,
-         arg_max(aj, (source_file, source_pos, source_row)) AS a
+  SELECT id, arg_max(op, (source_file, source_pos, source_row, op, "after")) AS op,
+         arg_max(aj, (source_file, source_pos, source_row, op, "after")) AS a
   FROM st WHERE {cond} GROUP BY id
 )
 SELECT l.* FROM listings l WHERE l.id NOT IN (SELECT id FROM last)

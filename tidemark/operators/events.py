@@ -192,10 +192,13 @@ def ddl_history(changes: DataFrame) -> DataFrame:
 
 
 def transaction_sizes(changes: DataFrame) -> DataFrame:
-    ev = distinct_events(changes, payload=("op", "source_ts_ms", "transaction"))
-    tx = ev.withColumn("transaction_id", F.get_json_object("transaction", "$.id")).where(
-        F.col("transaction_id").isNotNull()
-    )
+    # An event's transaction is the id its copies carry; a copy delivered
+    # without one does not drop the event from its transaction.
+    valid = valid_changes(changes).withColumn("_tx", F.get_json_object("transaction", "$.id"))
+    tx = valid.groupBy(*EVENT_KEY).agg(
+        F.min("_tx").alias("transaction_id"), F.min(F.struct("ts_ms", "source_ts_ms")).alias("_f")
+    ).select(*EVENT_KEY, "transaction_id", F.col("_f.source_ts_ms").alias("source_ts_ms"))
+    tx = tx.where(F.col("transaction_id").isNotNull())
     return tx.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sort_array(F.collect_set("source_table")).alias("tables"),
