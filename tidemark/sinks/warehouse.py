@@ -64,7 +64,13 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Replace a table whole, keeping the old rows readable until the
-        new ones are completely written."""
+        new ones are completely written.
+
+        The new rows go to a staging table first; only after that write has
+        finished is the old table dropped and the staging table renamed in
+        its place (two catalog operations, no data copied).  A failed write
+        leaves the old table untouched.
+        """
         staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
         try:
             self._writer(df, partition_by).mode("errorifexists").saveAsTable(self.fq(staging))
@@ -72,17 +78,13 @@ class Warehouse:
             if self.exists(staging):
                 self.spark.sql(f"DROP TABLE {self.fq(staging)}")
             raise
-        retired = None
         if self.exists(table):
-            retired = f"{table}__retired_{uuid.uuid4().hex[:12]}"
-            self.spark.sql(f"ALTER TABLE {self.fq(table)} RENAME TO {self.fq(retired)}")
+            self.spark.sql(f"DROP TABLE {self.fq(table)}")
         self.spark.sql(f"ALTER TABLE {self.fq(staging)} RENAME TO {self.fq(table)}")
         if partition_by:
-            # A catalog that tracks partitions may not carry them across the
-            # rename; re-register them from the table's folders.
+            # A catalog that tracks partitions may keep their old folders
+            # across the rename; re-register them from the table's folder.
             self.spark.sql(f"ALTER TABLE {self.fq(table)} RECOVER PARTITIONS")
-        if retired is not None:
-            self.spark.sql(f"DROP TABLE {self.fq(retired)}")
 
     def create_if_absent(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> bool:
         """Create a table from ``df`` unless it exists; an existing table and
