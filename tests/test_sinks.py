@@ -17,8 +17,12 @@ UTC = dt.timezone.utc
 USERS = "id long, email string, created timestamp, updated timestamp"
 
 
+def _t(*parts):
+    return dt.datetime(*parts, tzinfo=UTC)
+
+
 def _users(spark):
-    t = lambda *a: dt.datetime(*a, tzinfo=UTC)
+    t = _t
     rows = [
         (1, "a@example.test", t(2024, 1, 1, 0, 0, 0), t(2024, 2, 1)),
         (2, "b@example.test", t(2024, 1, 1, 23, 59, 59), t(2024, 2, 1)),
