@@ -44,6 +44,19 @@ CASES = {
     "merge_changes_into_snapshot": (changes.merge_changes_into_snapshot, changes_sql.MERGE_CHANGES_INTO_SNAPSHOT),
     "point_in_time_state": (changes.point_in_time_state, changes_sql.POINT_IN_TIME_STATE),
     "asof_listing_price_for_trades": (changes.asof_listing_price_for_trades, changes_sql.ASOF_LISTING_PRICE_FOR_TRADES),
+    "current_members_redacted": (changes.current_members_redacted, changes_sql.CURRENT_MEMBERS_REDACTED),
+    "merge_with_schema_evolution": (changes.merge_with_schema_evolution, changes_sql.MERGE_WITH_SCHEMA_EVOLUTION),
+    "scd2_history": (changes.scd2_history, changes_sql.SCD2_HISTORY),
+    "daily_status_counts": (changes.daily_status_counts, changes_sql.DAILY_STATUS_COUNTS),
+    "ingest_change_events": (changes.ingest_change_events, changes_sql.INGEST_CHANGE_EVENTS),
+    "backfill_change_days": (changes.backfill_change_days, changes_sql.BACKFILL_CHANGE_DAYS),
+    "compact_change_log": (changes.compact_change_log, changes_sql.COMPACT_CHANGE_LOG),
+    "schema_drift_columns": (changes.schema_drift_columns, changes_sql.SCHEMA_DRIFT_COLUMNS),
+    "parse_change_images": (changes.parse_change_images, changes_sql.PARSE_CHANGE_IMAGES),
+    "column_change_frequency": (changes.column_change_frequency, changes_sql.COLUMN_CHANGE_FREQUENCY),
+    "current_vs_snapshot_diff": (changes.current_vs_snapshot_diff, changes_sql.CURRENT_VS_SNAPSHOT_DIFF),
+    "reconcile_snapshot_with_log": (changes.reconcile_snapshot_with_log, changes_sql.RECONCILE_SNAPSHOT_WITH_LOG),
+    "split_scan_auto": (snapshot.split_scan_auto, snapshot_sql.SPLIT_SCAN_AUTO),
 }
 
 

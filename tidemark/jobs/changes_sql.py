@@ -306,3 +306,298 @@ pick AS (
 )
 SELECT trade_id, listing_id, make_timestamptz(created) AS trade_created, listing_price FROM pick
 """
+
+
+# Column types of the source tables, in source order, for typed images.
+_TYPES = {
+    "members": [
+        ("id", "BIGINT"), ("email", "VARCHAR"), ("password_hash", "VARCHAR"), ("nickname", "VARCHAR"),
+        ("phone", "VARCHAR"), ("birth_date", "DATE"), ("country", "VARCHAR"), ("status", "VARCHAR"),
+        ("rating", "DOUBLE"), ("bio", "VARCHAR"), ("created", "TIMESTAMPTZ"), ("updated", "TIMESTAMPTZ"),
+    ],
+    "listings": [
+        ("id", "BIGINT"), ("seller_id", "BIGINT"), ("title", "VARCHAR"), ("description", "VARCHAR"),
+        ("category_id", "INTEGER"), ("item_condition", "VARCHAR"), ("price", "DOUBLE"), ("currency", "VARCHAR"),
+        ("status", "VARCHAR"), ("weight_kg", "FLOAT"), ("created", "TIMESTAMPTZ"), ("updated", "TIMESTAMPTZ"),
+    ],
+    "trades": [
+        ("id", "BIGINT"), ("listing_id", "BIGINT"), ("buyer_id", "BIGINT"), ("seller_id", "BIGINT"),
+        ("amount", "DECIMAL(12,2)"), ("fee", "DECIMAL(12,2)"), ("status", "VARCHAR"), ("card_token", "VARCHAR"),
+        ("paid_on", "DATE"), ("shipped_at", "TIMESTAMPTZ"), ("created", "TIMESTAMPTZ"), ("updated", "TIMESTAMPTZ"),
+    ],
+}
+
+
+def _typed(col: str, image: str, sql_type: str) -> str:
+    """A column read from a JSON image: micros as timestamps, days as dates,
+    decimals from text."""
+    path = f"'$.{col}'"
+    if sql_type == "TIMESTAMPTZ":
+        return f"make_timestamptz(TRY_CAST(json_extract({image}, {path}) AS BIGINT))"
+    if sql_type == "DATE":
+        return f"DATE '1970-01-01' + TRY_CAST(json_extract({image}, {path}) AS INTEGER)"
+    if sql_type == "VARCHAR" or sql_type.startswith("DECIMAL"):
+        return f"TRY_CAST(json_extract_string({image}, {path}) AS {sql_type})"
+    return f"TRY_CAST(json_extract({image}, {path}) AS {sql_type})"
+
+
+def _typed_list(table: str, image: str, skip: tuple[str, ...] = ()) -> str:
+    return ", ".join(f"{_typed(c, image, t)} AS {c}" for c, t in _TYPES[table] if c not in skip and c != "id")
+
+
+def _state_rows(table: str) -> str:
+    return _ROWS + f""",
+st AS (
+  SELECT * FROM rows
+  WHERE source_table = '{table}' AND op IN ('c', 'r', 'u', 'd') AND id IS NOT NULL
+    AND (op NOT IN ('c', 'r', 'u') OR after_obj)
+),
+last AS (
+  SELECT id, arg_max(op, (source_file, source_pos, source_row, op, "after")) AS op,
+         arg_max(aj, (source_file, source_pos, source_row, op, "after")) AS a
+  FROM st GROUP BY id
+)"""
+
+
+CURRENT_MEMBERS_REDACTED = "WITH" + _state_rows("members") + f"""
+SELECT id, email, nickname, birth_date, country, status, rating, bio, created, updated
+FROM members WHERE id NOT IN (SELECT id FROM last)
+UNION ALL
+SELECT id, {_typed_list("members", "a", ("password_hash", "phone"))}
+FROM last WHERE op <> 'd'
+"""
+
+MERGE_WITH_SCHEMA_EVOLUTION = "WITH" + _state_rows("listings") + f"""
+SELECT l.*, CAST(NULL AS VARCHAR) AS ship_from FROM listings l WHERE l.id NOT IN (SELECT id FROM last)
+UNION ALL
+SELECT id, {_typed_list("listings", "a")}, json_extract_string(a, '$.ship_from') AS ship_from
+FROM last WHERE op <> 'd'
+"""
+
+SCD2_HISTORY = "WITH" + _state_rows("listings") + """,
+ev AS (
+  SELECT id, source_file, source_pos, source_row, arg_min(op, ts_ms) AS op,
+         arg_min(source_ts_ms, ts_ms) AS source_ts_ms, arg_min(aj, ts_ms) AS a
+  FROM st GROUP BY id, source_file, source_pos, source_row
+),
+seqrows AS (
+  SELECT id, 0 AS kind, CAST(NULL AS VARCHAR) AS source_file, CAST(NULL AS BIGINT) AS source_pos,
+         CAST(NULL AS BIGINT) AS source_row, CAST(NULL AS VARCHAR) AS op, CAST(NULL AS TIMESTAMPTZ) AS source_ts_ms,
+         price, status
+  FROM listings
+  UNION ALL
+  SELECT id, 1, source_file, source_pos, source_row, op, source_ts_ms,
+         CASE WHEN op <> 'd' THEN TRY_CAST(json_extract(a, '$.price') AS DOUBLE) END,
+         CASE WHEN op <> 'd' THEN json_extract_string(a, '$.status') END
+  FROM ev
+),
+seq AS (
+  SELECT *, lead(source_ts_ms) OVER w AS valid_to, lead(kind) OVER w AS next_kind,
+         sum(CASE WHEN kind = 0 OR op <> 'd' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY id ORDER BY kind, source_file NULLS FIRST, source_pos NULLS FIRST, source_row NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_n
+  FROM seqrows
+  WINDOW w AS (PARTITION BY id ORDER BY kind, source_file NULLS FIRST, source_pos NULLS FIRST, source_row NULLS FIRST)
+)
+SELECT id, CAST(coalesce(before_n, 0) AS INTEGER) AS version, source_ts_ms AS valid_from, valid_to,
+       next_kind IS NULL AS is_current, price, status
+FROM seq WHERE kind = 0 OR op <> 'd'
+"""
+
+DAILY_STATUS_COUNTS = "WITH" + _state_rows("listings") + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-01-01', DATE '2025-04-01', INTERVAL 1 DAY) t(d)),
+ev AS (
+  SELECT id, source_file, source_pos, source_row, op = 'd' AS gone,
+         CASE WHEN op <> 'd' THEN json_extract_string(aj, '$.status') END AS status, epoch_us(source_ts_ms) AS t
+  FROM st WHERE source_ts_ms IS NOT NULL
+),
+won AS (
+  SELECT d.day, e.id,
+         arg_max(e.gone, (e.source_file, e.source_pos, e.source_row, e.gone, e.status)) AS gone,
+         arg_max(e.status, (e.source_file, e.source_pos, e.source_row, e.gone, e.status)) AS status
+  FROM days d JOIN ev e ON e.t < (datediff('day', DATE '1970-01-01', d.day) + 1) * 86400000000
+  GROUP BY d.day, e.id
+),
+state AS (
+  SELECT d.day, l.id, l.status FROM days d CROSS JOIN listings l
+  ANTI JOIN won w ON w.day = d.day AND w.id = l.id
+  UNION ALL
+  SELECT day, id, status FROM won WHERE NOT gone
+)
+SELECT day, status, count(*) AS listings FROM state GROUP BY ALL
+"""
+
+_STORED = _ROWS + """,
+stored AS (
+  SELECT source_table, id, source_file, source_pos, source_row,
+         arg_min_null(source_ts_ms, (ts_ms, key, "before", "after", op)) AS source_ts_ms
+  FROM valid GROUP BY ALL
+),
+targets AS (
+  SELECT trim(table_name) AS source_table, trim(changelog_table) AS changelog_table
+  FROM load_settings WHERE enabled AND changelog_table IS NOT NULL
+),
+per_day AS (
+  SELECT t.changelog_table, CAST(timezone('UTC', s.source_ts_ms) AS DATE) AS ingest_day, count(*) AS events
+  FROM stored s JOIN targets t USING (source_table) GROUP BY ALL
+)"""
+
+INGEST_CHANGE_EVENTS = "WITH" + _STORED + """
+SELECT * FROM per_day
+"""
+
+BACKFILL_CHANGE_DAYS = "WITH" + _STORED + """
+SELECT * FROM per_day WHERE ingest_day BETWEEN DATE '2025-02-01' AND DATE '2025-02-07'
+"""
+
+# The earliest copy of an event: by arrival, then by content with NULLs
+# ordered first.
+_FIRST = "(ts_ms, " + ", ".join(
+    f'{c} IS NOT NULL, {c}' for c in ("key", '"before"', '"after"', "op", '"transaction"', "database_name", "ddl")
+) + ")"
+
+COMPACT_CHANGE_LOG = "WITH" + _ROWS + f""",
+ev AS (
+  SELECT source_table, id, source_file, source_pos, source_row,
+         arg_min((key, "before", "after", op, ts_ms, "transaction", database_name, ddl, source), {_FIRST}) AS e,
+         arg_min(op, {_FIRST}) AS op,
+         arg_min(source_ts_ms, {_FIRST}) AS source_ts_ms
+  FROM valid WHERE source_ts_ms IS NOT NULL GROUP BY ALL
+),
+old_last AS (
+  SELECT source_table, id, arg_max(op, (source_file, source_pos, source_row, op)) AS op,
+         max((source_file, source_pos, source_row, op)) AS p
+  FROM ev WHERE source_ts_ms < TIMESTAMPTZ '2025-03-01 00:00:00+00' GROUP BY ALL
+),
+kept AS (
+  SELECT e FROM ev WHERE source_ts_ms >= TIMESTAMPTZ '2025-03-01 00:00:00+00'
+  UNION ALL
+  SELECT ev.e FROM ev JOIN old_last o USING (source_table, id)
+  WHERE ev.source_ts_ms < TIMESTAMPTZ '2025-03-01 00:00:00+00' AND o.op <> 'd'
+    AND (ev.source_file, ev.source_pos, ev.source_row, ev.op) = o.p
+)
+SELECT e[1] AS key, e[2] AS "before", e[3] AS "after", e[4] AS op, e[5] AS ts_ms, e[6] AS "transaction",
+       e[7] AS database_name, e[8] AS ddl, e[9] AS source
+FROM kept
+"""
+
+SCHEMA_DRIFT_COLUMNS = "WITH" + _ROWS + """,
+f AS (
+  SELECT source_table, id, source_file, source_pos, source_row, source_ts_ms,
+         unnest(list_distinct(list_concat(
+           coalesce(CASE WHEN before_obj THEN json_keys(bj) END, []),
+           coalesce(CASE WHEN after_obj THEN json_keys(aj) END, [])))) AS field
+  FROM valid
+),
+known AS (SELECT DISTINCT table_name, lower(column_name) AS c FROM source_columns)
+SELECT source_table, field, min(source_ts_ms) AS first_seen,
+       count(DISTINCT (id, source_file, source_pos, source_row)) AS events
+FROM f WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.table_name = f.source_table AND k.c = lower(f.field))
+GROUP BY ALL
+"""
+
+PARSE_CHANGE_IMAGES = "WITH" + _ROWS + f""",
+img AS (
+  SELECT *, CASE WHEN op = 'd' THEN bj ELSE aj END AS im,
+         CASE WHEN op = 'd' THEN before_obj ELSE after_obj END AS im_obj
+  FROM rows
+  WHERE source_table = 'listings' AND op IN ('c', 'r', 'u', 'd') AND id IS NOT NULL
+    AND source_file IS NOT NULL AND source_pos IS NOT NULL
+),
+ev AS (
+  SELECT id, source_file, source_pos, source_row, arg_min(op, ts_ms) AS op,
+         arg_min(source_ts_ms, ts_ms) AS source_ts_ms, arg_min(im, ts_ms) AS a
+  FROM img WHERE im_obj GROUP BY id, source_file, source_pos, source_row
+)
+SELECT op, source_file, source_pos, source_row, source_ts_ms, id, {_typed_list("listings", "a")}
+FROM ev
+"""
+
+COLUMN_CHANGE_FREQUENCY = "WITH" + _UPDATES + """,
+f AS (
+  SELECT source_table, id, source_file, source_pos, source_row, "before" AS b, "after" AS a,
+         unnest(list_distinct(list_concat(json_keys("before"), json_keys("after")))) AS field
+  FROM upd
+),
+v AS (
+  SELECT *, json_extract(b, '$."' || field || '"') AS vb, json_extract(a, '$."' || field || '"') AS va FROM f
+),
+changed AS (
+  SELECT source_table, field FROM v
+  WHERE (vb IS NULL) <> (va IS NULL)
+     OR (vb IS NOT NULL AND va IS NOT NULL AND CASE
+           WHEN json_type(vb) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(va) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+             THEN CAST(vb AS DOUBLE) <> CAST(va AS DOUBLE)
+           ELSE CAST(vb AS VARCHAR) <> CAST(va AS VARCHAR) END)
+),
+per_table AS (SELECT source_table, count(*) AS n FROM upd GROUP BY 1)
+SELECT c.source_table, c.field, count(*) AS events, count(*) / any_value(p.n) AS share
+FROM changed c JOIN per_table p USING (source_table) GROUP BY ALL
+"""
+
+
+def _diff_flags(table: str, left: str, right: str) -> str:
+    cols = [c for c, _ in _TYPES[table]]
+    flags = ", ".join(f"CASE WHEN {left}.{c} IS DISTINCT FROM {right}.{c} THEN '{c}' END" for c in cols)
+    return f"list_sort(list_filter([{flags}], lambda x: x IS NOT NULL))"
+
+
+def _current_vs_snapshot(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, c.id,
+       CASE WHEN s.id IS NULL AND c.op <> 'd' THEN 'inserted'
+            WHEN s.id IS NOT NULL AND c.op = 'd' THEN 'deleted'
+            WHEN s.id IS NOT NULL THEN 'updated' END AS change,
+       CASE WHEN s.id IS NOT NULL AND c.op <> 'd' THEN {_diff_flags(table, "c", "s")} ELSE [] END AS columns
+FROM (SELECT id, op, {_typed_list(table, "a")} FROM last_{table}) c LEFT JOIN {table} s ON s.id = c.id"""
+
+
+def _last_per_table(table: str) -> str:
+    return f"""last_{table} AS (
+  SELECT id, arg_max(op, (source_file, source_pos, source_row, op, "after")) AS op,
+         arg_max(aj, (source_file, source_pos, source_row, op, "after")) AS a
+  FROM rows
+  WHERE source_table = '{table}' AND op IN ('c', 'r', 'u', 'd') AND id IS NOT NULL
+    AND (op NOT IN ('c', 'r', 'u') OR after_obj)
+  GROUP BY id
+)"""
+
+
+CURRENT_VS_SNAPSHOT_DIFF = (
+    "WITH"
+    + _ROWS
+    + ",\n"
+    + ",\n".join(_last_per_table(t) for t in _TYPES)
+    + ",\nd AS ("
+    + "\nUNION ALL".join(_current_vs_snapshot(t) for t in _TYPES)
+    + "\n)\nSELECT * FROM d WHERE change IS NOT NULL AND (change <> 'updated' OR len(columns) > 0)\n"
+)
+
+
+def _reconcile(table: str) -> str:
+    return f"""
+SELECT r.source_table, r.id,
+       CASE WHEN s.id IS NULL THEN 'missing'
+            WHEN len({_diff_flags(table, "c", "s")}) = 0 THEN 'match' ELSE 'differs' END AS status,
+       CASE WHEN s.id IS NULL THEN [] ELSE {_diff_flags(table, "c", "s")} END AS columns
+FROM recs r
+JOIN (SELECT source_table, id AS key_id, {_typed("id", "b", "BIGINT")} AS id, {_typed_list(table, "b")}
+      FROM recs WHERE source_table = '{table}') c
+  ON c.source_table = r.source_table AND c.key_id = r.id
+LEFT JOIN {table} s ON s.id = r.id
+WHERE r.source_table = '{table}'"""
+
+
+RECONCILE_SNAPSHOT_WITH_LOG = (
+    "WITH"
+    + _ROWS
+    + """,
+recs AS (
+  SELECT source_table, id,
+         arg_min(bj, (source_file, source_pos, source_row, "before")) FILTER (WHERE op IN ('u', 'd')) AS b
+  FROM valid GROUP BY ALL
+  HAVING NOT bool_or(op = 'c') AND count(*) FILTER (WHERE op IN ('u', 'd')) > 0
+)"""
+    + "\nUNION ALL".join(_reconcile(t) for t in _TYPES)
+    + "\n"
+)

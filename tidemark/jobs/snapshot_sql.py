@@ -140,3 +140,54 @@ SELECT d.created_day, count(*) AS rows, CAST(sum(id) AS DECIMAL(38,0)) AS id_sum
 FROM d LEFT JOIN changed c ON d.created_day = c.created_day
 GROUP BY d.created_day
 """
+
+SPLIT_SCAN_AUTO = """
+WITH m AS (SELECT min(id) AS lo, max(id) + 1 AS e FROM members),
+mw AS (SELECT lo, e, (e - lo) // 100 AS width, CASE WHEN (e - lo) // 100 <= 1000 THEN 1 ELSE 100 END AS n FROM m),
+mr AS (
+  SELECT 'members' AS table_name, CAST(i AS INTEGER) AS split_id,
+         CAST(CASE WHEN n = 1 THEN lo ELSE lo + i * width END AS DOUBLE) AS lo,
+         CAST(CASE WHEN i = n - 1 THEN e ELSE lo + (i + 1) * width END AS DOUBLE) AS hi
+  FROM mw, range(0, 100) t(i) WHERE i < n
+),
+mc AS (
+  SELECT CAST(CASE WHEN w.n = 1 OR x.id IS NULL THEN 0 ELSE greatest(0, least((x.id - w.lo) // w.width, w.n - 1)) END AS INTEGER) AS split_id,
+         count(*) AS rows
+  FROM members x, mw w GROUP BY 1
+),
+l AS (SELECT min(price) AS lo, max(price) + 1.0 AS e FROM listings),
+lw AS (SELECT lo, e, (e - lo) / 16 AS width, CASE WHEN (e - lo) / 16 <= 1000 THEN 1 ELSE 16 END AS n FROM l),
+le AS (
+  SELECT i, CASE WHEN i = 0 THEN lw.lo WHEN i = lw.n THEN lw.e ELSE round(lw.lo + i * lw.width, 6) END AS edge
+  FROM lw, range(0, 17) t(i) WHERE i <= lw.n
+),
+lr AS (
+  SELECT 'listings' AS table_name, CAST(a.i AS INTEGER) AS split_id, a.edge AS lo, b.edge AS hi
+  FROM le a JOIN le b ON b.i = a.i + 1
+),
+lc AS (
+  SELECT CAST((SELECT count(*) FROM le WHERE le.i > 0 AND le.i < (SELECT n FROM lw) AND x.price IS NOT NULL
+               AND le.edge <= x.price) AS INTEGER) AS split_id, count(*) AS rows
+  FROM listings x GROUP BY 1
+),
+t AS (SELECT min(floor(epoch_us(created) / 1e6)) AS lo, max(floor(epoch_us(created) / 1e6)) + 1000 AS e FROM trades),
+tw AS (SELECT CAST(lo AS BIGINT) AS lo, CAST(e AS BIGINT) AS e, CAST(e - lo AS BIGINT) // 24 AS width,
+              CASE WHEN CAST(e - lo AS BIGINT) // 24 <= 1000 THEN 1 ELSE 24 END AS n FROM t),
+tr AS (
+  SELECT 'trades' AS table_name, CAST(i AS INTEGER) AS split_id,
+         CAST(lo + i * width AS DOUBLE) AS lo,
+         CAST(CASE WHEN i = n - 1 THEN e ELSE lo + (i + 1) * width END AS DOUBLE) AS hi
+  FROM tw, range(0, 24) r(i) WHERE i < n
+),
+tc AS (
+  SELECT CAST(CASE WHEN w.n = 1 OR x.created IS NULL THEN 0
+                   ELSE greatest(0, least((CAST(floor(epoch_us(x.created) / 1e6) AS BIGINT) - w.lo) // w.width, w.n - 1)) END AS INTEGER) AS split_id,
+         count(*) AS rows
+  FROM trades x, tw w GROUP BY 1
+)
+SELECT r.table_name, r.split_id, r.lo, r.hi, coalesce(c.rows, 0) AS rows FROM mr r LEFT JOIN mc c USING (split_id)
+UNION ALL
+SELECT r.table_name, r.split_id, r.lo, r.hi, coalesce(c.rows, 0) FROM lr r LEFT JOIN lc c USING (split_id)
+UNION ALL
+SELECT r.table_name, r.split_id, r.lo, r.hi, coalesce(c.rows, 0) FROM tr r LEFT JOIN tc c USING (split_id)
+"""

@@ -117,8 +117,12 @@ def snapshot_diff(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFr
     """
     schema = snapshot.schema
     names = [f.name for f in schema.fields]
+    # The current row of an id carries that id, as in ``apply_changes``,
+    # whatever id field its image holds.
+    img = typed_image("after", schema)
+    current = F.struct(*[(F.col("id") if n == "id" else img[n]).alias(n) for n in names])
     last = last_changes(state_changes(changes, table)).select(
-        F.col("id").alias("_id"), F.col("op").alias("_op"), typed_image("after", schema).alias("_new")
+        F.col("id").alias("_id"), F.col("op").alias("_op"), F.when(img.isNotNull(), current).alias("_new")
     )
     snap = snapshot.select(F.col("id").alias("_sid"), F.struct(*names).alias("_old"))
     # Only ids with changes can differ from the snapshot.
