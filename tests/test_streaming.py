@@ -52,7 +52,7 @@ def test_ingest_stream_equals_batch(spark, sf0001, feed, wh, tmp_path):
 
 def test_latest_state_stream_equals_batch(spark, sf0001, feed, wh, tmp_path):
     ckpt = str(tmp_path / "ckpt")
-    _run_twice(lambda: S.latest_state_stream(S.read_change_feed(spark, feed, 1), wh, "state", ckpt, buckets=8))
+    _run_twice(lambda: S.latest_state_stream(S.read_change_feed(spark, feed, 1), wh, "state", ckpt, compact_every=2))
     want = latest_images(read_change_log(spark, sf0001))
     assert_same(rows_of_spark(S.current_state(wh, "state")), rows_of_spark(want), "latest state")
 

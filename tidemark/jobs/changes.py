@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.changelog import ENVELOPE_COLUMNS, EVENT_KEY
+from tidemark.functions.changelog import ENVELOPE_COLUMNS, EVENT_KEY, utc_day
 from tidemark.operators import events as E
 from tidemark.operators import history as H
 from tidemark.operators import quality as Q
@@ -55,8 +55,10 @@ def change_event_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     first failing check; they are written to a quarantine table unchanged
     and read back."""
     wh = run_warehouse(spark, "rejects")
-    bad = E.rejected_rows(_log(spark, sf_dir)).select(*ENVELOPE_COLUMNS, "reason")
-    wh.replace(CT.QUARANTINE, bad)
+    bad = E.rejected_rows(_log(spark, sf_dir)).select(
+        *ENVELOPE_COLUMNS, "reason", utc_day("ts_ms").alias(CT.ARRIVAL_DAY)
+    )
+    wh.replace(CT.QUARANTINE, bad, [CT.ARRIVAL_DAY])
     q = wh.read(CT.QUARANTINE)
     return q.select(
         "key", "op", "ts_ms",

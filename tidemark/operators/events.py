@@ -95,8 +95,14 @@ def changes_per_table_day(changes: DataFrame) -> DataFrame:
 def duplicate_delivery_summary(changes: DataFrame) -> DataFrame:
     """Rows, events, exact repeats and redeliveries per source table."""
     valid = valid_changes(changes)
-    full_row = [c for c in changes.columns]
-    per_row = valid.groupBy(*EVENT_KEY, *full_row).agg(F.count(F.lit(1)).alias("n"))
+    # Rows are told apart by a 96-bit fingerprint of every column (two
+    # independent hashes), so only the fingerprint is shuffled, not the
+    # images; a collision between two copies of one event is negligible.
+    cols = [F.col(c) for c in changes.columns]
+    fingerprint = [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+    per_row = valid.select(*EVENT_KEY, *fingerprint).groupBy(*EVENT_KEY, "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     per_event = per_row.groupBy(*EVENT_KEY).agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

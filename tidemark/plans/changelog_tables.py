@@ -33,7 +33,10 @@ INGEST_DAY = "ingest_day"
 CHANGE_TABLE_SCHEMA = T.StructType(ENVELOPE_SCHEMA.fields + [T.StructField(INGEST_DAY, T.DateType())])
 SCHEMA_HISTORY = "schema_history"
 QUARANTINE = "change_quarantine"
-QUARANTINE_SCHEMA = T.StructType(ENVELOPE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+ARRIVAL_DAY = "arrival_day"
+QUARANTINE_SCHEMA = T.StructType(
+    ENVELOPE_SCHEMA.fields + [T.StructField("reason", T.StringType()), T.StructField(ARRIVAL_DAY, T.DateType())]
+)
 
 
 def changelog_targets(settings: Sequence[TableSettings]) -> dict[str, str]:
@@ -123,13 +126,7 @@ def ingest_change_events(
     appended = {}
     for name in names:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
-        existing = warehouse.read(name)
-        if days:
-            non_null = [d for d in days if d is not None]
-            cond = F.col(INGEST_DAY).isin(non_null) if non_null else F.lit(False)
-            if None in days:
-                cond = cond | F.col(INGEST_DAY).isNull()
-            existing = existing.where(cond)
+        existing = _in_days(warehouse.read(name), INGEST_DAY, days)
         fresh = _new_only(mine, existing)
         warehouse.append(name, fresh)
         appended[name] = None
@@ -149,19 +146,33 @@ def _record_schema_changes(changes: DataFrame, warehouse: Warehouse) -> None:
 def _quarantine(changes: DataFrame, warehouse: Warehouse) -> None:
     """Rows failing validation, unchanged, with the first reason they fail.
 
-    A rerun over the same input adds nothing: rows already quarantined with
-    the same content are not added again, while repeats within one input are
-    each kept.
+    The quarantine is partitioned by arrival day (UTC date of ``ts_ms``), so
+    a batch is compared only with the days it touches.  Rows already
+    quarantined with the same content are not added again, while repeats
+    within one input are each kept, so rerunning an input adds nothing.
     """
     spark = changes.sparkSession
     bad = with_event_columns(changes).withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-    bad = bad.select(*ENVELOPE_COLUMNS, "reason")
-    warehouse.create_if_absent(QUARANTINE, spark.createDataFrame([], QUARANTINE_SCHEMA))
-    known = warehouse.read(QUARANTINE).select(*ENVELOPE_COLUMNS).distinct()
+    bad = bad.select(*ENVELOPE_COLUMNS, "reason", utc_day("ts_ms").alias(ARRIVAL_DAY))
+    warehouse.create_if_absent(QUARANTINE, spark.createDataFrame([], QUARANTINE_SCHEMA), [ARRIVAL_DAY])
+    days = [r[0] for r in bad.select(ARRIVAL_DAY).distinct().collect()]
+    if not days:
+        return
+    known = _in_days(warehouse.read(QUARANTINE), ARRIVAL_DAY, days).select(*ENVELOPE_COLUMNS).distinct()
     cond = [bad[c].eqNullSafe(known[c]) for c in ENVELOPE_COLUMNS]
     warehouse.append(QUARANTINE, bad.join(known, cond, "left_anti"))
 
 
+def _in_days(df: DataFrame, column: str, days: list) -> DataFrame:
+    """Rows of the listed days (a list bounded by the calendar, so the filter
+    prunes partitions statically)."""
+    non_null = [d for d in days if d is not None]
+    cond = F.col(column).isin(non_null) if non_null else F.lit(False)
+    if None in days:
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 def ingested_summary(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Events stored per change table and ingest day."""
     spark = warehouse.spark

@@ -108,64 +108,66 @@ def change_count_stream(feed: DataFrame, warehouse: Warehouse, table: str, check
 
 # Latest state ----------------------------------------------------------------
 
-STATE_BUCKET = "bucket"
+BATCH = "batch_id"
+COMPACTED = -1
+STATE_COLUMNS = [*RECORD_KEY, *LOG_POSITION, "last_op", "source_ts_ms", "after"]
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_table", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_pos", T.LongType()),
+        T.StructField("source_row", T.LongType()),
+        T.StructField("last_op", T.StringType()),
+        T.StructField("source_ts_ms", T.TimestampType()),
+        T.StructField("after", T.StringType()),
+        T.StructField(BATCH, T.LongType()),
+    ]
+)
 
 
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64("source_table", "id"), F.lit(n)).cast("int")
+def _winners(df: DataFrame) -> DataFrame:
+    """The latest change per record in log order (a map-side-combined max)."""
+    last = F.max(F.struct(*[F.col(c) for c in LOG_POSITION], F.col("last_op"), F.col("source_ts_ms"), F.col("after")))
+    return df.groupBy(*RECORD_KEY).agg(last.alias("_w")).select(
+        *RECORD_KEY, *[F.col("_w." + c).alias(c) for c in STATE_COLUMNS[2:]]
+    )
 
 
 def latest_state_stream(
-    feed: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, buckets: int = 64, available_now: bool = True
+    feed: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    checkpoint: str,
+    compact_every: int = 20,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Upsert the latest change (in log order) of every record into
-    ``table`` as rows arrive.
-
-    The table is partitioned into hash buckets of the record key; a batch
-    rewrites only the buckets it touches.  Deletes are kept as tombstones
-    so that an earlier change arriving late can never bring a deleted record
-    back; ``current_state`` filters them out.
+    """Keep the latest change (in log order) of every record as rows arrive.
+
+    The state table is log-structured: each micro-batch writes the winners
+    of its own rows into its own ``batch_id`` partition (overwriting that
+    partition, so a replayed batch changes nothing), which costs the size of
+    the batch, not of the table.  Every ``compact_every`` batches the table
+    is folded into one partition of winners.  Deletes are kept, so an
+    earlier change arriving late never brings a deleted record back;
+    ``current_state`` resolves the winners and drops deletes.
     """
     spark = feed.sparkSession
-    schema = T.StructType(
-        [
-            T.StructField("source_table", T.StringType()),
-            T.StructField("id", T.LongType()),
-            T.StructField("source_file", T.StringType()),
-            T.StructField("source_pos", T.LongType()),
-            T.StructField("source_row", T.LongType()),
-            T.StructField("last_op", T.StringType()),
-            T.StructField("source_ts_ms", T.TimestampType()),
-            T.StructField("after", T.StringType()),
-            T.StructField(STATE_BUCKET, T.IntegerType()),
-        ]
-    )
-    warehouse.create_if_absent(table, spark.createDataFrame([], schema), [STATE_BUCKET])
-
-    def winners(df: DataFrame) -> DataFrame:
-        last = F.max(
-            F.struct(*[F.col(c) for c in LOG_POSITION], F.col("last_op"), F.col("source_ts_ms"), F.col("after"))
-        ).alias("_w")
-        return df.groupBy(*RECORD_KEY).agg(last).select(
-            *RECORD_KEY, *[F.col("_w." + c).alias(c) for c in LOG_POSITION + ["last_op", "source_ts_ms", "after"]]
-        )
+    warehouse.create_if_absent(table, spark.createDataFrame([], STATE_SCHEMA), [BATCH])
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = valid_changes(df).select(*RECORD_KEY, *LOG_POSITION, F.col("op").alias("last_op"), "source_ts_ms", "after")
-        fresh = winners(rows).withColumn(STATE_BUCKET, _bucket(buckets)).checkpoint()
-        touched = [r[0] for r in fresh.select(STATE_BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = warehouse.read(table).where(F.col(STATE_BUCKET).isin(touched))
-        merged = winners(stored.drop(STATE_BUCKET).unionByName(fresh.drop(STATE_BUCKET)))
-        warehouse.overwrite_partitions(table, merged.withColumn(STATE_BUCKET, _bucket(buckets)).checkpoint())
+        warehouse.overwrite_partitions(table, _winners(rows).withColumn(BATCH, F.lit(batch_id).cast("long")))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            folded = _winners(warehouse.read(table)).withColumn(BATCH, F.lit(COMPACTED).cast("long"))
+            warehouse.replace(table, folded.checkpoint(), [BATCH])
 
     return _start(feed, batch, checkpoint, "latest_state_stream", available_now)
 
 
 def current_state(warehouse: Warehouse, table: str) -> DataFrame:
     """Records whose latest change is not a delete."""
-    return warehouse.read(table).where(F.col("last_op") != "d").select(
+    return _winners(warehouse.read(table)).where(F.col("last_op") != "d").select(
         *RECORD_KEY, "last_op", "source_ts_ms", "after"
     )
 
