@@ -27,6 +27,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

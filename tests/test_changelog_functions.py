@@ -90,10 +90,12 @@ def test_redaction_removes_fields_in_any_case(spark):
         _row('{"id":1}', "u", before='{"id":1,"Password_Hash":"x1","n":1200.0}', after='{"id":1,"password_hash":"x2"}', source=_src()),
         _row('{"id":1}', "c", after="not json", source=_src()),
         _row('{"id":1}', "c", after='{"id":1,"password_hash":"x3"}', source=_src(table="listings")),
+        _row('{"id":1}', "u", before='{"id":1, "n":1200.0}', after='{"id":1,"n":7}', source=_src()),
     ]
     df = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
     out = redact_images(df, {"members": [" PASSWORD_HASH "]}).collect()
     assert out[0].before == '{"id":1,"n":1200}' and out[0].after == '{"id":1}'
     assert out[1].after is None
     assert out[2].after == '{"id":1,"password_hash":"x3"}'
-    assert len(out) == 3
+    assert out[3].before == '{"id":1, "n":1200.0}' and out[3].after == '{"id":1,"n":7}'
+    assert len(out) == 4

@@ -93,7 +93,7 @@ def split_scan_auto(spark: SparkSession, sf_dir: str) -> DataFrame:
         else:
             edges = [(i, float(plan.edges[i]), float(plan.edges[i + 1])) for i in range(plan.count)]
         ranges = spark.createDataFrame(edges, "split_id int, lo double, hi double")
-        counts = src.scan(s.split_column, s.split_count, with_split_id=True).groupBy(SPLIT_ID).agg(
+        counts = src.scan(s.split_column, s.split_count, with_split_id=True, plan=plan).groupBy(SPLIT_ID).agg(
             F.count(F.lit(1)).alias("rows")
         )
         frames.append(

@@ -338,9 +338,18 @@ def redact_images(changes: DataFrame, exclusions: Mapping[str, Sequence[str]]) -
     drop = F.create_map(*pairs)[table]
 
     def redact(col: str) -> Column:
-        m = F.from_json(F.col(col), "map<string,variant>")
-        kept = F.map_filter(m, lambda k, v: ~F.array_contains(drop, F.lower(k)))
-        return F.when(drop.isNull(), F.col(col)).otherwise(F.to_json(kept))
+        text = F.col(col)
+        hit = F.exists(F.json_object_keys(text), lambda k: F.array_contains(drop, F.lower(k)))
+        m = F.from_json(text, "map<string,variant>")
+        kept = F.to_json(F.map_filter(m, lambda k, v: ~F.array_contains(drop, F.lower(k))))
+        # Images without an excluded field keep their exact text; only the
+        # ones that lose a field are written again.
+        return (
+            F.when(drop.isNull(), text)
+            .when(~is_json_object(text), F.lit(None).cast("string"))
+            .when(hit, kept)
+            .otherwise(text)
+        )
 
     return changes.withColumns({"before": redact("before"), "after": redact("after")}).select(*changes.columns)
 

@@ -87,18 +87,25 @@ class FileSource:
         split_count: int | None = None,
         with_split_id: bool = False,
         min_width: int = R.MIN_WIDTH,
+        plan: R.SplitPlan | None = None,
     ) -> DataFrame:
         """All rows; with a split column and count, tagged by key range.
 
-        A table with no non-NULL key is read unsplit (range 0).
+        A table with no non-NULL key is read unsplit (range 0).  A ``plan``
+        computed earlier (by ``plan``) saves a second bounds query.
         """
         df = self.read()
         if not split_column or split_count is None:
             return df.withColumn(SPLIT_ID, F.lit(0)) if with_split_id else df
         f = _field(df.schema, split_column)
-        plan = self.plan(f.name, split_count, min_width)
+        R.key_kind(f.dataType)
+        R._check_count(split_count)
         if not with_split_id:
+            # Files are already read in parallel splits; without a range tag
+            # there is nothing to compute from the key.
             return df
+        if plan is None:
+            plan = self.plan(f.name, split_count, min_width)
         if plan is None:
             return df.withColumn(SPLIT_ID, F.lit(0))
         return df.withColumn(SPLIT_ID, R.split_id(plan, R.key_units(F.col(f.name), f.dataType)))
@@ -187,6 +194,7 @@ class JdbcSource:
         split_count: int | None = None,
         with_split_id: bool = False,
         min_width: int = R.MIN_WIDTH,
+        plan: R.SplitPlan | None = None,
     ) -> DataFrame:
         """All rows; with a split column and count, one partition per range.
 
@@ -196,7 +204,8 @@ class JdbcSource:
         if not split_column or split_count is None:
             df = self.read()
             return df.withColumn(SPLIT_ID, F.lit(0)) if with_split_id else df
-        plan = self.plan(split_column, split_count, min_width)
+        if plan is None:
+            plan = self.plan(split_column, split_count, min_width)
         if plan is None:
             df = self.read()
             return df.withColumn(SPLIT_ID, F.lit(0)) if with_split_id else df
