@@ -142,3 +142,29 @@ def test_scale_zero_decimal_key_splits_as_integer(spark, tmp_path):
     spark.createDataFrame([(Decimal(i * 5000),) for i in range(10)], "k decimal(20,0)").write.parquet(path)
     plan = FileSource(spark, path).plan("k", 4)
     assert plan.kind == R.INTEGER and plan.count == 4
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    keys=st.lists(st.one_of(st.none(), st.floats(-1e9, 1e9, allow_nan=False)), min_size=2, max_size=40),
+    n=st.integers(1, 30),
+)
+def test_float_keys_land_by_rounded_edges(spark, keys, n):
+    present = [k for k in keys if k is not None]
+    if len(present) < 1:
+        return
+    plan = R.plan_float(min(present), max(present), n)
+    df = spark.createDataFrame([(k,) for k in keys], "k double")
+    got = [r[0] for r in df.select(R.split_id(plan, F.col("k"))).collect()]
+    assert got == [_brute_split(plan, k) for k in keys]
+
+
+def test_float_key_on_a_rounded_edge(spark):
+    # 0.1234567 rounds up to 0.123457: a key between the raw and the rounded
+    # edge belongs to the lower range.
+    plan = R.plan_float(0.0, 4999.0, 4)
+    edge = plan.interior[0]
+    keys = (edge, edge - 1e-7, edge + 1e-7, 1e300, -1e300)
+    df = spark.createDataFrame([(k,) for k in keys], "k double")
+    got = [r[0] for r in df.select(R.split_id(plan, F.col("k"))).collect()]
+    assert got == [_brute_split(plan, k) for k in keys]

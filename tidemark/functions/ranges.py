@@ -144,12 +144,17 @@ def split_id(plan: SplitPlan, key: Column) -> Column:
     if plan.count == 1:
         return F.lit(0)
     if plan.kind == FLOAT:
-        # Interior edges are rounded, so count the edges at or below the key.
-        hits = [F.when(key >= F.lit(e), 1).otherwise(0) for e in plan.interior]
-        total = hits[0]
-        for h in hits[1:]:
-            total = total + h
-        return F.coalesce(total, F.lit(0)).cast("int")
+        # The range is the number of (rounded) interior edges at or below the
+        # key.  Widths exceed min_width and rounding moves an edge by at most
+        # 5e-7, so the unrounded bucket is off by at most one: compute it and
+        # correct it against the neighbouring rounded edges.
+        edges = F.array(*[F.lit(float(e)) for e in plan.edges[:-1]])
+        raw = F.floor((key.cast("double") - F.lit(plan.lo)) / F.lit(plan.width))
+        b = F.least(F.greatest(raw, F.lit(0)), F.lit(plan.count - 1)).cast("int")
+        lower = F.element_at(edges, b + 1)
+        upper = F.element_at(edges, F.least(b + 2, F.lit(plan.count)))
+        b = F.when((b > 0) & (key < lower), b - 1).when((b < plan.count - 1) & (key >= upper), b + 1).otherwise(b)
+        return F.coalesce(b, F.lit(0)).cast("int")
     # Exact integral division in 38-digit decimals, so keys near the 64-bit
     # limits cannot overflow; negative offsets (keys below lo) clamp to 0.
     offset = key.cast("decimal(38,0)") - F.lit(plan.lo).cast("decimal(38,0)")
