@@ -168,3 +168,14 @@ def test_float_key_on_a_rounded_edge(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k double")
     got = [r[0] for r in df.select(R.split_id(plan, F.col("k"))).collect()]
     assert got == [_brute_split(plan, k) for k in keys]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]])
+def test_empty_or_null_keys_fall_back_to_one_range(spark, tmp_path, rows):
+    path = str(tmp_path / "e")
+    spark.createDataFrame(rows, "id long, k long").write.parquet(path)
+    src = FileSource(spark, path)
+    assert src.plan("k", 4) is None
+    split = src.scan("k", 4, with_split_id=True)
+    assert split.count() == len(rows)
+    assert split.where("split_id <> 0").count() == 0

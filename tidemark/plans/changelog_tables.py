@@ -110,29 +110,27 @@ def _new_only(events: DataFrame, existing: DataFrame) -> DataFrame:
 
 def ingest_change_events(
     changes: DataFrame, settings: Sequence[TableSettings], warehouse: Warehouse
-) -> dict[str, int]:
+) -> list[str]:
     """Append new events to their change tables; route the other rows.
 
     The validated, de-duplicated batch is checkpointed once to shared
     storage, so each per-table append reads it instead of recomputing it.
     Events already stored (same key) are skipped, so rerunning over the same
-    input stores nothing new.  Returns rows appended per change table.
+    input stores nothing new.  Returns the change tables.
     """
     spark = changes.sparkSession
     targets = changelog_targets(settings)
     names = provision_changelog_tables(spark, settings, warehouse)
     batch = stored_events(changes, targets).checkpoint()
     days = [r[0] for r in batch.select(INGEST_DAY).distinct().collect()]
-    appended = {}
     for name in names:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
         existing = _in_days(warehouse.read(name), INGEST_DAY, days)
         fresh = _new_only(mine, existing)
         warehouse.append(name, fresh)
-        appended[name] = None
     _record_schema_changes(changes, warehouse)
     _quarantine(changes, warehouse)
-    return appended
+    return names
 
 
 def _record_schema_changes(changes: DataFrame, warehouse: Warehouse) -> None:

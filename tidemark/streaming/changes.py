@@ -38,8 +38,12 @@ def read_change_feed(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def _start(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
-    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+def _start(
+    df: DataFrame, fn, checkpoint: str, name: str, available_now: bool = True, output_mode: str = "append"
+) -> StreamingQuery:
+    """Start ``fn`` as a foreachBatch sink: until the feed is drained, or
+    every 30 seconds."""
+    w = df.writeStream.foreachBatch(fn).outputMode(output_mode).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -101,9 +105,7 @@ def change_count_stream(feed: DataFrame, warehouse: Warehouse, table: str, check
         kept = warehouse.read(table).join(updated.select(*keys), keys, "left_anti")
         warehouse.replace(table, kept.unionByName(updated))
 
-    return counts.writeStream.foreachBatch(batch).outputMode("update").option(
-        "checkpointLocation", checkpoint
-    ).queryName("change_count_stream").trigger(availableNow=True).start()
+    return _start(counts, batch, checkpoint, "change_count_stream", available_now, output_mode="update")
 
 
 # Latest state ----------------------------------------------------------------
@@ -278,9 +280,7 @@ def late_drop_count_stream(
     def batch(df: DataFrame, batch_id: int) -> None:
         warehouse.append(table, df)
 
-    return counts.writeStream.foreachBatch(batch).outputMode("append").option(
-        "checkpointLocation", checkpoint
-    ).queryName("late_drop_count_stream").trigger(availableNow=True).start()
+    return _start(counts, batch, checkpoint, "late_drop_count_stream", available_now, output_mode="append")
 
 
 def dropped_rows(query: StreamingQuery) -> int:
