@@ -38,6 +38,7 @@ class OfflineSource(JdbcSource):
 
 
 def _source(spark, url="jdbc:mysql://db.example.test/market", **kw):
+    # Host, user and password are made up for the test; nothing connects.
     src = OfflineSource(spark, url, "members", user="copier", password="not-a-real-password", **kw)
     src.bounds = {
         "id": KeyBounds(4003, 0),

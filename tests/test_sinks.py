@@ -23,6 +23,7 @@ def _t(*parts):
 
 def _users(spark):
     t = _t
+    # Accounts made up for the test.
     rows = [
         (1, "a@example.test", t(2024, 1, 1, 0, 0, 0), t(2024, 2, 1)),
         (2, "b@example.test", t(2024, 1, 1, 23, 59, 59), t(2024, 2, 1)),

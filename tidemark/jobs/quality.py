@@ -23,21 +23,21 @@ def _micros(moment: dt.datetime) -> int:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs and approximate distinct values of every source column."""
-    return Q.column_profile({t: read_table(spark, sf_dir, t) for t in ("members", "listings", "trades")})
+    return Q.column_profile({t: read_table(spark, folder, t) for t in ("members", "listings", "trades")})
 
 
-def duplicate_member_emails(spark: SparkSession, sf_dir: str) -> DataFrame:
+def duplicate_member_emails(spark: SparkSession, folder: str) -> DataFrame:
     """E-mails shared by several accounts, ignoring case and outer spaces."""
-    return Q.duplicate_emails(read_table(spark, sf_dir, "members"))
+    return Q.duplicate_emails(read_table(spark, folder, "members"))
 
 
-def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """References from listings and trades to missing members or listings."""
-    members = read_table(spark, sf_dir, "members")
-    listings = read_table(spark, sf_dir, "listings")
-    trades = read_table(spark, sf_dir, "trades")
+    members = read_table(spark, folder, "members")
+    listings = read_table(spark, folder, "listings")
+    trades = read_table(spark, folder, "trades")
     return Q.orphan_references(
         [
             ("listings", listings, "seller_id", members),
@@ -48,15 +48,15 @@ def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def trade_quality_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trade_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Trades whose buyer is the seller or that precede their listing."""
-    return Q.trade_quality_flags(read_table(spark, sf_dir, "trades"), read_table(spark, sf_dir, "listings"))
+    return Q.trade_quality_flags(read_table(spark, folder, "trades"), read_table(spark, folder, "listings"))
 
 
-def range_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
+def range_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and exact sums of trades per integer id range (4 ranges)."""
     out = SP.range_checksums(
-        read_table(spark, sf_dir, "trades"),
+        read_table(spark, folder, "trades"),
         "id",
         4,
         {"id_sum": ("id", "decimal(38,0)"), "amount_sum": ("amount", "decimal(38,2)")},
@@ -64,28 +64,28 @@ def range_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("split_id", "rows", "id_sum", "amount_sum", "min_id", "max_id")
 
 
-def balanced_split_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+def balanced_split_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """16 listings.price ranges of about equal row counts."""
-    return SP.balanced_ranges(read_table(spark, sf_dir, "listings"), "price", 16)
+    return SP.balanced_ranges(read_table(spark, folder, "listings"), "price", 16)
 
 
-def adaptive_split_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+def adaptive_split_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """trades id ranges halved until none holds more than 5000 rows."""
     ensure_checkpoint_dir(spark)
-    return SP.adaptive_ranges(read_table(spark, sf_dir, "trades"), "id", 5000)
+    return SP.adaptive_ranges(read_table(spark, folder, "trades"), "id", 5000)
 
 
-def incremental_extract_by_updated(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_extract_by_updated(spark: SparkSession, folder: str) -> DataFrame:
     """trades rows updated after the high-water mark, with the next mark."""
-    return Q.incremental_extract(read_table(spark, sf_dir, "trades"), _micros(HIGH_WATER_MARK))
+    return Q.incremental_extract(read_table(spark, folder, "trades"), _micros(HIGH_WATER_MARK))
 
 
-def overwrite_changed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def overwrite_changed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Copy trades partitioned by created day, then rewrite only the days
     holding rows updated after the high-water mark; rows, id sum and
     whether it was rewritten, per day."""
     wh = run_warehouse(spark, "changed_days")
-    trades = read_table(spark, sf_dir, "trades").withColumn("created_day", utc_day("created"))
+    trades = read_table(spark, folder, "trades").withColumn("created_day", utc_day("created"))
     wh.replace("trades__snapshot__", trades.hint("rebalance", "created_day"), ["created_day"])
     mark = F.timestamp_micros(F.lit(_micros(HIGH_WATER_MARK)))
     # The changed days: one row per calendar day, a set bounded by the

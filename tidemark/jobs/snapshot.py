@@ -23,50 +23,50 @@ from tidemark.sources.settings import TableSettings, read_settings, settings_for
 from tidemark.sources.tables import read_table, table_path
 
 
-def source(spark: SparkSession, sf_dir: str, name: str) -> FileSource:
-    return FileSource(spark, table_path(sf_dir, name))
+def source(spark: SparkSession, folder: str, name: str) -> FileSource:
+    return FileSource(spark, table_path(folder, name))
 
 
-def table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """All rows and columns of members, as stored."""
-    return source(spark, sf_dir, "members").scan()
+    return source(spark, folder, "members").scan()
 
 
-def _split(spark: SparkSession, sf_dir: str, table: str, column: str, count: int) -> DataFrame:
-    return source(spark, sf_dir, table).scan(column, count, with_split_id=True)
+def _split(spark: SparkSession, folder: str, table: str, column: str, count: int) -> DataFrame:
+    return source(spark, folder, table).scan(column, count, with_split_id=True)
 
 
-def split_scan_integer(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_scan_integer(spark: SparkSession, folder: str) -> DataFrame:
     """members read in 4 equal-width ranges of its integer id."""
-    return _split(spark, sf_dir, "members", "id", 4)
+    return _split(spark, folder, "members", "id", 4)
 
 
-def split_scan_float(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_scan_float(spark: SparkSession, folder: str) -> DataFrame:
     """listings read in 16 ranges of its price, edges rounded to 6 decimals."""
-    return _split(spark, sf_dir, "listings", "price", 16)
+    return _split(spark, folder, "listings", "price", 16)
 
 
-def split_scan_timestamp(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_scan_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """trades read in 24 equal-duration ranges of created, whole-second edges."""
-    return _split(spark, sf_dir, "trades", "created", 24)
+    return _split(spark, folder, "trades", "created", 24)
 
 
-def split_scan_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_scan_date(spark: SparkSession, folder: str) -> DataFrame:
     """members read in 4 ranges of birth_date; NULL dates go to range 0."""
-    return _split(spark, sf_dir, "members", "birth_date", 4)
+    return _split(spark, folder, "members", "birth_date", 4)
 
 
-def _enabled(spark: SparkSession, sf_dir: str) -> list[TableSettings]:
-    return [s for s in read_settings(spark, sf_dir) if s.enabled]
+def _enabled(spark: SparkSession, folder: str) -> list[TableSettings]:
+    return [s for s in read_settings(spark, folder) if s.enabled]
 
 
-def key_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def key_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Split-key bounds of each enabled table, in the units ranges are cut in."""
     rows = []
-    for s in _enabled(spark, sf_dir):
+    for s in _enabled(spark, folder):
         if not s.split_column:
             continue
-        b = source(spark, sf_dir, s.table_name).key_bounds(s.split_column)
+        b = source(spark, folder, s.table_name).key_bounds(s.split_column)
         rows.append((s.table_name, s.split_column, _f(b.max_value), _f(b.min_value)))
     schema = "table_name string, split_column string, max_value double, min_value double"
     return spark.createDataFrame(rows, schema)
@@ -76,17 +76,17 @@ def _f(v):
     return None if v is None else float(v)
 
 
-def split_scan_auto(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_scan_auto(spark: SparkSession, folder: str) -> DataFrame:
     """Every range of every enabled table's split read, with rows per range.
 
     The strategy follows the key's type; the ranges come from one bounds
     aggregate per table, and the rows per range from one grouped count.
     """
     frames = []
-    for s in _enabled(spark, sf_dir):
+    for s in _enabled(spark, folder):
         if not s.split:
             continue
-        src = source(spark, sf_dir, s.table_name)
+        src = source(spark, folder, s.table_name)
         plan = src.plan(s.split_column, s.split_count)
         if plan is None:
             edges = [(0, None, None)]
@@ -111,38 +111,38 @@ def split_scan_auto(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
-def exclude_member_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exclude_member_columns(spark: SparkSession, folder: str) -> DataFrame:
     """members without the columns its settings row excludes."""
-    s = settings_for(read_settings(spark, sf_dir), "members")
-    return exclude_columns(read_table(spark, sf_dir, "members"), s.exclude_columns if s else None)
+    s = settings_for(read_settings(spark, folder), "members")
+    return exclude_columns(read_table(spark, folder, "members"), s.exclude_columns if s else None)
 
 
-def stamp_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stamp_trades(spark: SparkSession, folder: str) -> DataFrame:
     """trades with the zero change-log position appended."""
-    return stamp_snapshot_position(read_table(spark, sf_dir, "trades"))
+    return stamp_snapshot_position(read_table(spark, folder, "trades"))
 
 
-def load_member_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_member_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """members' snapshot rows, read in its configured split ranges."""
-    s = settings_for(read_settings(spark, sf_dir), "members")
-    return load_snapshot(source(spark, sf_dir, "members"), s)
+    s = settings_for(read_settings(spark, folder), "members")
+    return load_snapshot(source(spark, folder, "members"), s)
 
 
-def overwrite_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write members to members__snapshot__, replace it with only the active
     members, and read back what remains."""
     wh = run_warehouse(spark, "overwrite")
-    members = read_table(spark, sf_dir, "members")
+    members = read_table(spark, folder, "members")
     dest = "members__snapshot__"
     wh.replace(dest, members)
     wh.replace(dest, members.where(F.col("status") == "active"))
     return wh.read(dest)
 
 
-def write_day_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_day_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Store trades partitioned by the UTC day of created; rows per day."""
     wh = run_warehouse(spark, "day_partitioned")
-    trades = read_table(spark, sf_dir, "trades")
+    trades = read_table(spark, folder, "trades")
     df = trades.withColumn("created_day", utc_day("created")).hint("rebalance", "created_day")
     wh.replace("trades__snapshot__", df, ["created_day"])
     return wh.read("trades__snapshot__").groupBy("created_day").agg(F.count(F.lit(1)).alias("rows"))
@@ -151,31 +151,31 @@ def write_day_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 INGEST_DAY = dt.date(2025, 1, 1)
 
 
-def write_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Create an ingest-day table from the on_sale listings, then try to
     create it again from all other listings, which must change nothing."""
     wh = run_warehouse(spark, "if_absent")
-    listings = read_table(spark, sf_dir, "listings").withColumn("ingest_day", F.lit(INGEST_DAY))
+    listings = read_table(spark, folder, "listings").withColumn("ingest_day", F.lit(INGEST_DAY))
     on_sale = F.col("status") == "on_sale"
     wh.create_if_absent("listings_by_ingest_day", listings.where(on_sale), ["ingest_day"])
     wh.create_if_absent("listings_by_ingest_day", listings.where(~on_sale | F.col("status").isNull()), ["ingest_day"])
     return wh.read("listings_by_ingest_day")
 
 
-def copy_snapshot_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+def copy_snapshot_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Copy every enabled table to its snapshot destination; summary per
     destination (rows, stored columns, id sum, partition column)."""
     wh = run_warehouse(spark, "snapshot")
-    settings = read_settings(spark, sf_dir)
-    snapshot_tables(settings, lambda name: source(spark, sf_dir, name), wh)
+    settings = read_settings(spark, folder)
+    snapshot_tables(settings, lambda name: source(spark, folder, name), wh)
     return destination_summary(wh, settings)
 
 
-def provision_changelog_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+def provision_changelog_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create every enabled table's change table (twice, to show that an
     existing table is left alone); rows and fields per change table."""
     wh = run_warehouse(spark, "provision")
-    settings = read_settings(spark, sf_dir)
+    settings = read_settings(spark, folder)
     CT.provision_changelog_tables(spark, settings, wh)
     names = CT.provision_changelog_tables(spark, settings, wh)
     return CT.change_table_summary(wh, names).select(
