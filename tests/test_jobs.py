@@ -44,5 +44,19 @@ def test_partitioned_copies_match_reference_sql(spark, sf0001):
         (snapshot.write_day_partitioned, snapshot_sql.WRITE_DAY_PARTITIONED),
         (snapshot.copy_snapshot_tables, snapshot_sql.SNAPSHOT_TABLES),
         (quality.overwrite_changed_days, snapshot_sql.OVERWRITE_CHANGED_DAYS),
+        (quality.copy_range_reconciliation, snapshot_sql.COPY_RANGE_RECONCILIATION),
     ]:
         assert_same(rows_of_spark(job(spark, sf0001)), rows_of_duckdb(sf0001, sql), job.__name__)
+
+
+def test_reconciliation_flags_a_changed_range(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.splits import reconcile_ranges
+
+    # Rows made up for the test: a copy that lost one row and changed another.
+    source = spark.range(0, 20000).select(F.col("id"), (F.col("id") % 7).cast("decimal(12,2)").alias("amount"))
+    copy = source.where("id <> 10").withColumn("amount", F.when(F.col("id") == 19000, F.lit(99)).otherwise(F.col("amount")))
+    sums = {"id_sum": ("id", "decimal(38,0)"), "amount_sum": ("amount", "decimal(38,2)")}
+    got = {r.split_id: r.matches for r in reconcile_ranges(source, copy, "id", 4, sums).collect()}
+    assert got == {0: False, 1: True, 2: True, 3: False}

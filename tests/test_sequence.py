@@ -13,6 +13,7 @@ from tidemark.operators.splits import number_rows
 
 
 def _rows(seed: int, n: int = 3000):
+    # Fewer rows than partitions leaves many partitions empty.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -23,7 +24,7 @@ def _rows(seed: int, n: int = 3000):
     return rows
 
 
-@pytest.mark.parametrize("partitions", [3, 7, 16])
+@pytest.mark.parametrize("partitions", [3, 7, 16, 200])
 @pytest.mark.parametrize("descending", [False, True])
 def test_matches_plain_window(spark, partitions, descending):
     df = spark.createDataFrame(_rows(partitions), "k long, g string, seq long, v long")

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.changelog import utc_day
 from tidemark.operators import quality as Q
 from tidemark.operators import splits as SP
+from tidemark.plans.snapshot import snapshot_tables
 from tidemark.session import ensure_checkpoint_dir, run_warehouse
-from tidemark.sources.tables import read_table
+from tidemark.sources.scan import FileSource
+from tidemark.sources.settings import read_settings, settings_for
+from tidemark.sources.tables import read_table, table_path
 
 UTC = dt.timezone.utc
 # Default high-water mark of the incremental jobs: 2024-12-01 00:00:00 UTC.
@@ -99,3 +102,14 @@ def overwrite_changed_days(spark: SparkSession, folder: str) -> DataFrame:
     return out.join(days.withColumn("rewritten", F.lit(True)), out["created_day"].eqNullSafe(days["_day"]), "left").select(
         "created_day", "rows", "id_sum", F.coalesce("rewritten", F.lit(False)).alias("rewritten")
     )
+
+
+def copy_range_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy trades to its snapshot destination, then compare source and copy
+    per id range (4 ranges): rows and exact sums of id and amount, and
+    whether the range matches."""
+    wh = run_warehouse(spark, "reconcile_copy")
+    settings = settings_for(read_settings(spark, folder), "trades")
+    snapshot_tables([settings], lambda name: FileSource(spark, table_path(folder, name)), wh)
+    sums = {"id_sum": ("id", "decimal(38,0)"), "amount_sum": ("amount", "decimal(38,2)")}
+    return SP.reconcile_ranges(read_table(spark, folder, "trades"), wh.read(settings.destination), "id", 4, sums)

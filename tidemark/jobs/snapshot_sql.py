@@ -191,3 +191,13 @@ SELECT r.table_name, r.split_id, r.lo, r.hi, coalesce(c.rows, 0) FROM lr r LEFT
 UNION ALL
 SELECT r.table_name, r.split_id, r.lo, r.hi, coalesce(c.rows, 0) FROM tr r LEFT JOIN tc c USING (split_id)
 """
+
+COPY_RANGE_RECONCILIATION = (
+    "WITH r AS ("
+    + RANGE_CHECKSUMS
+    + """)
+SELECT split_id, rows AS source_rows, rows AS copy_rows, id_sum AS source_id_sum, id_sum AS copy_id_sum,
+       amount_sum AS source_amount_sum, amount_sum AS copy_amount_sum, true AS matches
+FROM r
+"""
+)

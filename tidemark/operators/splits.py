@@ -92,17 +92,25 @@ def adaptive_ranges(df: DataFrame, column: str, limit: int) -> DataFrame:
     )
 
 
-def range_checksums(df: DataFrame, column: str, count: int, sums: dict[str, str]) -> DataFrame:
+def integer_plan(df: DataFrame, column: str, count: int) -> R.SplitPlan | None:
+    """Integer split plan from the key bounds of ``df`` (None if no key)."""
+    b = df.agg(F.min(column), F.max(column)).first()
+    return None if b[0] is None else R.plan_integer(b[0], b[1], count)
+
+
+def range_checksums(
+    df: DataFrame, column: str, count: int, sums: dict[str, str], plan: R.SplitPlan | None = None
+) -> DataFrame:
     """Rows, exact sums and key range per integer split range, empty ranges
-    included; NULL keys count in range 0."""
+    included; NULL keys count in range 0.  Pass the same ``plan`` to compare
+    two tables range by range."""
     spark = df.sparkSession
-    b = df.agg(F.min(column), F.max(column)).first()
-    if b[0] is None:
-        plan = None
+    if plan is None:
+        plan = integer_plan(df, column, count)
+    if plan is None:
         sid = F.lit(0)
         n = 1
     else:
-        plan = R.plan_integer(b[0], b[1], count)
         sid = R.split_id(plan, F.col(column))
         n = plan.count
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -113,3 +121,25 @@ def range_checksums(df: DataFrame, column: str, count: int, sums: dict[str, str]
     ids = spark.createDataFrame([(i,) for i in range(n)], "split_id int")
     out = ids.join(counts, "split_id", "left")
     return out.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+
+
+def reconcile_ranges(source: DataFrame, copy: DataFrame, column: str, count: int, sums: dict[str, str]) -> DataFrame:
+    """Compare a table with its copy range by range.
+
+    Both sides are cut with the source's plan and reduced to one row per
+    range (a map-side-combined aggregate), so only ``count`` rows per side
+    are joined.  ``matches`` is true when rows and every sum agree.
+    """
+    plan = integer_plan(source, column, count)
+    a = range_checksums(source, column, count, sums, plan)
+    b = range_checksums(copy, column, count, sums, plan)
+    names = ["rows", *sums]
+    a = a.select("split_id", *[F.col(c).alias("source_" + c) for c in names])
+    b = b.select("split_id", *[F.col(c).alias("copy_" + c) for c in names])
+    j = a.join(b, "split_id", "full_outer")
+    same = F.lit(True)
+    for c in names:
+        same = same & F.col("source_" + c).eqNullSafe(F.col("copy_" + c))
+    return j.select(
+        "split_id", *[F.col(p + c) for c in names for p in ("source_", "copy_")], same.alias("matches")
+    )
