@@ -66,10 +66,20 @@ class FileSource:
         return self.read().schema
 
     def key_bounds(self, column: str) -> KeyBounds:
+        """Bounds of the raw column, converted to key units afterwards.
+
+        Aggregating the plain column (not an expression of it) lets Spark
+        answer from Parquet footers when aggregate pushdown is enabled
+        (``spark.sql.parquet.aggregatePushdown``); the conversion is monotonic,
+        so converting the bounds gives the bounds of the units.
+        """
         df = self.read()
         f = _field(df.schema, column)
-        units = R.key_units(F.col(f.name), f.dataType)
-        row = df.agg(F.max(units).alias("max_value"), F.min(units).alias("min_value")).first()
+        raw = df.agg(F.max(f.name).alias("hi"), F.min(f.name).alias("lo"))
+        row = raw.select(
+            R.key_units(F.col("hi"), f.dataType).alias("max_value"),
+            R.key_units(F.col("lo"), f.dataType).alias("min_value"),
+        ).first()
         return KeyBounds(row["max_value"], row["min_value"])
 
     def plan(self, column: str, count: int, min_width: int = R.MIN_WIDTH) -> R.SplitPlan | None:
