@@ -148,14 +148,15 @@ def write_day_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("trades__snapshot__").groupBy("created_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
-INGEST_DAY = dt.date(2025, 1, 1)
+# The ingest day the if-absent job stamps on its rows.
+IF_ABSENT_DAY = dt.date(2025, 1, 1)
 
 
 def write_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Create an ingest-day table from the on_sale listings, then try to
     create it again from all other listings, which must change nothing."""
     wh = run_warehouse(spark, "if_absent")
-    listings = read_table(spark, folder, "listings").withColumn("ingest_day", F.lit(INGEST_DAY))
+    listings = read_table(spark, folder, "listings").withColumn("ingest_day", F.lit(IF_ABSENT_DAY))
     on_sale = F.col("status") == "on_sale"
     wh.create_if_absent("listings_by_ingest_day", listings.where(on_sale), ["ingest_day"])
     wh.create_if_absent("listings_by_ingest_day", listings.where(~on_sale | F.col("status").isNull()), ["ingest_day"])

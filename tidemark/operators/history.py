@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.changelog import (
-    AFTER_IMAGE_OPS,
     ENVELOPE_COLUMNS,
     EVENT_KEY,
     LOG_POSITION,

@@ -13,13 +13,10 @@ overwrite replaces only the partitions present in the new rows.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -53,9 +50,6 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.fq(table))
         return self.spark.table(self.fq(table))
 
-    def tables(self) -> list[str]:
-        return [t.name for t in self.spark.catalog.listTables(self.database)]
-
     def _writer(self, df: DataFrame, partition_by: list[str] | None):
         w = df.write.format(self.fmt).options(**DYNAMIC)
         if partition_by:
@@ -96,7 +90,7 @@ class Warehouse:
 
     def _aligned(self, table: str, df: DataFrame) -> DataFrame:
         # insertInto is positional, so order the columns as the table has them.
-        return df.select(*self.read(table).columns)
+        return df.select(*self.spark.table(self.fq(table)).columns)
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions that ``df`` has rows for."""
