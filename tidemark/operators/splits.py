@@ -74,7 +74,10 @@ def adaptive_ranges(df: DataFrame, column: str, limit: int) -> DataFrame:
         ).checkpoint()
         split = (F.col("rows") > limit) & (F.col("hi") - F.col("lo") > 1)
         done = done.unionByName(level.where(~split))
-        splitting = level.where(split).select("lo", "hi").withColumn("mid", F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("long"))
+        # Exact integer midpoint: hi - lo is non-negative, so a shift is div 2.
+        splitting = level.where(split).select("lo", "hi").withColumn(
+            "mid", F.col("lo") + F.shiftright(F.col("hi") - F.col("lo"), 1)
+        )
         if splitting.isEmpty():
             break
         frontier = splitting.select("lo", F.col("mid").alias("hi")).unionByName(

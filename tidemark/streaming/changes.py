@@ -28,6 +28,7 @@ from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.settings import TableSettings
 
 WINDOW = "5 minutes"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_change_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -105,7 +106,26 @@ def change_count_stream(feed: DataFrame, warehouse: Warehouse, table: str, check
         kept = warehouse.read(table).join(updated.select(*keys), keys, "left_anti")
         warehouse.replace(table, kept.unionByName(updated))
 
-    return _start(counts, batch, checkpoint, "change_count_stream", available_now, output_mode="update")
+    # The de-duplication state grows with distinct events, so it lives in the
+    # disk-backed RocksDB store rather than executor heap.  The provider is
+    # recorded in the checkpoint when the query first starts, so the session
+    # setting is only needed while starting it.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        # Commit only the changes of each batch instead of a full snapshot.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return _start(counts, batch, checkpoint, "change_count_stream", available_now, output_mode="update")
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 # Latest state ----------------------------------------------------------------
