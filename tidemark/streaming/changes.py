@@ -49,6 +49,32 @@ def _start(
     return w.start()
 
 
+def _start_on_disk_state(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool, output_mode: str):
+    """Start a stateful query on the RocksDB state store.
+
+    The provider is recorded in the checkpoint when the query first starts,
+    so the session settings are only needed while starting it and are
+    restored afterwards.
+    """
+    spark = df.sparkSession
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        # Commit only the changes of each batch instead of a full snapshot.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return _start(df, fn, checkpoint, name, available_now, output_mode)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 # Change tables ---------------------------------------------------------------
 
 
@@ -107,25 +133,8 @@ def change_count_stream(feed: DataFrame, warehouse: Warehouse, table: str, check
         warehouse.replace(table, kept.unionByName(updated))
 
     # The de-duplication state grows with distinct events, so it lives in the
-    # disk-backed RocksDB store rather than executor heap.  The provider is
-    # recorded in the checkpoint when the query first starts, so the session
-    # setting is only needed while starting it.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        # Commit only the changes of each batch instead of a full snapshot.
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        return _start(counts, batch, checkpoint, "change_count_stream", available_now, output_mode="update")
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    # disk-backed RocksDB store rather than executor heap.
+    return _start_on_disk_state(counts, batch, checkpoint, "change_count_stream", available_now, "update")
 
 
 # Latest state ----------------------------------------------------------------
@@ -268,7 +277,7 @@ def hot_key_stream(
         warehouse.replace(sketch, kept)
         warehouse.replace(totals, new_totals)
 
-    return _start(events, batch, checkpoint, "hot_key_stream", available_now)
+    return _start_on_disk_state(events, batch, checkpoint, "hot_key_stream", available_now, "append")
 
 
 def hot_keys(warehouse: Warehouse, sketch: str, share: float = 0.009) -> DataFrame:
