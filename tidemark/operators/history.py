@@ -63,6 +63,12 @@ def out_of_order_events(changes: DataFrame) -> DataFrame:
     )
 
 
+def _no_log_position() -> list[Column]:
+    """Log-position columns of rows that are not change events (a snapshot
+    row or a probe); NULL positions sort before every change."""
+    return [F.lit(None).cast(t).alias(c) for c, t in (("source_file", "string"), ("source_pos", "long"), ("source_row", "long"))]
+
+
 def _distinct_state_events(changes: DataFrame, table: str, payload: Sequence[str]) -> DataFrame:
     """One row per distinct state change of ``table`` (copies share id and
     log position); the earliest-arriving copy supplies ``payload``."""
@@ -93,13 +99,14 @@ def scd2_history(snapshot: DataFrame, changes: DataFrame, table: str, columns: S
     )
     base = snapshot.select(
         "id",
-        *[F.lit(None).cast(t).alias(c) for c, t in [("source_file", "string"), ("source_pos", "long"), ("source_row", "long")]],
+        *_no_log_position(),
         F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("timestamp").alias("source_ts_ms"),
         *[F.col(c) for c in columns],
         F.lit(0).alias("_kind"),
     )
-    rows = base.unionByName(ev).withColumn("_is_version", F.when(F.col("op") != "d", 1).when(F.col("_kind") == 0, 1).otherwise(0))
+    is_version = (F.col("_kind") == 0) | (F.col("op") != "d")
+    rows = base.unionByName(ev).withColumn("_is_version", F.when(is_version, 1).otherwise(0))
     rows = rows.withColumn("_ts", F.col("source_ts_ms"))
     order = ["_kind", *LOG_POSITION]
     # valid_to: commit time of the next change; a reversed running "last"
@@ -140,17 +147,22 @@ def asof_listing_price(listings: DataFrame, changes: DataFrame) -> DataFrame:
     base = listings.select(
         F.col("id").alias("listing_id"),
         F.lit(None).cast("long").alias("_at"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [("source_file", "string"), ("source_pos", "long"), ("source_row", "long")]],
+        *_no_log_position(),
         F.struct(F.lit(False).alias("deleted"), F.col("price")).alias("_state"),
     )
     probe = trades.select(
         "listing_id",
         F.col("_created").alias("_at"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [("source_file", "string"), ("source_pos", "long"), ("source_row", "long")]],
+        *_no_log_position(),
         F.lit(None).cast("struct<deleted:boolean,price:double>").alias("_state"),
         "trade_id",
     )
-    rows = base.withColumn("trade_id", F.lit(None).cast("long")).unionByName(versions.withColumn("trade_id", F.lit(None).cast("long"))).unionByName(probe)
+    no_trade = F.lit(None).cast("long")
+    rows = (
+        base.withColumn("trade_id", no_trade)
+        .unionByName(versions.withColumn("trade_id", no_trade))
+        .unionByName(probe)
+    )
     # Snapshot rows first (NULL time sorts first), then by commit time with
     # versions before trades at the same instant.
     rows = rows.withColumn("_probe", F.col("trade_id").isNotNull())
