@@ -123,16 +123,30 @@ def ingest_change_events(
     names = provision_changelog_tables(spark, settings, warehouse)
     batch = stored_events(changes, targets).checkpoint()
     days = [r[0] for r in batch.select(INGEST_DAY).distinct().collect()]
-    for name in names:
+
+    def append_new(name: str) -> None:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
         existing = _in_days(warehouse.read(name), INGEST_DAY, days)
-        fresh = _new_only(mine, existing)
-        warehouse.append(name, fresh)
-    _record_schema_changes(changes, warehouse)
-    _quarantine(changes, warehouse)
+        warehouse.append(name, _new_only(mine, existing))
+
+    # The per-table appends, the schema history and the quarantine write
+    # different tables, so they run as concurrent Spark jobs.
+    _run_concurrently(
+        [lambda n=n: append_new(n) for n in names]
+        + [lambda: _record_schema_changes(changes, warehouse), lambda: _quarantine(changes, warehouse)]
+    )
     return names
 
 
+def _run_concurrently(steps, parallelism: int = 8) -> None:
+    """Run independent write steps as concurrent Spark jobs from a small pool
+    of driver threads; the first failure is raised once all have ended."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(steps)))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 def _record_schema_changes(changes: DataFrame, warehouse: Warehouse) -> None:
     ddl = changes.where(F.col("ddl").isNotNull()).select(*ENVELOPE_COLUMNS).distinct()
     warehouse.create_if_absent(SCHEMA_HISTORY, changes.sparkSession.createDataFrame([], ENVELOPE_SCHEMA))
@@ -211,7 +225,8 @@ def backfill_change_days(
         (r[0], r[1]) for r in batch.select("changelog_table", INGEST_DAY).distinct().collect()
     }
     all_days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    for name in names:
+
+    def rebuild(name: str) -> None:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
         warehouse.overwrite_partitions(name, mine)
         cols = ", ".join(f"`{c}`" for c in warehouse.read(name).columns if c != INGEST_DAY)
@@ -221,4 +236,6 @@ def backfill_change_days(
                     f"INSERT OVERWRITE TABLE {warehouse.fq(name)} PARTITION ({INGEST_DAY} = DATE '{day}') "
                     f"SELECT {cols} FROM {warehouse.fq(name)} WHERE false"
                 )
+
+    _run_concurrently([lambda n=n: rebuild(n) for n in names])
     return names
