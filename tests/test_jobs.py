@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_duckdb, rows_of_spark
-from tidemark.jobs import changes, quality, snapshot, snapshot_sql
+from tidemark.jobs import changes, changes_sql, quality, snapshot, snapshot_sql
 from tidemark.operators.state import transaction_complete_by
 from tidemark.sources.settings import read_settings
 from tidemark.sources.tables import read_change_log
@@ -60,3 +60,9 @@ def test_reconciliation_flags_a_changed_range(spark, tmp_path):
     sums = {"id_sum": ("id", "decimal(38,0)"), "amount_sum": ("amount", "decimal(38,2)")}
     got = {r.split_id: r.matches for r in reconcile_ranges(source, copy, "id", 4, sums).collect()}
     assert got == {0: False, 1: True, 2: True, 3: False}
+
+
+def test_backfill_empties_days_without_events(spark, sf0001):
+    # The smallest tables leave some days of the range without events.
+    got = rows_of_spark(changes.backfill_change_days(spark, sf0001))
+    assert_same(got, rows_of_duckdb(sf0001, changes_sql.BACKFILL_CHANGE_DAYS), "backfill")

@@ -229,12 +229,15 @@ def backfill_change_days(
     def rebuild(name: str) -> None:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
         warehouse.overwrite_partitions(name, mine)
-        cols = ", ".join(f"`{c}`" for c in warehouse.read(name).columns if c != INGEST_DAY)
+        # A day in the range without events is emptied by overwriting its
+        # partition with no rows (typed NULLs that the filter removes).
+        fields = [f for f in warehouse.read(name).schema.fields if f.name != INGEST_DAY]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
         for day in all_days:
             if (name, day) not in present:
                 spark.sql(
                     f"INSERT OVERWRITE TABLE {warehouse.fq(name)} PARTITION ({INGEST_DAY} = DATE '{day}') "
-                    f"SELECT {cols} FROM {warehouse.fq(name)} WHERE false"
+                    f"SELECT {nothing} WHERE false"
                 )
 
     _run_concurrently([lambda n=n: rebuild(n) for n in names])
