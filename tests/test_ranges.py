@@ -133,6 +133,8 @@ def test_time_key_units_ignore_session_zone(spark):
         df = spark.createDataFrame([(dt.datetime(2021, 1, 1, 0, 0, 1, tzinfo=dt.timezone.utc),)], "t timestamp")
         secs = df.select(R.key_units(F.col("t"), T.TimestampType())).first()[0]
         assert secs == 1609459201
+        ntz = spark.sql("SELECT TIMESTAMP_NTZ '2021-01-01 00:00:01' AS t")
+        assert ntz.select(R.key_units(F.col("t"), T.TimestampNTZType())).first()[0] == 1609459201
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

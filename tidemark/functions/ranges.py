@@ -59,7 +59,8 @@ def key_units(column: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.unix_seconds(column)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_seconds(column.cast(T.TimestampType()))
+        # A wall-clock time, read as UTC whatever the session time zone.
+        return F.unix_seconds(F.from_utc_timestamp(column.cast(T.TimestampType()), F.current_timezone()))
     if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
         return column
     if isinstance(dtype, T.DecimalType):
