@@ -1,0 +1 @@
+"""Ready-made jobs over a folder of tables, each a function (spark, folder) -> DataFrame, with DuckDB reference SQL beside them."""
