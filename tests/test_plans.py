@@ -38,3 +38,11 @@ def test_last_change_per_record_is_combined_before_the_shuffle(spark, sf001):
 def test_pushed_filters_reach_the_scan(spark, sf001):
     plan = _plan(read_table(spark, sf001, "members").where("status = 'active'"))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,active)]" in plan
+
+
+def test_ordered_record_questions_slice_hot_records(spark, sf001):
+    # The per-record sequence is range-partitioned on (record, order) and
+    # checkpointed; the windows then run per (slice, record), so a record's
+    # rows can span several tasks.
+    plan = _plan(changes.change_bursts(spark, sf001)).replace(" ", "")
+    assert "hashpartitioning(_part#" in plan and "Window" in plan
