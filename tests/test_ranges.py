@@ -181,3 +181,13 @@ def test_empty_or_null_keys_fall_back_to_one_range(spark, tmp_path, rows):
     split = src.scan("k", 4, with_split_id=True)
     assert split.count() == len(rows)
     assert split.where("split_id <> 0").count() == 0
+
+
+def test_unknown_exclusions_change_nothing_but_are_logged(caplog):
+    from tidemark.sources.settings import resolve_exclusions
+
+    cols = ["id", "email", "password_hash", "Phone"]
+    with caplog.at_level("WARNING"):
+        dropped = resolve_exclusions(cols, [" PASSWORD_HASH ", "phone", "phone", "secret_answer", None, ""])
+    assert dropped == ["password_hash", "Phone"]
+    assert "secret_answer" in caplog.text
