@@ -66,3 +66,11 @@ def test_backfill_empties_days_without_events(spark, sf0001):
     # The smallest tables leave some days of the range without events.
     got = rows_of_spark(changes.backfill_change_days(spark, sf0001))
     assert_same(got, rows_of_duckdb(sf0001, changes_sql.BACKFILL_CHANGE_DAYS), "backfill")
+
+
+def test_email_normalisation_strips_unicode_white_space(spark):
+    from tidemark.operators.quality import normalised_email
+
+    # Addresses made up for the test.
+    df = spark.createDataFrame([("　 A@B.test\t",), (" a@b.test",), ("a @b.test",)], "email string")
+    assert [r[0] for r in df.select(normalised_email()).collect()] == ["a@b.test", "a@b.test", "a @b.test"]

@@ -52,8 +52,9 @@ def column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFr
 
 
 def normalised_email(col: str = "email") -> F.Column:
-    """E-mail without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    """E-mail without surrounding white space (any Unicode white space, such
+    as full-width spaces), lower-cased."""
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def duplicate_emails(members: DataFrame) -> DataFrame:
