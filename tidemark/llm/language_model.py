@@ -28,7 +28,7 @@ HIDDEN = 32
 FREQUENT_SHARE = 2.0**-21
 #: A text's end, as if it were a word.
 END = np.int64(-1)
-LANES, WINDOW, TRAINING_LANES, TRAINING_WINDOW = 256, 64, 32, 24
+LANES, WINDOW, TRAINING_LANES, TRAINING_WINDOW = 256, 16, 128, 16
 #: The training sample has about this many times the square root of the number of documents.
 SAMPLE_FACTOR = 40
 SAMPLE_DOCS_PER_TASK = 1200
@@ -176,10 +176,10 @@ class Network:
         at, busy = lay_out(firsts, TRAINING_LANES)
         fresh = np.zeros(len(units) + 1, bool)
         fresh[firsts] = True
-        moment, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        gradient, moment, square, change = (Network(np.zeros_like(self.weights)) for _ in range(4))
         state = np.zeros((at.shape[1], HIDDEN), np.float32)
         for number, low in enumerate(range(0, len(at), TRAINING_WINDOW)):
-            gradient, steps = Network(np.zeros_like(self.weights)), []
+            gradient.weights[:], steps = 0, []
             for step in range(low, min(low + TRAINING_WINDOW, len(at))):
                 place = at[step, : busy[step]]
                 begins = fresh[place]
@@ -189,7 +189,7 @@ class Network:
                 steps.append((place, begins, read, before, state, *inner))
             place = np.concatenate([x[0] for x in steps])
             _, back = self.losses(np.concatenate([x[4] for x in steps]), units[place], gradient)
-            end, later = len(place), np.zeros((0, HIDDEN), np.float32)
+            end, later, read_by, pulls = len(place), np.zeros((0, HIDDEN), np.float32), [], []
             for place, begins, read, before, _, reset, keep, new, own in reversed(steps):
                 grad = back[end - len(place) : end]
                 grad[: len(later)] += later
@@ -197,15 +197,32 @@ class Network:
                 to_new = grad * (1 - keep) * (1 - new * new)
                 to_keep = grad * (before - new) * keep * (1 - keep)
                 to_reset = to_new * own * reset * (1 - reset)
-                np.add.at(gradient.inputs, read, np.concatenate([to_reset, to_keep, to_new], 1))
+                read_by.append(read)
+                pulls.append(np.concatenate([to_reset, to_keep, to_new], 1))
                 to_own = np.concatenate([to_reset, to_keep, to_new * reset], 1)
                 gradient.state += before.T @ to_own
                 later = (grad * keep + to_own @ self.state.T) * ~begins[:, None]
-            slope = gradient.weights / np.float32(len(back))
-            moment += 0.1 * (slope - moment)
-            square += 0.01 * (slope * slope - square)
-            correct = (1 - 0.9 ** (number + 1)), (1 - 0.99 ** (number + 1))
-            self.weights -= np.float32(rate) * (moment / correct[0]) / (np.sqrt(square / correct[1]) + np.float32(1e-6))
+            read = np.concatenate(read_by)
+            order = np.argsort(read)
+            some, cuts = np.unique(read[order], return_index=True)
+            gradient.inputs[some] = np.add.reduceat(np.concatenate(pulls)[order], cuts)
+            self._descend(gradient.weights, moment.weights, square.weights, change.weights, len(back), rate, number + 1)
+
+    def _descend(self, slope: np.ndarray, moment: np.ndarray, square: np.ndarray, change: np.ndarray, size: int, rate: float, number: int) -> None:
+        """One step of the Adam method, in place: new arrays of this size would cost more than the sums."""
+        slope /= size
+        moment *= 0.9
+        np.multiply(slope, 0.1, out=change)
+        moment += change
+        slope *= slope
+        slope *= 0.01
+        square *= 0.99
+        square += slope
+        np.sqrt(square, out=change)
+        change += 1e-7
+        np.divide(moment, change, out=change)
+        change *= rate * (1 - 0.99**number) ** 0.5 / (1 - 0.9**number)
+        self.weights -= change
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
@@ -21,6 +22,7 @@ from struct import unpack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
@@ -28,6 +30,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: How much less likely than the rarest piece an unknown character is in a unigram model.
 _UNKNOWN_PENALTY = 10.0
+_LETTER = "[A-Za-z\u00c0-\u024f]"
 #: Distinct runs of characters whose paths a task remembers at a time, and their greatest length.
 _REMEMBERED, _SHORT = 200_000, 40
 
@@ -67,7 +70,7 @@ class Transducer:
     byte_ids: list[int] | None
     unknown: int = 0
     add_space: bool = True
-    prefixes: dict[str, bool] = field(init=False)
+    trie: dict = field(init=False)
     unknown_cost: float = field(init=False)
     breaks: re.Pattern = field(init=False)
     paths: dict[str, tuple[int, ...]] = field(init=False, default_factory=dict)
@@ -75,13 +78,29 @@ class Transducer:
     costs: dict[str, dict[str, float]] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
-        # Every beginning of a piece, and whether it is a piece itself.
-        self.prefixes = {piece[:end]: False for piece in self.pieces for end in range(1, len(piece))} | dict.fromkeys(self.pieces, True)
+        # Nested by character; the empty string holds the piece that ends there.
+        self.trie = {}
+        for piece in self.pieces:
+            node = self.trie
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = piece
         self.unknown_cost = _UNKNOWN_PENALTY - min((score for _, score in self.pieces.values()), default=0.0) if self.kind == UNIGRAM else 0.0
-        # No arc leads over these places, so that the text may be cut there.
-        lines = "" if any("\n" in piece for piece in self.pieces) else "\n"
-        whole = any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
-        self.breaks = re.compile(r"(?s).+" if whole else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if lines else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.breaks = re.compile(self._runs())
+
+    def _runs(self) -> str:
+        """A pattern that cuts a text where no piece leads over the cut, so that runs can be encoded one by one.
+
+        Cuts are around line ends, before spaces, and between a letter and a mark
+        that no piece has after a letter.
+        """
+        pairs = {(a, b) for piece in self.pieces for a, b in zip(piece, piece[1:])}
+        if any((b == SPACE and a != SPACE) or "\n" in (a, b) for a, b in pairs) or "\n" in self.pieces:
+            return "(?s).+"
+        after_letters = {b for a, b in pairs if re.match(_LETTER, a)}
+        marks = re.escape("".join(x for x in string.punctuation if x not in after_letters))
+        more = f"(?:[^{SPACE}\n{marks}]+|(?<!{_LETTER})[{marks}])*" if marks else f"[^{SPACE}\n]*"
+        return f"\n|{SPACE}*[^{SPACE}\n]{more}|{SPACE}+"
 
     def merged(self, text: str) -> list[str]:
         """What merging the best pair again and again makes of a short text."""
@@ -106,7 +125,7 @@ class Transducer:
         the text.  In a merge model all open arcs cost nothing and only one open
         path leads to a place, so this mostly goes straight to the end.
         """
-        size, prefixes, costs = len(text), self.prefixes, self.costs
+        size, trie, costs = len(text), self.trie, self.costs
         arcs: list[str | None] = [None] * (size + 1)
         near = [(0.0, 0, "")]
         while arcs[size] is None:
@@ -118,23 +137,20 @@ class Transducer:
             known = costs.get(before)
             if known is None:
                 known = costs[before] = {}
-            end = start + 1
-            piece = text[start:end]
-            is_piece = prefixes.get(piece)
-            if not is_piece and piece:
-                heappush(near, (so_far + self.unknown_cost, -end, piece))
-            while is_piece is not None:
-                if is_piece:
+            node = trie
+            for end in range(start, size):
+                node = node.get(text[end])
+                if node is None:
+                    break
+                piece = node.get("")
+                if piece is not None:
                     cost = known.get(piece)
                     if cost is None:
                         cost = known[piece] = self.cost(before if before in self.pieces else "", piece)
                     if cost < inf:
-                        heappush(near, (so_far + cost, -end, piece))
-                end += 1
-                if end > size:
-                    break
-                piece = text[start:end]
-                is_piece = prefixes.get(piece)
+                        heappush(near, (so_far + cost, -end - 1, piece))
+            if start < size and text[start] not in self.pieces:
+                heappush(near, (so_far + self.unknown_cost, -start - 1, text[start]))
         ids: list[int] = []
         while size:
             piece = arcs[size]
@@ -165,11 +181,16 @@ class Transducer:
             ids += path
         return ids
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; ids outside the vocabulary and broken UTF-8 become `\N{REPLACEMENT CHARACTER}`."""
-        texts = self.texts
-        joined = b"".join([texts[i] if 0 <= i < len(texts) else b"\xef\xbf\xbd" for i in ids.tolist()]).decode("utf-8", "replace")
-        return joined[1:] if self.add_space and joined.startswith(" ") else joined
+    def decode(self, ids: pa.Array) -> list[str]:
+        """The text of each list of ids; null is empty.  Ids outside the vocabulary and broken UTF-8 become `\N{REPLACEMENT CHARACTER}`."""
+        flat, cuts = ids.flatten(), np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.texts)))
+        found = pa.array([*self.texts, b"\xef\xbf\xbd"], pa.large_binary()).take(pc.if_else(pc.fill_null(known, False), flat, len(self.texts)))
+        _, offsets, data = found.buffers()
+        places = np.frombuffer(offsets, np.int64)[found.offset :][cuts].tolist() if len(flat) else [0] * len(cuts)
+        whole = data.to_pybytes() if data is not None else b""
+        texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(places, places[1:])]
+        return [x[1:] if self.add_space and x.startswith(" ") else x for x in texts]
 
 
 def compile_model(path: str | None = None) -> Transducer:
@@ -227,7 +248,7 @@ def _encoded(model: Transducer, texts: pa.Array) -> pa.Array:
 
 
 def _decoded(model: Transducer, ids: pa.Array) -> pa.Array:
-    return pa.array([model.decode(np.array(x or [], np.int64)) for x in ids.to_pylist()], pa.string())
+    return pa.array(model.decode(ids), pa.string())
 
 
 def encode(docs: DataFrame, model: Transducer, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
