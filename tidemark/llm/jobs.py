@@ -30,7 +30,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def fit_quality(spark: SparkSession, folder: str, docs: DataFrame) -> quality.QualityModel:
     """Quality model of the labelled documents that aren't held out."""
     labels = read_table(spark, folder, "labels").where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    return quality.fit(docs.where(~held_out(3, 1)).select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(docs, labels.where(~held_out(3, 1)))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,12 +84,12 @@ class QualityModel:
         return (votes * self.labels[near]).sum(1) / votes.sum(1)
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "label", sample: int = SAMPLE) -> QualityModel:
-    """A model of at most `sample` labelled rows (label 0 or 1), those whose texts have the smallest hashes.
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = SAMPLE) -> QualityModel:
+    """A model of the documents that `sample` rows of labels name, those whose ids have the smallest hashes.
 
-    Rows without a label are left out; a null text is empty.  The executors turn
-    the texts into term weights, and only these reach the driver.  Without any
-    labelled row, all scores are 0.5.
+    `labels` holds the id and a label, 0 or 1; rows without one are left out, and a
+    null text is empty.  The executors turn the texts into term weights, and only
+    these reach the driver.  Without any labelled document, all scores are 0.5.
     """
 
     def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +98,10 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lab
                 found = term_weights(offsets, data).astype(np.float16)
                 yield pa.record_batch({"weights": pa.array([x.tobytes() for x in found], pa.binary()), "label": batch["label"].slice(first, len(found))})
 
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("double").alias("label")).where("label IS NOT NULL")
-    chosen = rows.withColumn("order", F.xxhash64(F.coalesce("text", F.lit("")))).orderBy("order", "label").limit(sample).drop("order")
-    found = chosen.mapInArrow(weights, "weights binary, label double").toArrow()
+    named = labels.select(F.col(id_column).alias("id"), F.col("label").cast("double").alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
+    chosen = F.broadcast(named.orderBy(F.xxhash64("id"), "id", "label").limit(sample))  # at most `sample` pairs of numbers
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id").select("text", "label")
+    found = rows.mapInArrow(weights, "weights binary, label double").toArrow()
     labels = found["label"].to_numpy()
     matrix = np.frombuffer(b"".join(found["weights"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
     if not len(labels):
