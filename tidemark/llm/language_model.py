@@ -29,6 +29,7 @@ FREQUENT_SHARE = 2.0**-21
 #: A text's end, as if it were a word.
 END = np.int64(-1)
 LANES, WINDOW, TRAINING_LANES, TRAINING_WINDOW = 256, 16, 128, 16
+TRAINING_PIECE = 256
 #: The training sample has about this many times the square root of the number of documents.
 SAMPLE_FACTOR = 40
 SAMPLE_DOCS_PER_TASK = 1200
@@ -172,10 +173,15 @@ class Network:
         return out
 
     def train(self, units: np.ndarray, firsts: np.ndarray, rate: float) -> None:
-        """One pass with back-propagation through windows of steps; the state goes on from window to window."""
-        at, busy = lay_out(firsts, TRAINING_LANES)
-        fresh = np.zeros(len(units) + 1, bool)
-        fresh[firsts] = True
+        """One pass with back-propagation through windows of steps; the state goes on from window to window.
+
+        Long texts are cut into pieces that start with an empty state, so that all
+        lanes are busy until the end and no single text has the last word.
+        """
+        cuts = np.union1d(firsts, np.arange(0, len(units), TRAINING_PIECE))
+        at, busy = lay_out(cuts, TRAINING_LANES)
+        fresh, cut = np.zeros((2, len(units) + 1), bool)
+        fresh[firsts], cut[cuts] = True, True
         gradient, moment, square, change = (Network(np.zeros_like(self.weights)) for _ in range(4))
         state = np.zeros((at.shape[1], HIDDEN), np.float32)
         for number, low in enumerate(range(0, len(at), TRAINING_WINDOW)):
@@ -183,14 +189,15 @@ class Network:
             for step in range(low, min(low + TRAINING_WINDOW, len(at))):
                 place = at[step, : busy[step]]
                 begins = fresh[place]
-                before = state[: len(place)] * ~begins[:, None]
+                goes_on = ~cut[place][:, None]
+                before = state[: len(place)] * goes_on
                 read = np.where(begins, 0, units[place - 1])
                 state, *inner = self.step(read, before)
-                steps.append((place, begins, read, before, state, *inner))
+                steps.append((place, goes_on, read, before, state, *inner))
             place = np.concatenate([x[0] for x in steps])
             _, back = self.losses(np.concatenate([x[4] for x in steps]), units[place], gradient)
             end, later, read_by, pulls = len(place), np.zeros((0, HIDDEN), np.float32), [], []
-            for place, begins, read, before, _, reset, keep, new, own in reversed(steps):
+            for place, goes_on, read, before, _, reset, keep, new, own in reversed(steps):
                 grad = back[end - len(place) : end]
                 grad[: len(later)] += later
                 end -= len(place)
@@ -201,7 +208,7 @@ class Network:
                 pulls.append(np.concatenate([to_reset, to_keep, to_new], 1))
                 to_own = np.concatenate([to_reset, to_keep, to_new * reset], 1)
                 gradient.state += before.T @ to_own
-                later = (grad * keep + to_own @ self.state.T) * ~begins[:, None]
+                later = (grad * keep + to_own @ self.state.T) * goes_on
             read = np.concatenate(read_by)
             order = np.argsort(read)
             some, cuts = np.unique(read[order], return_index=True)
