@@ -9,7 +9,7 @@ overflow) and turned into either SQL predicates for a JDBC source or a
 Rules, by key kind, with ``end = hi + pad`` and ``width = (end - lo) / n``:
 
 * integer keys: pad 1, integer division;
-* floating keys: pad 1.0, real division, interior edges rounded half up to
+* floating keys: pad 1.0, real division, edges rounded half up to
   six decimals;
 * date and timestamp keys: epoch seconds in UTC (dates at midnight),
   pad 1000, integer division.
@@ -124,8 +124,8 @@ def plan_float(lo: float, hi: float, count: int, min_width: int = MIN_WIDTH) ->
     width = (end - lo) / count
     if width <= min_width:
         return SplitPlan(FLOAT, lo, end, 1, width, (lo, end))
-    interior = tuple(round6(lo + i * width) for i in range(1, count))
-    return SplitPlan(FLOAT, lo, end, count, width, (lo,) + interior + (end,))
+    edges = tuple(round6(lo + i * width) for i in range(count)) + (round6(end),)
+    return SplitPlan(FLOAT, lo, end, count, width, edges)
 
 
 def plan_for(kind: str, lo, hi, count: int, min_width: int = MIN_WIDTH) -> SplitPlan:

@@ -280,18 +280,19 @@ MERGE_CHANGES_INTO_SNAPSHOT = _current_listings("true")
 POINT_IN_TIME_STATE = _current_listings("source_ts_ms <= TIMESTAMPTZ '2025-02-15 00:00:00+00'")
 
 ASOF_LISTING_PRICE_FOR_TRADES = "WITH" + _ROWS + """,
+imaged AS (SELECT * FROM rows WHERE op IN ('c', 'r', 'u', 'd') AND id IS NOT NULL AND (op = 'd' OR after_obj)),
 tr AS (
   SELECT id AS trade_id,
          CAST(json_extract(arg_min(aj, (source_file, source_pos, source_row)), '$.listing_id') AS BIGINT) AS listing_id,
          CAST(json_extract(arg_min(aj, (source_file, source_pos, source_row)), '$.created') AS BIGINT) AS created
-  FROM valid WHERE source_table = 'trades' AND op = 'c' GROUP BY id
+  FROM imaged WHERE source_table = 'trades' AND op = 'c' GROUP BY id
 ),
 ver AS (
   SELECT id AS listing_id, epoch_us(source_ts_ms) AS at, source_file, source_pos, source_row,
          op = 'd' AS deleted,
          CASE WHEN json_type(aj, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN CAST(json_extract(aj, '$.price') AS DOUBLE) END AS price
-  FROM valid WHERE source_table = 'listings' AND source_ts_ms IS NOT NULL
+  FROM imaged WHERE source_table = 'listings' AND source_ts_ms IS NOT NULL
   UNION ALL
   SELECT id, NULL, NULL, NULL, NULL, false, price FROM listings
 ),
@@ -302,7 +303,7 @@ pick AS (
           ORDER BY v.at DESC NULLS LAST, v.source_file DESC NULLS LAST, v.source_pos DESC NULLS LAST,
                    v.source_row DESC NULLS LAST
           LIMIT 1) AS listing_price
-  FROM tr t WHERE t.listing_id IS NOT NULL
+  FROM tr t
 )
 SELECT trade_id, listing_id, make_timestamptz(created) AS trade_created, listing_price FROM pick
 """
@@ -341,8 +342,8 @@ def _typed(col: str, image: str, sql_type: str) -> str:
     return f"TRY_CAST(json_extract({image}, {path}) AS {sql_type})"
 
 
-def _typed_list(table: str, image: str, skip: tuple[str, ...] = ()) -> str:
-    return ", ".join(f"{_typed(c, image, t)} AS {c}" for c, t in _TYPES[table] if c not in skip and c != "id")
+def _typed_list(table: str, image: str, skip: tuple[str, ...] = (), with_id: bool = False) -> str:
+    return ", ".join(f"{_typed(c, image, t)} AS {c}" for c, t in _TYPES[table] if c not in skip and (with_id or c != "id"))
 
 
 def _state_rows(table: str) -> str:
@@ -400,7 +401,7 @@ seq AS (
   WINDOW w AS (PARTITION BY id ORDER BY kind, source_file NULLS FIRST, source_pos NULLS FIRST, source_row NULLS FIRST)
 )
 SELECT id, CAST(coalesce(before_n, 0) AS INTEGER) AS version, source_ts_ms AS valid_from, valid_to,
-       next_kind IS NULL AS is_current, price, status
+       valid_to IS NULL AS is_current, price, status
 FROM seq WHERE kind = 0 OR op <> 'd'
 """
 
@@ -435,7 +436,7 @@ stored AS (
 ),
 targets AS (
   SELECT trim(table_name) AS source_table, trim(changelog_table) AS changelog_table
-  FROM load_settings WHERE enabled AND changelog_table IS NOT NULL
+  FROM load_settings WHERE changelog_table IS NOT NULL
 ),
 per_day AS (
   SELECT t.changelog_table, CAST(timezone('UTC', s.source_ts_ms) AS DATE) AS ingest_day, count(*) AS events
@@ -509,7 +510,7 @@ ev AS (
          arg_min(source_ts_ms, ts_ms) AS source_ts_ms, arg_min(im, ts_ms) AS a
   FROM img WHERE im_obj GROUP BY id, source_file, source_pos, source_row
 )
-SELECT op, source_file, source_pos, source_row, source_ts_ms, id, {_typed_list("listings", "a")}
+SELECT op, source_file, source_pos, source_row, source_ts_ms, {_typed_list("listings", "a", with_id=True)}
 FROM ev
 """
 

@@ -95,7 +95,7 @@ def overwrite_changed_days(spark: SparkSession, folder: str) -> DataFrame:
     # table's time span rather than its row count.
     days = trades.where(F.col("updated") > mark).select(F.col("created_day").alias("_day")).distinct()
     changed = trades.join(days, trades["created_day"].eqNullSafe(days["_day"]), "left_semi")
-    wh.overwrite_partitions("trades__snapshot__", changed)
+    wh.overwrite_partitions("trades__snapshot__", changed.hint("rebalance", "created_day"))
     out = wh.read("trades__snapshot__").groupBy("created_day").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("id").cast("decimal(38,0)")).cast("decimal(38,0)").alias("id_sum")
     )

@@ -158,7 +158,7 @@ mc AS (
 l AS (SELECT min(price) AS lo, max(price) + 1.0 AS e FROM listings),
 lw AS (SELECT lo, e, (e - lo) / 16 AS width, CASE WHEN (e - lo) / 16 <= 1000 THEN 1 ELSE 16 END AS n FROM l),
 le AS (
-  SELECT i, CASE WHEN i = 0 THEN lw.lo WHEN i = lw.n THEN lw.e ELSE round(lw.lo + i * lw.width, 6) END AS edge
+  SELECT i, CASE WHEN i = lw.n THEN round(lw.e, 6) ELSE round(lw.lo + i * lw.width, 6) END AS edge
   FROM lw, range(0, 17) t(i) WHERE i <= lw.n
 ),
 lr AS (

@@ -98,7 +98,9 @@ def duplicate_delivery_summary(changes: DataFrame) -> DataFrame:
     # Rows are told apart by a 96-bit fingerprint of every column (two
     # independent hashes), so only the fingerprint is shuffled, not the
     # images; a collision between two copies of one event is negligible.
+    # Hashes skip NULLs, so where they stand is hashed as well.
     cols = [F.col(c) for c in changes.columns]
+    cols += [F.col(c).isNull() for c in changes.columns]
     fingerprint = [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
     per_row = valid.select(*EVENT_KEY, *fingerprint).groupBy(*EVENT_KEY, "_h1", "_h2").agg(
         F.count(F.lit(1)).alias("n")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.changelog import (
+    CHANGE_OPS,
     ENVELOPE_COLUMNS,
     EVENT_KEY,
     LOG_POSITION,
@@ -120,7 +121,7 @@ def scd2_history(snapshot: DataFrame, changes: DataFrame, table: str, columns: S
         F.coalesce("_versions_before", F.lit(0)).cast("int").alias("version"),
         F.col("source_ts_ms").alias("valid_from"),
         F.col("_next.t").alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"),
+        F.col("_next.t").isNull().alias("is_current"),
         *[F.col(c) for c in columns],
     )
 
@@ -128,14 +129,14 @@ def scd2_history(snapshot: DataFrame, changes: DataFrame, table: str, columns: S
 def asof_listing_price(listings: DataFrame, changes: DataFrame) -> DataFrame:
     """For each trade created in the log, the listing price in force when the
     trade was created (NULL if the listing was unknown or deleted then)."""
-    trades = valid_changes(changes).where((F.col("source_table") == "trades") & (F.col("op") == "c"))
+    imaged = _with_after_image(changes)
+    trades = imaged.where((F.col("source_table") == "trades") & (F.col("op") == "c"))
     t = F.from_json("after", "listing_id BIGINT, created BIGINT")
     trades = trades.groupBy(F.col("id").alias("trade_id")).agg(
         F.min(F.struct(*[F.col(c) for c in LOG_POSITION], t.alias("_t"))).alias("_first")
     ).select("trade_id", F.col("_first._t.listing_id").alias("listing_id"), F.col("_first._t.created").alias("_created"))
-    trades = trades.where(F.col("listing_id").isNotNull())
 
-    versions = valid_changes(changes).where(F.col("source_table") == "listings").select(
+    versions = imaged.where(F.col("source_table") == "listings").select(
         F.col("id").alias("listing_id"),
         F.unix_micros("source_ts_ms").alias("_at"),
         *[F.col(c) for c in LOG_POSITION],
@@ -176,6 +177,14 @@ def asof_listing_price(listings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _with_after_image(changes: DataFrame) -> DataFrame:
+    """Changes of identified records, with an after image unless deleted.
+
+    Neither a before image nor a log position is needed to know a state."""
+    known = F.col("op").isin(*CHANGE_OPS) & F.col("id").isNotNull() & ((F.col("op") == "d") | is_json_object("after"))
+    return with_event_columns(changes).where(F.coalesce(known, F.lit(False)))
+
+
 def member_status_transitions(changes: DataFrame) -> DataFrame:
     ev = _update_events(changes, "members")
     frm = F.get_json_object("before", "$.status")
@@ -188,19 +197,20 @@ def member_status_transitions(changes: DataFrame) -> DataFrame:
     )
 
 
-def _update_events(changes: DataFrame, table: str | None) -> DataFrame:
+def _update_events(changes: DataFrame, table: str | None, positioned: bool = False) -> DataFrame:
     """Distinct update events whose before and after images are both JSON
-    objects; the earliest copy supplies the images."""
+    objects; the earliest copy supplies the images.  ``positioned`` leaves out
+    events without a log file or position."""
     ev = with_event_columns(changes)
     cond = (
         (F.col("op") == "u")
         & F.col("id").isNotNull()
         & F.col("source_table").isNotNull()
-        & F.col("source_file").isNotNull()
-        & F.col("source_pos").isNotNull()
         & is_json_object("before")
         & is_json_object("after")
     )
+    if positioned:
+        cond = cond & F.col("source_file").isNotNull() & F.col("source_pos").isNotNull()
     if table is not None:
         cond = cond & (F.col("source_table") == table)
     rows = ev.where(F.coalesce(cond, F.lit(False)))
@@ -230,7 +240,10 @@ def _json_differs(a: Column, b: Column) -> Column:
     (1200 equals 1200.0) and everything else by its canonical JSON text."""
     num_a = F.schema_of_variant(a).rlike(_NUMERIC)
     num_b = F.schema_of_variant(b).rlike(_NUMERIC)
-    as_num = F.try_variant_get(a, "$", "double").eqNullSafe(F.try_variant_get(b, "$", "double"))
+    # Doubles hold integers only up to 2**53, so numbers that fit are compared as decimals.
+    exact_a, exact_b = (F.try_variant_get(x, "$", "decimal(38,12)") for x in (a, b))
+    close = F.try_variant_get(a, "$", "double").eqNullSafe(F.try_variant_get(b, "$", "double"))
+    as_num = F.when(exact_a.isNotNull() & exact_b.isNotNull(), (exact_a == exact_b) & close).otherwise(close)
     as_text = F.to_json(a).eqNullSafe(F.to_json(b))
     both_present = a.isNotNull() & b.isNotNull()
     same = F.when(num_a & num_b, as_num).otherwise(as_text)
@@ -239,7 +252,7 @@ def _json_differs(a: Column, b: Column) -> Column:
 
 def column_change_frequency(changes: DataFrame) -> DataFrame:
     """Per table and field, the distinct update events that change it."""
-    ev = _update_events(changes, None)
+    ev = _update_events(changes, None, positioned=True)
     mb = F.from_json("before", "map<string,variant>")
     ma = F.from_json("after", "map<string,variant>")
     ev = ev.select("source_table", *EVENT_KEY[1:], mb.alias("_b"), ma.alias("_a"))
@@ -323,7 +336,9 @@ def compact_events(changes: DataFrame, cutoff: dt.datetime) -> DataFrame:
     keep_old = last_old.where(F.col("_l.op") != "d").select(
         *RECORD_KEY, *[F.col("_l." + c).alias(c) for c in LOG_POSITION]
     )
-    kept_old = old.join(keep_old, RECORD_KEY + LOG_POSITION, "left_semi")
+    # The row number may be NULL, so the position is compared null-safe.
+    last = keep_old.withColumnsRenamed({c: "_last_" + c for c in keep_old.columns})
+    kept_old = old.join(last, [old[c].eqNullSafe(last["_last_" + c]) for c in keep_old.columns], "left_semi")
     return recent.unionByName(kept_old).select(*ENVELOPE_COLUMNS)
 
 
@@ -430,7 +445,7 @@ def typed_events(changes: DataFrame, table: str, schema: T.StructType) -> DataFr
         F.col("_f.op").alias("op"),
         *LOG_POSITION,
         F.col("_f.source_ts_ms").alias("source_ts_ms"),
-        *[(F.col("id") if f.name == "id" else img[f.name]).alias(f.name) for f in schema.fields],
+        *[img[f.name].alias(f.name) for f in schema.fields],
     )
 
 

@@ -39,20 +39,23 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def changelog_targets(settings: Sequence[TableSettings]) -> dict[str, str]:
-    """Source table to change table, for enabled settings rows."""
-    return {s.table_name: s.changelog_table for s in settings if s.enabled and s.changelog_table}
+def changelog_targets(settings: Sequence[TableSettings], enabled_only: bool = False) -> dict[str, str]:
+    """Source table to change table.
+
+    A disabled row still says where its table's events belong: only creating
+    tables ahead of any event is limited to enabled rows."""
+    return {s.table_name: s.changelog_table for s in settings if (s.enabled or not enabled_only) and s.changelog_table}
 
 
 def provision_changelog_tables(
-    spark: SparkSession, settings: Sequence[TableSettings], warehouse: Warehouse, parallelism: int = 8
+    spark: SparkSession, settings: Sequence[TableSettings], warehouse: Warehouse, parallelism: int = 8, enabled_only: bool = True
 ) -> list[str]:
     """Create each enabled table's change table, empty, unless it exists.
 
     Creation only touches the catalog and writes no rows, so the tables are
     created concurrently from a small pool of driver threads.
     """
-    names = sorted(set(changelog_targets(settings).values()))
+    names = sorted(set(changelog_targets(settings, enabled_only).values()))
     empty = spark.createDataFrame([], CHANGE_TABLE_SCHEMA)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
         list(pool.map(lambda n: warehouse.create_if_absent(n, empty, [INGEST_DAY]), names))
@@ -120,20 +123,20 @@ def ingest_change_events(
     """
     spark = changes.sparkSession
     targets = changelog_targets(settings)
-    names = provision_changelog_tables(spark, settings, warehouse)
+    names = provision_changelog_tables(spark, settings, warehouse, enabled_only=False)
     batch = stored_events(changes, targets).checkpoint()
     days = [r[0] for r in batch.select(INGEST_DAY).distinct().collect()]
 
     def append_new(name: str) -> None:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
         existing = _in_days(warehouse.read(name), INGEST_DAY, days)
-        warehouse.append(name, _new_only(mine, existing))
+        warehouse.append(name, _new_only(mine, existing).hint("rebalance", INGEST_DAY))
 
     # The per-table appends, the schema history and the quarantine write
     # different tables, so they run as concurrent Spark jobs.
     _run_concurrently(
         [lambda n=n: append_new(n) for n in names]
-        + [lambda: _record_schema_changes(changes, warehouse), lambda: _quarantine(changes, warehouse)]
+        + [lambda: _record_schema_changes(changes, warehouse), lambda: _quarantine(changes, warehouse, targets)]
     )
     return names
 
@@ -155,8 +158,9 @@ def _record_schema_changes(changes: DataFrame, warehouse: Warehouse) -> None:
     warehouse.append(SCHEMA_HISTORY, ddl.join(known, cond, "left_anti"))
 
 
-def _quarantine(changes: DataFrame, warehouse: Warehouse) -> None:
-    """Rows failing validation, unchanged, with the first reason they fail.
+def _quarantine(changes: DataFrame, warehouse: Warehouse, targets: dict[str, str]) -> None:
+    """Rows failing validation, unchanged, with the first reason they fail;
+    valid events of a table without a change table have the reason ``no_target``.
 
     The quarantine is partitioned by arrival day (UTC date of ``ts_ms``), so
     a batch is compared only with the days it touches.  Rows already
@@ -164,7 +168,8 @@ def _quarantine(changes: DataFrame, warehouse: Warehouse) -> None:
     within one input are each kept, so rerunning an input adds nothing.
     """
     spark = changes.sparkSession
-    bad = with_event_columns(changes).withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
+    no_target = F.when(F.col("ddl").isNull() & _target_of(targets).isNull(), F.lit("no_target"))
+    bad = with_event_columns(changes).withColumn("reason", F.coalesce(reject_reason(), no_target)).where(F.col("reason").isNotNull())
     bad = bad.select(*ENVELOPE_COLUMNS, "reason", utc_day("ts_ms").alias(ARRIVAL_DAY))
     warehouse.create_if_absent(QUARANTINE, spark.createDataFrame([], QUARANTINE_SCHEMA), [ARRIVAL_DAY])
     days = [r[0] for r in bad.select(ARRIVAL_DAY).distinct().collect()]
@@ -218,9 +223,14 @@ def backfill_change_days(
     """
     spark = changes.sparkSession
     targets = changelog_targets(settings)
-    names = provision_changelog_tables(spark, settings, warehouse)
+    names = provision_changelog_tables(spark, settings, warehouse, enabled_only=False)
     in_range = (F.col(INGEST_DAY) >= F.lit(first_day)) & (F.col(INGEST_DAY) <= F.lit(last_day))
-    batch = stored_events(changes, targets).where(in_range).checkpoint()
+    # Copies of an event share its commit time, so other days are left out before
+    # the copies are compared, and the filter reaches the scan.
+    start = dt.datetime.combine(first_day, dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    committed = (F.col("source.ts_ms") >= F.lit(start)) & (F.col("source.ts_ms") < F.lit(end))
+    batch = stored_events(changes.where(committed), targets).where(in_range).checkpoint()
     present = {
         (r[0], r[1]) for r in batch.select("changelog_table", INGEST_DAY).distinct().collect()
     }
@@ -228,7 +238,7 @@ def backfill_change_days(
 
     def rebuild(name: str) -> None:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
-        warehouse.overwrite_partitions(name, mine)
+        warehouse.overwrite_partitions(name, mine.hint("rebalance", INGEST_DAY))
         # A day in the range without events is emptied by overwriting its
         # partition with no rows (typed NULLs that the filter removes).
         fields = [f for f in warehouse.read(name).schema.fields if f.name != INGEST_DAY]

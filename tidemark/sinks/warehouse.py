@@ -17,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Ending of the name that a table has while its replacement takes its place.
+ASIDE = "__replaced"
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -41,10 +43,28 @@ class Warehouse:
     def fq(self, table: str) -> str:
         return f"{_q(self.database)}.{_q(table)}"
 
-    def exists(self, table: str) -> bool:
+    def _present(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def _rename(self, table: str, to: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.fq(table)} RENAME TO {self.fq(to)}")
+        if "PARTITIONED BY" in self.spark.sql(f"SHOW CREATE TABLE {self.fq(to)}").first()[0]:
+            # A catalog that tracks partitions may keep their old folders
+            # across the rename; re-register them from the table's folder.
+            self.spark.sql(f"ALTER TABLE {self.fq(to)} RECOVER PARTITIONS")
+
+    def exists(self, table: str) -> bool:
+        """Whether the table exists, after undoing a swap that was stopped
+        between its renames: the rows set aside then are the current ones."""
+        if self._present(table):
+            return True
+        if not self._present(table + ASIDE):
+            return False
+        self._rename(table + ASIDE, table)
+        return True
+
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         # Writes may come from another session (a streaming query's batches
         # run in a cloned session), so drop any cached file listing first.
         self.spark.catalog.refreshTable(self.fq(table))
@@ -61,9 +81,10 @@ class Warehouse:
         new ones are completely written.
 
         The new rows go to a staging table first; only after that write has
-        finished is the old table dropped and the staging table renamed in
-        its place (two catalog operations, no data copied).  A failed write
-        leaves the old table untouched.
+        finished is the old table renamed aside, the staging table renamed in
+        its place, and the old one dropped.  A failed write leaves the old table
+        untouched, and after a stop between the renames the next use of the
+        table finds the old rows again.
         """
         staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
         try:
@@ -73,12 +94,11 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE {self.fq(staging)}")
             raise
         if self.exists(table):
-            self.spark.sql(f"DROP TABLE {self.fq(table)}")
-        self.spark.sql(f"ALTER TABLE {self.fq(staging)} RENAME TO {self.fq(table)}")
-        if partition_by:
-            # A catalog that tracks partitions may keep their old folders
-            # across the rename; re-register them from the table's folder.
-            self.spark.sql(f"ALTER TABLE {self.fq(table)} RECOVER PARTITIONS")
+            # Left over if an earlier run was stopped after its swap.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.fq(table + ASIDE)}")
+            self._rename(table, table + ASIDE)
+        self._rename(staging, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.fq(table + ASIDE)}")
 
     def create_if_absent(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> bool:
         """Create a table from ``df`` unless it exists; an existing table and
