@@ -34,12 +34,8 @@ def _parts(rows: DataFrame, size: Column, by: str) -> list[DataFrame]:
     return [F.broadcast(rows.where(F.pmod(F.xxhash64(by), F.lit(number)) == part)) for part in range(number)]
 
 
-def anchors(docs: DataFrame, benchmark: DataFrame, text_column: str, item_column: str, item_text_column: str, window: int) -> DataFrame:
-    """(word, item, length, at, first, starts, words): the words to look up for each item.
-
-    `at` is the word's place in the item, and starts are those of the windows whose
-    rarest word it is; words are the item's from the first of them on.
-    """
+def rare_words(docs: DataFrame, benchmark: DataFrame, text_column: str, item_column: str, item_text_column: str, window: int) -> DataFrame:
+    """(rare, item, at, words): each window's words, its rarest one, and that word's place in the window."""
     items = benchmark.select(F.col(item_column).alias("item"), words_of(F.col(item_text_column)).alias("all")).where(F.size("all") > 0)
     items = items.groupBy("item", "all").agg(F.count("*")).select("item", "all", F.least(F.size("all"), F.lit(window)).alias("length")).checkpoint()
     vocabulary = items.select(F.explode("all").alias("word")).distinct().checkpoint()
@@ -51,10 +47,7 @@ def anchors(docs: DataFrame, benchmark: DataFrame, text_column: str, item_column
     ranked = placed.join(counts, "word", "left").withColumn("rank", F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "at"))
     starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.least(F.col("at"), F.size("all") - F.col("length")))
     windows = ranked.withColumn("start", F.explode(starts)).groupBy("item", "length", "all", "start").agg(F.min("rank").alias("rank"))
-    looked_up = windows.groupBy("item", "length", "all", F.col("rank.word").alias("word"), F.col("rank.at").alias("at")).agg(F.array_sort(F.collect_list("start")).alias("starts"))
-    first = F.element_at("starts", 1)
-    span = F.slice("all", first + 1, F.element_at("starts", -1) - first + F.col("length"))
-    return looked_up.select("word", "item", "length", "at", first.alias("first"), "starts", span.alias("words"))
+    return windows.select(F.col("rank.word").alias("rare"), "item", (F.col("rank.at") - F.col("start")).alias("at"), F.slice("all", F.col("start") + 1, F.col("length")).alias("words"))
 
 
 def contamination(
@@ -75,22 +68,22 @@ def contamination(
     be null.  text_key is xxhash64 of the text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lookups = anchors(docs, benchmark, text_column, item_column, item_text_column, window).checkpoint()
+    lookups = rare_words(docs, benchmark, text_column, item_column, item_text_column, window).checkpoint()
     # A null in front of the words meets no item: it brings every row into the result once, with its number of words.
     words = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(words_of(F.col(text_column)), F.array().cast("array<string>")))
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), words.alias("all"))
     placed = rows.select("id", "text_key", "all", F.posexplode("all").alias("place", "word"))
     row = F.col("place") == 0
     found = None
-    for number, part in enumerate(_parts(lookups, F.octet_length(F.array_join("words", " ")) + 100, "word")):
-        met = placed.join(part, "word", "left").where(F.col("item").isNotNull() | (row if number == 0 else F.lit(False)))
-        begin = F.col("place") - F.col("at")  # where the item would start in `all`, counted from 0
-        bound = lambda start: (begin + start >= 1) & (begin + start + F.col("length") <= F.size("all"))
-        same = lambda start: F.slice("all", begin + start + 1, F.col("length")) == F.slice("words", start - F.col("first") + 1, F.col("length"))
-        occurring = F.filter("starts", lambda start: F.when(bound(start), same(start)).otherwise(F.lit(False)))
-        covered = F.flatten(F.transform(occurring, lambda start: F.sequence(begin + start - 1, begin + start + F.col("length") - 2)))
-        part_found = met.select("id", "text_key", F.when(row, F.size("all") - 1).alias("n_words"), F.col("item").cast("string").alias("item"), F.when(~row, F.array_distinct(covered)).alias("covered"))
+    for number, part in enumerate(_parts(lookups, F.octet_length(F.array_join("words", " ")) + 100, "rare")):
+        begin, length = F.col("place") - F.col("at"), F.size("words")  # where the window has to start in `all`, counted from 0
+        fits = F.when((begin >= 1) & (begin + length <= F.size("all")), F.slice("all", begin + 1, length) == F.col("words")).otherwise(F.lit(False))
+        # The words are compared in the join, so that no match carries its document's words along.
+        met = placed.join(part, (F.col("word") == F.col("rare")) & fits, "left").where(F.col("rare").isNotNull() | (row if number == 0 else F.lit(False)))
+        part_found = met.select("id", "text_key", F.when(row, F.size("all") - 1).alias("n_words"), F.col("item").cast("string").alias("item"), (begin - 1).alias("begin"), length.alias("length"))
         found = part_found if found is None else found.unionByName(part_found)
+    # A window that occurs twice at a place, in two items, covers it once.
+    found = found.withColumn("covered", F.when(F.col("begin").isNotNull(), F.sequence("begin", F.col("begin") + F.col("length") - 1)))
     hit = F.size("covered") > 0
     documents = found.groupBy("id", "text_key").agg(
         F.count("n_words").alias("rows"),
