@@ -62,7 +62,8 @@ def best_paths(messages: DataFrame) -> DataFrame:
     path = ends.groupBy("conv_id").agg(best).select("conv_id", F.col("best.message").alias("message"), F.col("best.length").alias("place"))
     for power in reversed(range(len(steps) - 1)):
         above = path.join(steps[power].where("above IS NOT NULL"), ["conv_id", "message"]).select("conv_id", F.col("above").alias("message"), F.col("place") - 2**power)
-        path = path.unionByName(above.toDF("conv_id", "message", "place"))
+        # Without the checkpoint, each step would double the plan.
+        path = path.unionByName(above.toDF("conv_id", "message", "place")).checkpoint()
     return path
 
 
