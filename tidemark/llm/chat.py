@@ -54,9 +54,11 @@ def best_paths(messages: DataFrame) -> DataFrame:
     steps, most = [step], math.ceil(math.log2(max(step.count(), 2))) + 1
     while len(steps) <= most and not steps[-1].where("above IS NOT NULL").isEmpty():
         further = steps[-1].select("conv_id", F.col("message").alias("above"), F.col("above").alias("_above"), F.col("score").alias("_score"), F.col("length").alias("_length"))
-        joined = steps[-1].join(further, ["conv_id", "above"], "left")
-        sums = (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"), (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length")
-        steps.append(joined.select("conv_id", "message", F.col("_above").alias("above"), *sums).checkpoint())
+        # Messages that see a first message already are done and stay as they are.
+        joined = steps[-1].where("above IS NOT NULL").join(further, ["conv_id", "above"])
+        sums = (F.col("score") + F.col("_score")).alias("score"), (F.col("length") + F.col("_length")).alias("length")
+        joined = joined.select("conv_id", "message", F.col("_above").alias("above"), *sums)
+        steps.append(steps[-1].where("above IS NULL").unionByName(joined).checkpoint())
     ends = steps[-1].where("above IS NULL").join(parents, ["conv_id", "message"], "left_anti")
     best = F.max_by(F.struct("message", "length"), F.struct("score", "length", -F.col("message"))).alias("best")
     path = ends.groupBy("conv_id").agg(best).select("conv_id", F.col("best.message").alias("message"), F.col("best.length").alias("place"))
