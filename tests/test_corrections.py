@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.functions import ranges
 from tidemark.functions.changelog import ENVELOPE_SCHEMA
-from tidemark.operators import events, history
+from tidemark.operators import events, history, state
 from tidemark.plans import changelog_tables as plans
 from tidemark.sinks.warehouse import ASIDE, Warehouse
 from tidemark.sources.settings import TableSettings
@@ -99,3 +100,22 @@ def test_stop_during_a_swap_keeps_the_rows(spark, tmp_path, monkeypatch, stop_at
     assert warehouse.read("t").count() == 3
     warehouse.replace("t", spark.range(5))
     assert warehouse.read("t").count() == 5 and not warehouse._present("t" + ASIDE)
+
+
+def test_copy_without_transaction_id_stays_out_of_a_cut_with_its_transaction(spark):
+    named = {"transaction": '{"id":"t1"}'}
+    changes = log(
+        spark,
+        row("members", 1, "c", after='{"id":1}', pos=1, line=None, minutes=0, **named),
+        row("members", 1, "c", after='{"id":1}', pos=1, line=None, minutes=0),
+        row("members", 2, "c", after='{"id":2}', pos=2, minutes=9, **named),
+        row("members", 3, "c", after='{"id":3}', pos=3, minutes=1),
+    )
+    kept = state.transaction_complete_by(changes, F.lit(NOON + dt.timedelta(minutes=5)))
+    assert [r.key for r in kept.collect()] == ['{"id":3}']
+
+
+def test_writer_options_reach_the_files(spark, tmp_path):
+    warehouse = Warehouse(spark, "options_" + tmp_path.name.replace("-", "_"), str(tmp_path), options={"compression": "gzip"})
+    warehouse.replace("numbers", spark.range(3))
+    assert all(".gz." in name for name in warehouse.read("numbers").inputFiles())

@@ -92,3 +92,9 @@ def test_bounds_units():
     assert _to_units(dt.date(1970, 1, 2), T.DateType()) == 86400
     assert _to_units(dt.datetime(1970, 1, 1, 0, 0, 1, 900000), T.TimestampType()) == 1
     assert _to_units(dt.datetime(1969, 12, 31, 23, 59, 59, 500000), T.TimestampType()) == -1
+
+
+@pytest.mark.parametrize(("url", "timeout"), [("jdbc:mysql://db.example.test/m", "120000"), ("jdbc:postgresql://db.example.test/m", "120")])
+def test_dead_connections_time_out(spark, url, timeout):
+    assert _source(spark, url).properties()["socketTimeout"] == timeout
+    assert _source(spark, url, options={"socketTimeout": 5}).properties()["socketTimeout"] == "5"

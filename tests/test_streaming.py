@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,33 @@ def test_hot_key_stream_within_bounds(spark, sf0001, feed, wh, tmp_path):
         # Each bucket keeps 50 counters, so an estimate is short by at most
         # the bucket's events / 50, which is below the table's events / 50.
         assert counts[key] - totals[key[0]] / 50 <= est <= counts[key]
+
+
+def _replay_last_batch(checkpoint):
+    """Make a finished query forget that its last batch was committed, as a stop just before does."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(x.name) for x in commits.iterdir() if x.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def test_replayed_batch_counts_no_event_twice(spark, feed, wh, tmp_path):
+    ckpt = str(tmp_path / "ckpt")
+    start = lambda: S.hot_key_stream(S.read_change_feed(spark, feed, 1), wh, "sketch", ckpt, buckets=4)
+    start().awaitTermination()
+    before = rows_of_spark(S.hot_keys(wh, "sketch", share=0))
+    _replay_last_batch(ckpt)
+    start().awaitTermination()
+    assert before
+    assert_same(rows_of_spark(S.hot_keys(wh, "sketch", share=0)), before, "hot keys")
+
+
+def test_replayed_batch_appends_no_window_twice(spark, feed, wh, tmp_path):
+    ckpt = str(tmp_path / "ckpt")
+    start = lambda: S.late_drop_count_stream(S.read_change_feed(spark, feed, 1), wh, "late", ckpt)
+    start().awaitTermination()
+    before = rows_of_spark(S.closed_windows(wh, "late"))
+    _replay_last_batch(ckpt)
+    start().awaitTermination()
+    assert before
+    assert_same(rows_of_spark(S.closed_windows(wh, "late")), before, "late counts")

@@ -11,6 +11,7 @@ snapshot on the record id.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.changelog import (
     AFTER_IMAGE_OPS,
     CHANGE_OPS,
+    EVENT_KEY,
     LOG_POSITION,
     is_json_object,
     with_event_columns,
 )
 from tidemark.functions.images import typed_image
+from tidemark.session import ensure_checkpoint_dir
 
 
 def state_changes(changes: DataFrame, table: str, until: Column | None = None) -> DataFrame:
@@ -149,19 +152,25 @@ def transaction_complete_by(changes: DataFrame, cut: Column) -> DataFrame:
 
     Rows without a transaction stand alone.  A transaction whose last commit
     time falls after the cut is left out whole, so applying the result never
-    shows part of a multi-row transaction.
+    shows part of a multi-row transaction.  An event belongs to the
+    transaction that any of its copies names: a copy delivered without the id
+    is left out with the rest.
     """
-    ev = changes.withColumn("_tx", F.get_json_object("transaction", "$.id"))
-    late = (
-        ev.where(F.col("_tx").isNotNull())
-        .groupBy("_tx")
-        .agg(F.max("source.ts_ms").alias("_last"))
-        .where(F.col("_last") > cut)
+    ensure_checkpoint_dir(changes.sparkSession)
+    named = with_event_columns(changes).withColumn("_tx", F.get_json_object("transaction", "$.id")).where("_tx IS NOT NULL")
+    split = (
+        named.groupBy("_tx")
+        .agg(F.min("source_ts_ms").alias("_first"), F.max("source_ts_ms").alias("_last"))
+        .where((F.col("_first") <= cut) & (F.col("_last") > cut))
         .select("_tx")
     )
-    committed = ev.where(F.col("source.ts_ms") <= cut)
-    kept = committed.join(late, "_tx", "left_anti")
-    return kept.drop("_tx")
+    # Only the events of transactions that the cut would split, kept so that
+    # later reads of the log don't look for them again.
+    events = named.where(F.col("source_ts_ms") <= cut).join(split, "_tx", "left_semi").select(*EVENT_KEY).distinct()
+    events = events.select(*[F.col(c).alias("_" + c) for c in EVENT_KEY]).checkpoint()
+    committed = with_event_columns(changes).where(F.col("source_ts_ms") <= cut)
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_" + c)) for c in EVENT_KEY])
+    return committed.join(events, same, "left_anti").select(*changes.columns)
 
 
 def consistent_cut(snapshots: dict[str, DataFrame], changes: DataFrame, cut: Column) -> DataFrame:

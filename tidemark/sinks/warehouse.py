@@ -30,13 +30,23 @@ class Warehouse:
     """A namespace of destination tables.
 
     ``location`` (optional) is where the namespace keeps its files; it should
-    be shared storage visible to every executor.
+    be shared storage visible to every executor.  ``options`` go to the
+    format's writer with every table that is created (compression, for
+    instance).
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.database = database
         self.fmt = fmt
+        self.options = dict(options or {})
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}{loc}")
 
@@ -71,7 +81,7 @@ class Warehouse:
         return self.spark.table(self.fq(table))
 
     def _writer(self, df: DataFrame, partition_by: list[str] | None):
-        w = df.write.format(self.fmt).options(**DYNAMIC)
+        w = df.write.format(self.fmt).options(**(self.options | DYNAMIC))
         if partition_by:
             w = w.partitionBy(*partition_by)
         return w

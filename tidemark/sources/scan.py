@@ -121,6 +121,21 @@ class FileSource:
         return df.withColumn(SPLIT_ID, R.split_id(plan, R.key_units(F.col(f.name), f.dataType)))
 
 
+#: Seconds without an answer after which a connection counts as dead.
+TIMEOUT = 120
+
+
+def _timeouts_for(url: str) -> dict[str, str]:
+    """Connect and socket timeouts, in the unit that the database's driver takes."""
+    if url.startswith(("jdbc:mysql", "jdbc:mariadb")):
+        value = str(TIMEOUT * 1000)
+    elif url.startswith("jdbc:postgresql"):
+        value = str(TIMEOUT)
+    else:
+        return {}
+    return {"connectTimeout": value, "socketTimeout": value}
+
+
 def _quote_for(url: str) -> str:
     return "`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
 
@@ -130,7 +145,8 @@ class JdbcSource:
     """A database table read over JDBC.
 
     ``options`` are passed to every read and override the defaults (a fetch
-    size of 500 rows); the credentials are kept out of ``repr``.
+    size of 500 rows, and timeouts, so that a dead connection fails instead of
+    hanging); the credentials are kept out of ``repr``.
     """
 
     spark: SparkSession
@@ -149,7 +165,7 @@ class JdbcSource:
         return f"{q}{name}{q}"
 
     def properties(self) -> dict:
-        props = dict(self.DEFAULTS)
+        props = self.DEFAULTS | _timeouts_for(self.url)
         props.update({k: str(v) for k, v in self.options.items()})
         if self.user is not None:
             props["user"] = self.user

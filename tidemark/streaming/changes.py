@@ -211,9 +211,18 @@ SKETCH_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
         T.StructField("id", T.LongType()),
         T.StructField("count", T.LongType()),
+        T.StructField(BATCH, T.LongType()),
+        T.StructField("slot", T.IntegerType()),
     ]
 )
-TOTALS_SCHEMA = T.StructType([T.StructField("source_table", T.StringType()), T.StructField("events", T.LongType())])
+#: Bucket of the rows that hold a source table's exact number of events.
+TOTAL = -1
+
+
+def _last_sketch(rows: DataFrame) -> DataFrame:
+    """The rows of the newest batch among ``rows`` (one number reaches the driver)."""
+    last = rows.agg(F.max(BATCH)).first()[0]
+    return rows.where(F.col(BATCH) == F.lit(last)).select("source_table", "bucket", "id", "count")
 
 
 def hot_key_stream(
@@ -221,69 +230,56 @@ def hot_key_stream(
     warehouse: Warehouse,
     sketch: str,
     checkpoint: str,
-    counters: int = 2000,
-    buckets: int = 16,
-    dedupe_horizon: str = "30 days",
+    counters: int = 1000,
+    buckets: int = 128,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Approximate per-record event counts with bounded state.
+    """Approximate per-record event counts with bounded memory.
 
     Records are spread over ``buckets`` hash buckets per table, and each
     bucket keeps at most ``counters`` Misra-Gries counters (a mergeable
     summary): a batch's exact counts are added and every counter is then
     lowered by the (counters+1)-th largest, so an estimate never exceeds the
     true count and falls short by at most the bucket's events / counters.
-    Exact per-table totals are kept alongside.  Repeat deliveries are removed
-    by streaming de-duplication within ``dedupe_horizon`` of arrival time,
-    which bounds that state too.
+    Exact per-table totals are kept in the same table.
+
+    Repeat deliveries are removed however far apart they arrive: the keys of
+    all events seen lie in the checkpoint's on-disk state, not in memory.
+
+    The table has two slots.  A batch reads the slot of the batch before it
+    and overwrites the other one, so a replayed batch counts nothing twice.
     """
     spark = feed.sparkSession
-    totals = sketch + "_totals"
-    warehouse.create_if_absent(sketch, spark.createDataFrame([], SKETCH_SCHEMA))
-    warehouse.create_if_absent(totals, spark.createDataFrame([], TOTALS_SCHEMA))
-    events = (
-        valid_changes(feed)
-        .withWatermark("ts_ms", dedupe_horizon)
-        .dropDuplicatesWithinWatermark(EVENT_KEY)
-        .select("source_table", "id")
-    )
+    warehouse.create_if_absent(sketch, spark.createDataFrame([], SKETCH_SCHEMA), ["slot"])
+    events = valid_changes(feed).select(*EVENT_KEY).dropDuplicates(EVENT_KEY).select("source_table", "id")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        counts = df.groupBy("source_table", "id").agg(F.count(F.lit(1)).alias("count")).withColumn(
-            "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+        counts = df.groupBy("source_table", "id").agg(F.count(F.lit(1)).alias("count"))
+        known = counts.select("source_table", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"), "id", "count")
+        totals = df.groupBy("source_table").agg(F.count(F.lit(1)).alias("count")).select(
+            "source_table", F.lit(TOTAL).alias("bucket"), F.lit(None).cast("long").alias("id"), "count"
         )
-        merged = (
-            warehouse.read(sketch)
-            .unionByName(counts.select(*[f.name for f in SKETCH_SCHEMA.fields]))
-            .groupBy("source_table", "bucket", "id")
-            .agg(F.sum("count").alias("count"))
+        before = _last_sketch(warehouse.read(sketch).where((F.col(BATCH) < batch_id) & (F.col("slot") != batch_id % 2)))
+        merged = before.unionByName(known).unionByName(totals).groupBy("source_table", "bucket", "id").agg(
+            F.sum("count").alias("count")
         )
         w = Window.partitionBy("source_table", "bucket").orderBy(F.col("count").desc(), F.col("id"))
         ranked = merged.withColumn("_r", F.row_number().over(w))
-        cut = ranked.where(F.col("_r") == counters + 1).select("source_table", "bucket", F.col("count").alias("_cut"))
-        kept = (
-            ranked.where(F.col("_r") <= counters)
-            .join(cut, ["source_table", "bucket"], "left")
-            .withColumn("count", F.col("count") - F.coalesce("_cut", F.lit(0)))
-            .where(F.col("count") > 0)
-            .select(*[f.name for f in SKETCH_SCHEMA.fields])
+        cut = F.max(F.when(F.col("_r") == counters + 1, F.col("count"))).over(Window.partitionBy("source_table", "bucket"))
+        kept = ranked.withColumn("count", F.col("count") - F.coalesce(cut, F.lit(0))).where(
+            (F.col("_r") <= counters) & (F.col("count") > 0)
         )
-        new_totals = (
-            warehouse.read(totals)
-            .unionByName(df.groupBy("source_table").agg(F.count(F.lit(1)).alias("events")))
-            .groupBy("source_table")
-            .agg(F.sum("events").cast("long").alias("events"))
-        )
-        warehouse.replace(sketch, kept)
-        warehouse.replace(totals, new_totals)
+        stamped = kept.withColumns({BATCH: F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
+        warehouse.overwrite_partitions(sketch, stamped.select(*[f.name for f in SKETCH_SCHEMA.fields]))
 
     return _start_on_disk_state(events, batch, checkpoint, "hot_key_stream", available_now, "append")
 
 
 def hot_keys(warehouse: Warehouse, sketch: str, share: float = 0.009) -> DataFrame:
     """Records whose estimated events exceed ``share`` of their table's."""
-    totals = warehouse.read(sketch + "_totals")
-    est = warehouse.read(sketch).join(totals, "source_table")
+    last = _last_sketch(warehouse.read(sketch))
+    totals = last.where(F.col("bucket") == TOTAL).select("source_table", F.col("count").alias("events"))
+    est = last.where(F.col("bucket") != TOTAL).join(totals, "source_table")
     return est.where(F.col("count") > F.col("events") * share).select(
         "source_table", "id", F.col("count").alias("est_events")
     )
@@ -298,20 +294,29 @@ def late_drop_count_stream(
     """Five-minute change counts per table on arrival time, closed at a
     watermark ``delay`` behind the latest arrival.  Rows arriving for an
     already closed window are dropped by Spark and counted in the query's
-    progress (``numRowsDroppedByWatermark``)."""
+    progress (``numRowsDroppedByWatermark``).
+
+    Each batch overwrites its own ``batch_id`` partition, so a replayed batch
+    adds no window twice; ``closed_windows`` reads the table."""
     spark = feed.sparkSession
-    warehouse.create_if_absent(table, spark.createDataFrame([], COUNTS_SCHEMA))
+    schema = T.StructType([*COUNTS_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+    warehouse.create_if_absent(table, spark.createDataFrame([], schema), [BATCH])
     rows = valid_changes(feed).withWatermark("ts_ms", delay)
     counts = rows.groupBy("source_table", F.window("ts_ms", WINDOW).alias("w")).agg(
         F.count(F.lit(1)).alias("events")
     ).select("source_table", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        warehouse.append(table, df)
+        warehouse.overwrite_partitions(table, df.withColumn(BATCH, F.lit(batch_id).cast("long")))
 
     return _start(counts, batch, checkpoint, "late_drop_count_stream", available_now, output_mode="append")
 
 
+def closed_windows(warehouse: Warehouse, table: str) -> DataFrame:
+    """Counts of the windows that the watermark has closed."""
+    return warehouse.read(table).drop(BATCH)
+
+
 def dropped_rows(query: StreamingQuery) -> int:
     """Rows the watermark dropped as too late, over the query's recent batches."""
     total = 0
