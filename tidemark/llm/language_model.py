@@ -277,11 +277,12 @@ def fit(training: DataFrame, counts: DataFrame, text_column: str = "text") -> La
     docs = int(end[0]) if len(end) else 0
     share = min(1.0, SAMPLE_FACTOR / max(docs, 1) ** 0.5)
     tasks = max(1, round(docs * share / SAMPLE_DOCS_PER_TASK))
-    sample = training.select(F.col(text_column).alias("text"), F.xxhash64(text_column).alias("order")).where(F.pmod(F.hash("order"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    sample = sample.repartition(tasks, "order").checkpoint() if docs else sample
+    # Rows are drawn and dealt one by one, so that copies of a text neither enter together nor meet in one task.
+    sample = training.select(F.col(text_column).alias("text")).where(F.rand(3) < share)
+    sample = sample.repartition(tasks).checkpoint() if docs else sample
     for number in range(ROUNDS if docs else 0):
         known = training.sparkSession.sparkContext.broadcast(model)
-        parts = sample.select("text").mapInArrow(_train(known, 0.01 / (1 + number)), "rows double, weights binary").rdd
+        parts = sample.mapInArrow(_train(known, 0.01 / (1 + number)), "rows double, weights binary").rdd
         rows, weights = parts.map(lambda x: (x["rows"], np.frombuffer(x["weights"], np.float64))).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
         model = LanguageModel((weights / rows).astype(np.float32), model.hashes, model.counts, model.units, model.group_mass, model.total, model.distinct)
     return model
