@@ -30,6 +30,8 @@ FREQUENT_SHARE = 2.0**-21
 END = np.int64(-1)
 LANES, WINDOW, TRAINING_LANES, TRAINING_WINDOW = 256, 16, 128, 16
 TRAINING_PIECE = 256
+#: Documents that a task scores at a time.
+ROWS = 4096
 #: The training sample has about this many times the square root of the number of documents.
 SAMPLE_FACTOR = 40
 SAMPLE_DOCS_PER_TASK = 1200
@@ -324,9 +326,8 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, text_column:
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = known.value
         network, logs = Network(model.weights), np.log10(np.append(model.counts, 0) + 0.5)
-        for batch in batches:
-            if not len(batch):
-                continue
+        # Parts of a batch, since each token takes far more memory here than in the text.
+        for batch in (whole.slice(first, ROWS) for whole in batches for first in range(0, len(whole), ROWS)):
             hashes, groups, firsts = tokens(batch.column(at))
             place, units = model.look_up(hashes, groups)
             words = np.where(place >= 0, logs[place], 0.0)
