@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, rows_of_duckdb, rows_of_spark
-from tidemark.jobs import changes, changes_sql, quality, snapshot, snapshot_sql
+from tidemark.jobs import changes, changes_sql, quality, snapshot, snapshot_sql, upkeep, upkeep_sql
 
 CASES = {
     "table_scan": (snapshot.table_scan, snapshot_sql.TABLE_SCAN),
@@ -56,6 +56,10 @@ CASES = {
     "column_change_frequency": (changes.column_change_frequency, changes_sql.COLUMN_CHANGE_FREQUENCY),
     "current_vs_snapshot_diff": (changes.current_vs_snapshot_diff, changes_sql.CURRENT_VS_SNAPSHOT_DIFF),
     "reconcile_snapshot_with_log": (changes.reconcile_snapshot_with_log, changes_sql.RECONCILE_SNAPSHOT_WITH_LOG),
+    "merge_listings_since_mark": (upkeep.merge_listings_since_mark, upkeep_sql.LISTINGS_SINCE_MARK),
+    "refresh_seller_sales": (upkeep.refresh_seller_sales, upkeep_sql.SELLER_SALES),
+    "erase_deleted_members": (upkeep.erase_deleted_members, upkeep_sql.ERASED_HISTORY),
+    "keep_recent_change_days": (upkeep.keep_recent_change_days, upkeep_sql.RECENT_CHANGE_DAYS),
     "split_scan_auto": (snapshot.split_scan_auto, snapshot_sql.SPLIT_SCAN_AUTO),
 }
 

@@ -164,13 +164,30 @@ def split_id(plan: SplitPlan, key: Column) -> Column:
     return F.coalesce(bucket, F.lit(0)).cast("int")
 
 
-def range_predicates(plan: SplitPlan, key_sql: str, literal) -> list[str]:
+def closed_bounds(plan: SplitPlan) -> tuple[int | float, int | float]:
+    """Where closed ranges start and end: ``[lo, end)``, for floats at rounded edges."""
+    return (round6(plan.lo), round6(plan.end)) if plan.kind == FLOAT else (plan.lo, plan.end)
+
+
+def in_closed_ranges(plan: SplitPlan, key: Column) -> Column:
+    """Whether closed ranges return a row with this key (in key units); never for NULL."""
+    lo, end = closed_bounds(plan)
+    return F.coalesce((key >= F.lit(lo)) & (key < F.lit(end)), F.lit(False))
+
+
+def range_predicates(plan: SplitPlan, key_sql: str, literal, closed: bool = False) -> list[str]:
     """One SQL predicate per range, for ``DataFrameReader.jdbc(predicates=...)``.
 
     ``key_sql`` is the quoted key column and ``literal`` renders an edge as a
     SQL literal in the key's units.  The outer ranges are open and the first
     one also takes NULL keys, so the ranges together return every row once.
+    With ``closed`` the outer ranges end at the bounds, and NULL keys and keys
+    outside the bounds are in no range.
     """
+    if closed:
+        lo, end = closed_bounds(plan)
+        edges = (lo, *plan.interior, end)
+        return [f"{key_sql} >= {literal(a)} AND {key_sql} < {literal(b)}" for a, b in zip(edges[:-1], edges[1:])]
     if plan.count == 1:
         return ["1=1"]
     preds = []

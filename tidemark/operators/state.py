@@ -53,6 +53,17 @@ def last_changes(rows: DataFrame, payload: Sequence[str] = ("op", "after")) -> D
     return rows.groupBy("id").agg(last).select("id", *[F.col("_last." + c).alias(c) for c in payload])
 
 
+def last_placed_changes(changes: DataFrame, table: str) -> DataFrame:
+    """Last state change per id, among rows whose log position is known.
+
+    Columns: id, the log position, op, source_ts_ms and after.  Of several rows in
+    last place, the op, then the commit time, then the image decide.
+    """
+    rows = state_changes(changes, table).where("source_file IS NOT NULL AND source_pos IS NOT NULL")
+    last = F.max(F.struct(*LOG_POSITION, "op", "source_ts_ms", "after")).alias("_last")
+    return rows.groupBy("id").agg(last).select("id", "_last.*")
+
+
 def apply_changes(
     snapshot: DataFrame,
     changes: DataFrame,
@@ -69,8 +80,12 @@ def apply_changes(
     strings), NULL for snapshot rows and for images without the field.
     Applying the same log again gives the same rows.
     """
+    return apply_last_changes(snapshot, last_changes(state_changes(changes, table, until)), extra_columns)
+
+
+def apply_last_changes(snapshot: DataFrame, last: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """As ``apply_changes``, from the last change (id, op, after) of each id."""
     schema = snapshot.schema
-    last = last_changes(state_changes(changes, table, until))
     img = typed_image("after", schema)
     cols = {f.name: img[f.name] for f in schema.fields}
     if extra_columns:

@@ -129,7 +129,7 @@ def ingest_change_events(
 
     def append_new(name: str) -> None:
         mine = batch.where(F.col("changelog_table") == name).drop("changelog_table")
-        existing = _in_days(warehouse.read(name), INGEST_DAY, days)
+        existing = in_days(warehouse.read(name), INGEST_DAY, days)
         warehouse.append(name, _new_only(mine, existing).hint("rebalance", INGEST_DAY))
 
     # The per-table appends, the schema history and the quarantine write
@@ -175,12 +175,12 @@ def _quarantine(changes: DataFrame, warehouse: Warehouse, targets: dict[str, str
     days = [r[0] for r in bad.select(ARRIVAL_DAY).distinct().collect()]
     if not days:
         return
-    known = _in_days(warehouse.read(QUARANTINE), ARRIVAL_DAY, days).select(*ENVELOPE_COLUMNS).distinct()
+    known = in_days(warehouse.read(QUARANTINE), ARRIVAL_DAY, days).select(*ENVELOPE_COLUMNS).distinct()
     cond = [bad[c].eqNullSafe(known[c]) for c in ENVELOPE_COLUMNS]
     warehouse.append(QUARANTINE, bad.join(known, cond, "left_anti"))
 
 
-def _in_days(df: DataFrame, column: str, days: list) -> DataFrame:
+def in_days(df: DataFrame, column: str, days: list) -> DataFrame:
     """Rows of the listed days (a list bounded by the calendar, so the filter
     prunes partitions statically)."""
     non_null = [d for d in days if d is not None]

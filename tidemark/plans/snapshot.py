@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -138,6 +139,56 @@ def snapshot_tables(
     return copied
 
 
+def copy_with_report(settings: Sequence[TableSettings], source_for: Callable[[str], object], warehouse: Warehouse) -> DataFrame:
+    """Run ``snapshot_tables`` and report each enabled table instead of raising.
+
+    Columns: table_name, status (``replaced``; ``failed`` for the table that stopped
+    the run; ``untouched`` after it), rows and id_sum of the destination as it
+    is now (NULL without one), and the error of the failed table.
+    """
+    spark, run_id, error = warehouse.spark, uuid.uuid4().hex, None
+    try:
+        snapshot_tables(settings, source_for, warehouse, run_id=run_id)
+    except Exception as e:
+        log.exception("snapshot copy stopped")
+        error = str(e).splitlines()[0] if str(e) else type(e).__name__
+    done = Journal(warehouse).finished(run_id)
+    out, failed = None, False
+    for s in sorted((s for s in settings if s.enabled), key=lambda s: s.run_order):
+        status = "replaced" if s.destination in done else "untouched" if failed else "failed"
+        message = f"{s.table_name}: {error}" if status == "failed" else None
+        failed = failed or status == "failed"
+        if warehouse.exists(s.destination):
+            id_sum = F.sum(F.col("id").cast("decimal(38,0)")).cast("decimal(38,0)")
+            found = warehouse.read(s.destination).agg(F.count(F.lit(1)).alias("rows"), id_sum.alias("id_sum"))
+        else:
+            found = spark.range(1).select(F.lit(None).cast("long").alias("rows"), F.lit(None).cast("decimal(38,0)").alias("id_sum"))
+        row = found.select(F.lit(s.table_name).alias("table_name"), F.lit(status).alias("status"), "rows", "id_sum", F.lit(message).cast("string").alias("error"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def export_snapshots(settings: Sequence[TableSettings], source_for: Callable[[str], object], warehouse: Warehouse) -> DataFrame:
+    """Write each enabled table's snapshot as plain files and compare them with it.
+
+    The warehouse's format and writer options apply, and each destination is
+    replaced whole.  Columns: destination, rows and id_sum of the files as read
+    back, and changed_rows, the snapshot rows that they don't hold with every
+    value equal (0 if the format keeps all values).
+    """
+    out = None
+    for s in sorted((s for s in settings if s.enabled), key=lambda s: s.run_order):
+        snapshot = load_snapshot(source_for(s.table_name), s)
+        warehouse.replace(s.destination, snapshot)
+        stored = warehouse.read(s.destination)
+        id_sum = F.sum(F.col("id").cast("decimal(38,0)")).cast("decimal(38,0)")
+        found = stored.agg(F.count(F.lit(1)).alias("rows"), id_sum.alias("id_sum"))
+        changed = snapshot.exceptAll(stored.select(*snapshot.columns)).agg(F.count(F.lit(1)).alias("changed_rows"))
+        row = found.crossJoin(changed).select(F.lit(s.destination).alias("destination"), "rows", "id_sum", "changed_rows")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def destination_summary(warehouse: Warehouse, settings: Sequence[TableSettings]) -> DataFrame:
     """Rows, stored columns, exact id sum and partition column per destination."""
     frames = []

@@ -36,8 +36,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A new, empty destination namespace for one run of a job."""
+def run_warehouse(spark: SparkSession, label: str, **writer) -> Warehouse:
+    """A new, empty destination namespace for one run of a job; ``writer`` may
+    name the file format (``fmt``) and its ``options``."""
     run = uuid.uuid4().hex[:12]
     name = "tidemark_" + re.sub(r"[^a-z0-9_]", "_", label.lower()) + "_" + run
-    return Warehouse(spark, name, f"{shared_root(spark)}/tidemark-runs/{name}")
+    return Warehouse(spark, name, f"{shared_root(spark)}/tidemark-runs/{name}", **writer)

@@ -14,11 +14,14 @@ overwrite replaces only the partitions present in the new rows.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Ending of the name that a table has while its replacement takes its place.
 ASIDE = "__replaced"
+#: How the catalog and folder names write a partition column without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -26,6 +29,10 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _spec(partition: dict[str, str | None]) -> str:
+    return ", ".join(f"{_q(k)} = " + ("NULL" if v is None else "'" + v.replace("'", "\\'") + "'") for k, v in partition.items())
+
+
 class Warehouse:
     """A namespace of destination tables.
 
@@ -128,3 +135,32 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         self._aligned(table, df).write.insertInto(self.fq(table))
+
+    def partitions(self, table: str) -> list[dict[str, str | None]]:
+        """The partitions that the catalog knows, each with its columns' values as text."""
+        self.exists(table)
+        found = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.fq(table)}").collect():
+            pairs = (part.split("=", 1) for part in row[0].split("/"))
+            found.append({k: None if v == NO_VALUE else unquote(v) for k, v in pairs})
+        return found
+
+    def drop_partitions(self, table: str, partitions: list[dict[str, str | None]]) -> None:
+        """Drop whole partitions with their files; the others aren't touched."""
+        if partitions:
+            specs = ", ".join(f"PARTITION ({_spec(p)})" for p in partitions)
+            self.spark.sql(f"ALTER TABLE {self.fq(table)} DROP IF EXISTS {specs}")
+
+    def move_partitions(self, table: str, df: DataFrame, column: str, values: list) -> None:
+        """Let partitions of one column be read from new files, which hold ``df``.
+
+        The files are complete before the first partition is switched over.
+        """
+        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.fq(table)}").where("col_name = 'Location'").first()
+        folder = f"{detail['data_type'].rstrip('/')}__moved_{uuid.uuid4().hex[:12]}"
+        df.write.format(self.fmt).options(**self.options).partitionBy(column).save(folder)
+        for value in values:
+            name = NO_VALUE if value is None else str(value)
+            place = _spec({column: None if value is None else str(value)})
+            self.spark.sql(f"ALTER TABLE {self.fq(table)} PARTITION ({place}) SET LOCATION '{folder}/{column}={name}'")
+        self.spark.catalog.refreshTable(self.fq(table))

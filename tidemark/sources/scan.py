@@ -98,11 +98,13 @@ class FileSource:
         with_split_id: bool = False,
         min_width: int = R.MIN_WIDTH,
         plan: R.SplitPlan | None = None,
+        closed: bool = False,
     ) -> DataFrame:
         """All rows; with a split column and count, tagged by key range.
 
         A table with no non-NULL key is read unsplit (range 0).  A ``plan``
-        computed earlier (by ``plan``) saves a second bounds query.
+        computed earlier (by ``plan``) saves a second bounds query.  With
+        ``closed`` a split read returns only rows with a key inside the bounds.
         """
         df = self.read()
         if not split_column or split_count is None:
@@ -110,6 +112,9 @@ class FileSource:
         f = _field(df.schema, split_column)
         R.key_kind(f.dataType)
         R._check_count(split_count)
+        if closed:
+            plan = plan or self.plan(f.name, split_count, min_width)
+            df = df.where(R.in_closed_ranges(plan, R.key_units(F.col(f.name), f.dataType)) if plan else F.lit(False))
         if not with_split_id:
             # Files are already read in parallel splits; without a range tag
             # there is nothing to compute from the key.
@@ -210,9 +215,9 @@ class JdbcSource:
             return None
         return R.plan_for(kind, bounds.min_value, bounds.max_value, count, min_width)
 
-    def predicates(self, column: str, plan: R.SplitPlan) -> list[str]:
+    def predicates(self, column: str, plan: R.SplitPlan, closed: bool = False) -> list[str]:
         f = _field(self.schema, column)
-        return R.range_predicates(plan, self._q(f.name), _literal_for(f.dataType))
+        return R.range_predicates(plan, self._q(f.name), _literal_for(f.dataType), closed)
 
     def scan(
         self,
@@ -221,11 +226,13 @@ class JdbcSource:
         with_split_id: bool = False,
         min_width: int = R.MIN_WIDTH,
         plan: R.SplitPlan | None = None,
+        closed: bool = False,
     ) -> DataFrame:
         """All rows; with a split column and count, one partition per range.
 
         Range ``i`` is partition ``i``, so ``split_id`` is the partition id
-        taken directly above the scan.
+        taken directly above the scan.  With ``closed`` a split read returns
+        only rows with a key inside the bounds.
         """
         if not split_column or split_count is None:
             df = self.read()
@@ -233,9 +240,9 @@ class JdbcSource:
         if plan is None:
             plan = self.plan(split_column, split_count, min_width)
         if plan is None:
-            df = self.read()
+            df = self.read().where(F.lit(not closed))
             return df.withColumn(SPLIT_ID, F.lit(0)) if with_split_id else df
-        preds = self.predicates(split_column, plan)
+        preds = self.predicates(split_column, plan, closed)
         df = self.spark.read.jdbc(self.url, self._table_sql(), predicates=preds, properties=self.properties())
         return df.withColumn(SPLIT_ID, F.spark_partition_id()) if with_split_id else df
 
