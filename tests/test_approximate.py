@@ -96,3 +96,19 @@ def test_adaptive_ranges_split_when_over_limit(spark):
     got = sorted(adaptive_ranges(df, "k", 100).collect(), key=lambda r: r.split_id)
     assert all(r.rows <= 100 for r in got) and sum(r.rows for r in got) == 1000
     assert [r.split_id for r in got] == list(range(len(got)))
+
+
+def test_adaptive_ranges_are_those_of_plain_halving(spark):
+    from tidemark.operators.splits import adaptive_ranges
+
+    # Made-up keys: crowds far apart, one value repeated beyond the limit, and a null.
+    keys = [*range(-7, 40), *[1_000_003] * 9, *range(10**12, 10**12 + 11), 10**15 + 1]
+
+    def halves(lo, hi):
+        inside = sum(lo <= k < hi for k in keys)
+        mid = lo + (hi - lo) // 2
+        return [(lo, hi, inside)] if inside <= 4 or hi - lo == 1 else halves(lo, mid) + halves(mid, hi)
+
+    found = adaptive_ranges(spark.createDataFrame([(k,) for k in [*keys, None]], "k long"), "k", 4).orderBy("split_id").collect()
+    assert [tuple(r)[1:] for r in found] == halves(min(keys), max(keys) + 1)
+    assert [r.split_id for r in found] == list(range(len(found)))

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_spark
+from test_corrections import log, row
+from tidemark import session
 from tidemark.operators.events import distinct_events, latest_images
 from tidemark.plans import changelog_tables as CT
 from tidemark.sinks.warehouse import Warehouse
@@ -20,13 +22,13 @@ from tidemark.streaming import changes as S
 @pytest.fixture()
 def feed(spark, sf0001, tmp_path):
     """The small change log written as three files in arrival order."""
-    log = read_change_log(spark, sf0001)
+    changes = read_change_log(spark, sf0001)
     micros = F.unix_micros("ts_ms")
-    lo, hi = log.agg(F.min(micros), F.max(micros)).first()
+    lo, hi = changes.agg(F.min(micros), F.max(micros)).first()
     step = (hi - lo) // 3 + 1
     folder = str(tmp_path / "feed")
     for i in range(3):
-        log.where((micros >= lo + i * step) & (micros < lo + (i + 1) * step)).coalesce(1).write.mode("append").parquet(folder)
+        changes.where((micros >= lo + i * step) & (micros < lo + (i + 1) * step)).coalesce(1).write.mode("append").parquet(folder)
     return folder
 
 
@@ -113,3 +115,24 @@ def test_replayed_batch_appends_no_window_twice(spark, feed, wh, tmp_path):
     start().awaitTermination()
     assert before
     assert_same(rows_of_spark(S.closed_windows(wh, "late")), before, "late counts")
+
+
+def test_late_rows_are_counted_over_all_batches(spark, tmp_path):
+    """Made-up events: one of the first hour arrives after the watermark has passed it."""
+    feed, late = str(tmp_path / "feed"), S.LateRows()
+    for number, minutes in enumerate((0, 120, 121, 5, 240)):  # a watermark applies from the next batch but one
+        log(spark, row("members", number, "c", after="{}", pos=number, minutes=minutes)).coalesce(1).write.mode("append").parquet(feed)
+    warehouse = Warehouse(spark, "late_rows", str(tmp_path / "late_rows"))
+    spark.streams.addListener(late)
+    for _ in range(2):
+        query = S.late_drop_count_stream(S.read_change_feed(spark, feed, 1), warehouse, "t", str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert late.total(query) == 1
+    spark.streams.removeListener(late)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session._refuse_local_folder("file:/home/me/spark-warehouse", "spark://host:7077")
+    session._refuse_local_folder("file:/home/me/spark-warehouse", "local[8]")
+    session._refuse_local_folder("s3a://bucket/warehouse", "yarn")

@@ -209,10 +209,11 @@ def transaction_consistent_cut(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_vs_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Records inserted, deleted or updated by the log, per source table."""
-    log = _log(spark, folder)
+    tables = _tables(spark, folder)
+    last = S.last_changes_by_table(_log(spark, folder), list(tables))
     frames = [
-        S.snapshot_diff(df, log, name).select(F.lit(name).alias("table_name"), "id", "change", "columns")
-        for name, df in _tables(spark, folder).items()
+        S.snapshot_diff(df, last[name]).select(F.lit(name).alias("table_name"), "id", "change", "columns")
+        for name, df in tables.items()
     ]
     out = frames[0]
     for f in frames[1:]:

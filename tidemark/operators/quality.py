@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.changelog import EVENT_KEY, LOG_POSITION, RECORD_KEY, valid_changes
 from tidemark.functions.images import typed_image
 from tidemark.operators.state import differing_columns
+from tidemark.session import ensure_checkpoint_dir
 
 
 def column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
@@ -158,12 +159,15 @@ def log_coverage(changes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
 
 def reconcile_with_log(changes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """For records the log never created but did update or delete, compare
-    the first before image (log order) with the record's snapshot row."""
-    valid = valid_changes(changes)
+    the first before image (log order) with the record's snapshot row.
+
+    The log is read once; what it says about each record is kept for all tables."""
+    ensure_checkpoint_dir(changes.sparkSession)
+    valid = valid_changes(changes).where(F.col("source_table").isin(*tables))
     records = valid.groupBy(*RECORD_KEY).agg(
         F.max(F.col("op") == "c").alias("_c"),
         F.min(F.when(F.col("op").isin("u", "d"), F.struct(*[F.col(c) for c in LOG_POSITION], F.col("before")))).alias("_first"),
-    ).where(~F.col("_c") & F.col("_first").isNotNull())
+    ).where(~F.col("_c") & F.col("_first").isNotNull()).checkpoint()
     frames = []
     for name, df in tables.items():
         schema = df.schema

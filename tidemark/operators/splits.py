@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import ranges as R
@@ -49,50 +49,59 @@ def balanced_ranges(df: DataFrame, column: str, count: int, accuracy: int = 10_0
     )
 
 
+#: Halvings that one pass counts beyond those that evenly spread keys would need.
+_DEEPER = 4
+
+
+def _halved(cell: Column, key: Column) -> Column:
+    """The half of the range ``cell`` (a, b) that holds the key; one value stays whole."""
+    # Exact integer midpoint: the width is non-negative, so a shift is div 2.
+    mid = cell["a"] + F.shiftright(cell["b"] - cell["a"], 1)
+    below, above = F.struct(cell["a"].alias("a"), mid.alias("b")), F.struct(mid.alias("a"), cell["b"].alias("b"))
+    return F.when(cell["b"] - cell["a"] <= 1, cell).when(key < mid, below).otherwise(above)
+
+
 def adaptive_ranges(df: DataFrame, column: str, limit: int) -> DataFrame:
     """Halve ``[min, max + 1)`` of an integer key until no range holds more
     than ``limit`` rows (or spans a single value).
 
-    Each round counts rows per open range with one aggregate and splits the
-    ranges over the limit; rows of finished ranges leave the working set.  A
-    round's state is checkpointed, so lineage stays short over many rounds.
+    One pass counts the rows in small cells, several halvings down, and adds the
+    counts up to those of all larger ranges.  Only rows of cells that still hold
+    too many (where keys are crowded) are read in a further pass.
     """
     spark = df.sparkSession
     keys = df.where(F.col(column).isNotNull()).select(F.col(column).cast("long").alias("k"))
-    b = keys.agg(F.min("k"), F.max("k")).first()
-    schema = "lo long, hi long, rows long"
-    if b[0] is None:
+    total = keys.agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.count("k").alias("rows")).first()
+    if total["lo"] is None:
         return spark.createDataFrame([], "split_id int, lo bigint, hi bigint, rows bigint")
-    lo, hi = int(b[0]), int(b[1]) + 1
-    rows = keys.select("k", F.lit(lo).alias("a"), F.lit(hi).alias("b"))
-    frontier = spark.createDataFrame([(lo, hi, None)], schema).select("lo", "hi")
-    done = spark.createDataFrame([], schema)
+    steps = F.sequence(F.lit(1), F.lit(max(total["rows"] // max(limit, 1), 1).bit_length() + _DEEPER))
+    whole = F.struct(F.lit(total["lo"]).cast("long").alias("a"), F.lit(total["hi"] + 1).cast("long").alias("b"))
+    rows, done = keys.withColumn("top", whole), None
     while True:
-        counts = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("rows"))
-        level = frontier.join(counts, (frontier["lo"] == counts["a"]) & (frontier["hi"] == counts["b"]), "left").select(
-            "lo", "hi", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+        leaf = F.aggregate(steps, F.col("top"), lambda cell, _: _halved(cell, F.col("k")))
+        cells = rows.withColumn("leaf", leaf)
+        counts = cells.groupBy("top", "leaf").agg(F.count(F.lit(1)).alias("rows"))
+        # All keys of a cell lie in the same larger ranges, so its first value stands for them.
+        path = F.aggregate(steps, F.array("top"), lambda found, _: F.concat(found, F.array(_halved(F.element_at(found, -1), F.col("leaf")["a"]))))
+        inside = counts.select("rows", "leaf", "top", F.explode(F.array_distinct(path)).alias("cell"))
+        sums = inside.groupBy("cell").agg(
+            F.sum("rows").alias("rows"), F.max(F.col("cell") == F.col("leaf")).alias("is_leaf"), F.max(F.col("cell") == F.col("top")).alias("is_top")
         ).checkpoint()
-        split = (F.col("rows") > limit) & (F.col("hi") - F.col("lo") > 1)
-        done = done.unionByName(level.where(~split))
-        # Exact integer midpoint: hi - lo is non-negative, so a shift is div 2.
-        splitting = level.where(split).select("lo", "hi").withColumn(
-            "mid", F.col("lo") + F.shiftright(F.col("hi") - F.col("lo"), 1)
-        )
-        if splitting.isEmpty():
+        crowded = (F.col("rows") > limit) & (F.col("cell.b") - F.col("cell.a") > 1)
+        mid = F.col("cell.a") + F.shiftright(F.col("cell.b") - F.col("cell.a"), 1)
+        halves = F.array(F.struct(F.col("cell.a").alias("a"), mid.alias("b")), F.struct(mid.alias("a"), F.col("cell.b").alias("b")))
+        # Both halves of a split range count, also one without rows.
+        parts = sums.where(crowded & ~F.col("is_leaf")).select(F.explode(halves).alias("cell")).join(sums.select("cell", "rows"), "cell", "left")
+        if done is None:
+            parts = parts.unionByName(sums.where("is_top").select("cell", "rows"))
+        ended = parts.withColumn("rows", F.coalesce("rows", F.lit(0))).where(~crowded)
+        done = ended if done is None else done.unionByName(ended)
+        still = sums.where(crowded & F.col("is_leaf")).select(F.col("cell").alias("leaf"))
+        if still.isEmpty():
             break
-        frontier = splitting.select("lo", F.col("mid").alias("hi")).unionByName(
-            splitting.select(F.col("mid").alias("lo"), "hi")
-        ).checkpoint()
-        moved = rows.join(splitting, (rows["a"] == splitting["lo"]) & (rows["b"] == splitting["hi"]))
-        rows = moved.select(
-            "k",
-            F.when(F.col("k") < F.col("mid"), F.col("a")).otherwise(F.col("mid")).alias("a"),
-            F.when(F.col("k") < F.col("mid"), F.col("mid")).otherwise(F.col("b")).alias("b"),
-        ).checkpoint()
-    numbered = number_rows(done, ["lo"])
-    return numbered.select(
-        F.col("row_index").cast("int").alias("split_id"), "lo", "hi", "rows"
-    )
+        rows = cells.join(still, "leaf").select("k", F.col("leaf").alias("top")).checkpoint()
+    numbered = number_rows(done.select(F.col("cell.a").alias("lo"), F.col("cell.b").alias("hi"), "rows"), ["lo"])
+    return numbered.select(F.col("row_index").cast("int").alias("split_id"), "lo", "hi", "rows")
 
 
 def integer_plan(df: DataFrame, column: str, count: int) -> R.SplitPlan | None:

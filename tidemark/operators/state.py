@@ -10,7 +10,7 @@ snapshot on the record id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from tidemark.functions.changelog import (
     CHANGE_OPS,
     EVENT_KEY,
     LOG_POSITION,
+    RECORD_KEY,
     is_json_object,
     with_event_columns,
 )
@@ -28,8 +29,8 @@ from tidemark.functions.images import typed_image
 from tidemark.session import ensure_checkpoint_dir
 
 
-def state_changes(changes: DataFrame, table: str, until: Column | None = None) -> DataFrame:
-    """Rows of ``table`` that can change its state.
+def state_changes(changes: DataFrame, table: str | None, until: Column | None = None) -> DataFrame:
+    """Rows of ``table`` (None: of all tables) that can change its state.
 
     The op must be c, r, u or d and the key a JSON object with an integer id;
     a c, r or u row whose after image is not a JSON object is ignored.
@@ -37,7 +38,7 @@ def state_changes(changes: DataFrame, table: str, until: Column | None = None) -
     """
     ev = with_event_columns(changes)
     cond = (
-        (F.col("source_table") == table)
+        (F.col("source_table") == table if table is not None else F.col("source_table").isNotNull())
         & F.col("op").isin(*CHANGE_OPS)
         & F.col("id").isNotNull()
         & (~F.col("op").isin(*AFTER_IMAGE_OPS) | is_json_object("after"))
@@ -47,10 +48,18 @@ def state_changes(changes: DataFrame, table: str, until: Column | None = None) -
     return ev.where(F.coalesce(cond, F.lit(False)))
 
 
-def last_changes(rows: DataFrame, payload: Sequence[str] = ("op", "after")) -> DataFrame:
-    """Last row per id in log order, with ``payload`` columns."""
+def last_changes(rows: DataFrame, payload: Sequence[str] = ("op", "after"), keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Last row per id (or other ``keys``) in log order, with ``payload`` columns."""
     last = F.max(F.struct(*[F.col(c) for c in LOG_POSITION], *[F.col(c) for c in payload])).alias("_last")
-    return rows.groupBy("id").agg(last).select("id", *[F.col("_last." + c).alias(c) for c in payload])
+    return rows.groupBy(*keys).agg(last).select(*keys, *[F.col("_last." + c).alias(c) for c in payload])
+
+
+def last_changes_by_table(changes: DataFrame, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """The last change (id, op, after) of each id, per table, from one read of the log."""
+    ensure_checkpoint_dir(changes.sparkSession)
+    rows = state_changes(changes, None).where(F.col("source_table").isin(*tables))
+    last = last_changes(rows, keys=RECORD_KEY).checkpoint()
+    return {name: last.where(F.col("source_table") == name).drop("source_table") for name in tables}
 
 
 def last_placed_changes(changes: DataFrame, table: str) -> DataFrame:
@@ -128,8 +137,9 @@ def differing_columns(left: str, right: str, columns: Sequence[str]) -> Column:
     return F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def snapshot_diff(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
-    """Records the log inserted, deleted or updated relative to the snapshot.
+def snapshot_diff(snapshot: DataFrame, last: DataFrame) -> DataFrame:
+    """Records inserted, deleted or updated relative to the snapshot by the last
+    change (id, op, after) of each id.
 
     Columns: id, change, columns (the differing columns, sorted, for updates).
     """
@@ -139,7 +149,7 @@ def snapshot_diff(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFr
     # whatever id field its image holds.
     img = typed_image("after", schema)
     current = F.struct(*[(F.col("id") if n == "id" else img[n]).alias(n) for n in names])
-    last = last_changes(state_changes(changes, table)).select(
+    last = last.select(
         F.col("id").alias("_id"), F.col("op").alias("_op"), F.when(img.isNotNull(), current).alias("_new")
     )
     snap = snapshot.select(F.col("id").alias("_sid"), F.struct(*names).alias("_old"))
@@ -191,10 +201,10 @@ def transaction_complete_by(changes: DataFrame, cut: Column) -> DataFrame:
 def consistent_cut(snapshots: dict[str, DataFrame], changes: DataFrame, cut: Column) -> DataFrame:
     """All tables' rows at a transaction-consistent cut, as
     (table_name, id, row) with the row as JSON of the table's columns."""
-    applied = transaction_complete_by(changes, cut)
+    last = last_changes_by_table(transaction_complete_by(changes, cut), list(snapshots))
     frames = []
     for name, snap in snapshots.items():
-        rows = apply_changes(snap, applied, name)
+        rows = apply_last_changes(snap, last[name])
         frames.append(
             rows.select(F.lit(name).alias("table_name"), "id", F.to_json(F.struct(*rows.columns)).alias("row"))
         )

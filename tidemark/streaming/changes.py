@@ -9,12 +9,13 @@ after a failure stores nothing twice.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tidemark.functions.changelog import (
     ENVELOPE_SCHEMA,
@@ -293,8 +294,7 @@ def late_drop_count_stream(
 ) -> StreamingQuery:
     """Five-minute change counts per table on arrival time, closed at a
     watermark ``delay`` behind the latest arrival.  Rows arriving for an
-    already closed window are dropped by Spark and counted in the query's
-    progress (``numRowsDroppedByWatermark``).
+    already closed window are dropped by Spark; ``LateRows`` counts them.
 
     Each batch overwrites its own ``batch_id`` partition, so a replayed batch
     adds no window twice; ``closed_windows`` reads the table."""
@@ -317,10 +317,39 @@ def closed_windows(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).drop(BATCH)
 
 
-def dropped_rows(query: StreamingQuery) -> int:
-    """Rows the watermark dropped as too late, over the query's recent batches."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.stateOperators:
-            total += op.numRowsDroppedByWatermark
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that watermarks dropped as too late, over all batches.
+
+    Add it to ``spark.streams`` before the query starts.  A query's own list of
+    progress reports only goes back a limited number of batches.
+    """
+
+    def __init__(self) -> None:
+        self._dropped: dict[tuple[str, int], int] = {}
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        with self._news:
+            # A batch that is run again after a restart replaces its first count.
+            self._dropped[str(p.id), p.batchId] = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def total(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """Dropped rows of an ended query, runs before a restart included."""
+        with self._news:
+            # Reports come in order, so the end is the last one.
+            if not self._news.wait_for(lambda: str(query.runId) in self._ended, timeout):
+                raise TimeoutError("the query's last progress report hasn't arrived")
+            return sum(n for (name, _), n in self._dropped.items() if name == str(query.id))
