@@ -123,6 +123,19 @@ def test_word_probabilities_and_gradient(spark, docs, empty):
     assert language_model.score(empty, model, counts).count() == 0
 
 
+def test_network_learns_from_every_row(spark, monkeypatch):
+    def count(known, rate):
+        def rows(batches):
+            number = float(sum(len(batch) for batch in batches))
+            yield pa.record_batch({"rows": pa.array([1.0]), "weights": pa.array([np.array([number]).tobytes()], pa.binary())})
+
+        return rows
+
+    training = spark.range(2500).select(F.concat(F.lit("word "), F.col("id") % 7).alias("text")).coalesce(1)
+    monkeypatch.setattr(language_model, "_train", count)
+    assert language_model.fit(training, language_model.word_counts(training).checkpoint()).weights.tolist() == [2500]
+
+
 def test_probabilities_of_all_units_sum_to_one():
     network = language_model.Network.start(np.arange(language_model.UNITS))
     state = np.repeat(np.random.default_rng(1).normal(size=(1, language_model.HIDDEN)).astype(np.float32), language_model.UNITS, 0)

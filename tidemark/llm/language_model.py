@@ -30,11 +30,10 @@ FREQUENT_SHARE = 2.0**-21
 END = np.int64(-1)
 LANES, WINDOW, TRAINING_LANES, TRAINING_WINDOW = 256, 16, 128, 16
 TRAINING_PIECE = 256
-#: Documents that a task scores at a time.
+#: A training step rests on at least this many tokens.
+STEP_TOKENS = TRAINING_LANES * TRAINING_WINDOW // 2
+#: Documents that a task scores or learns from at a time.
 ROWS = 4096
-#: The training sample has about this many times the square root of the number of documents.
-SAMPLE_FACTOR = 40
-SAMPLE_DOCS_PER_TASK = 1200
 ROUNDS = 2
 
 
@@ -174,7 +173,7 @@ class Network:
             out[place], _ = self.losses(np.concatenate(states), units[place])
         return out
 
-    def train(self, units: np.ndarray, firsts: np.ndarray, rate: float) -> None:
+    def train(self, units: np.ndarray, firsts: np.ndarray, descent: Descent) -> None:
         """One pass with back-propagation through windows of steps; the state goes on from window to window.
 
         Long texts are cut into pieces that start with an empty state, so that all
@@ -184,10 +183,9 @@ class Network:
         at, busy = lay_out(cuts, TRAINING_LANES)
         fresh, cut = np.zeros((2, len(units) + 1), bool)
         fresh[firsts], cut[cuts] = True, True
-        gradient, moment, square, change = (Network(np.zeros_like(self.weights)) for _ in range(4))
-        state = np.zeros((at.shape[1], HIDDEN), np.float32)
-        for number, low in enumerate(range(0, len(at), TRAINING_WINDOW)):
-            gradient.weights[:], steps = 0, []
+        gradient, state = descent.gradient, np.zeros((at.shape[1], HIDDEN), np.float32)
+        for low in range(0, len(at), TRAINING_WINDOW):
+            steps = []
             for step in range(low, min(low + TRAINING_WINDOW, len(at))):
                 place = at[step, : busy[step]]
                 begins = fresh[place]
@@ -214,12 +212,35 @@ class Network:
             read = np.concatenate(read_by)
             order = np.argsort(read)
             some, cuts = np.unique(read[order], return_index=True)
-            gradient.inputs[some] = np.add.reduceat(np.concatenate(pulls)[order], cuts)
-            self._descend(gradient.weights, moment.weights, square.weights, change.weights, len(back), rate, number + 1)
+            gradient.inputs[some] += np.add.reduceat(np.concatenate(pulls)[order], cuts)
+            descent.add(len(back))
+
 
-    def _descend(self, slope: np.ndarray, moment: np.ndarray, square: np.ndarray, change: np.ndarray, size: int, rate: float, number: int) -> None:
-        """One step of the Adam method, in place: new arrays of this size would cost more than the sums."""
-        slope /= size
+class Descent:
+    """Changes a network's weights by the Adam method, over all that one task reads.
+
+    A step waits until enough tokens have added to the gradient, so that the few
+    last texts of a part weigh no more than others.
+    """
+
+    def __init__(self, network: Network, rate: float) -> None:
+        self.weights, self.rate, self.number, self.tokens = network.weights, rate, 0, 0
+        self.gradient = Network(np.zeros_like(network.weights))
+        self.moment, self.square, self.change = (np.zeros_like(network.weights) for _ in range(3))
+
+    def add(self, tokens: int) -> None:
+        """Count tokens whose gradient has been added, and take a step if they are enough."""
+        self.tokens += tokens
+        if self.tokens >= STEP_TOKENS:
+            self.step()
+
+    def step(self) -> None:
+        """One step, in place: new arrays of this size would cost more than the sums."""
+        if not self.tokens:
+            return
+        slope, moment, square, change = self.gradient.weights, self.moment, self.square, self.change
+        self.number += 1
+        slope /= max(self.tokens, STEP_TOKENS)
         moment *= 0.9
         np.multiply(slope, 0.1, out=change)
         moment += change
@@ -230,8 +251,9 @@ class Network:
         np.sqrt(square, out=change)
         change += 1e-7
         np.divide(moment, change, out=change)
-        change *= rate * (1 - 0.99**number) ** 0.5 / (1 - 0.9**number)
+        change *= self.rate * (1 - 0.99**self.number) ** 0.5 / (1 - 0.9**self.number)
         self.weights -= change
+        slope[:], self.tokens = 0, 0
 
 
 @dataclass(frozen=True)
@@ -255,10 +277,10 @@ class LanguageModel:
 
 
 def fit(training: DataFrame, counts: DataFrame, text_column: str = "text") -> LanguageModel:
-    """Train on a random sample of the rows, which grows with the square root of their number.
+    """Train on all rows.
 
-    `counts` are the `word_counts` of all rows.  Each round, tasks train copies of the
-    network on parts of the sample, and the mean of their weights is the next start.
+    `counts` are their `word_counts`.  Each round, every task trains a copy of the
+    network on its part of the rows, and the mean of the weights is the next start.
     """
     total = counts.agg(F.sum("count").alias("total"), F.count("*").alias("distinct")).first()
     mass = {x["word_group"]: x["mass"] for x in counts.where(F.col("hash") != int(END)).groupBy("word_group").agg(F.sum(F.col("count") + 0.5).alias("mass")).collect()}
@@ -275,16 +297,10 @@ def fit(training: DataFrame, counts: DataFrame, text_column: str = "text") -> La
     order = np.argsort(frequent["hash"].to_numpy())
     model = LanguageModel(Network.start(unit_counts).weights, *(x[order] for x in (frequent["hash"].to_numpy(), frequent["count"].to_numpy(), units)), group_mass, int(total["total"] or 0), int(total["distinct"]))
 
-    end = frequent["count"].to_numpy()[is_end]
-    docs = int(end[0]) if len(end) else 0
-    share = min(1.0, SAMPLE_FACTOR / max(docs, 1) ** 0.5)
-    tasks = max(1, round(docs * share / SAMPLE_DOCS_PER_TASK))
-    # Rows are drawn and dealt one by one, so that copies of a text neither enter together nor meet in one task.
-    sample = training.select(F.col(text_column).alias("text")).where(F.rand(3) < share)
-    sample = sample.repartition(tasks).checkpoint() if docs else sample
-    for number in range(ROUNDS if docs else 0):
+    texts = training.select(F.col(text_column).alias("text"))
+    for number in range(ROUNDS if is_end.any() else 0):
         known = training.sparkSession.sparkContext.broadcast(model)
-        parts = sample.mapInArrow(_train(known, 0.01 / (1 + number)), "rows double, weights binary").rdd
+        parts = texts.mapInArrow(_train(known, 0.01 / (1 + number)), "rows double, weights binary").rdd
         rows, weights = parts.map(lambda x: (x["rows"], np.frombuffer(x["weights"], np.float64))).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
         model = LanguageModel((weights / rows).astype(np.float32), model.hashes, model.counts, model.units, model.group_mass, model.total, model.distinct)
     return model
@@ -293,11 +309,12 @@ def fit(training: DataFrame, counts: DataFrame, text_column: str = "text") -> La
 def _train(known, rate: float):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, rows, network = known.value, 0, Network(known.value.weights.copy())
-        for batch in batches:
+        descent = Descent(network, rate)
+        for batch in (whole.slice(first, ROWS) for whole in batches for first in range(0, len(whole), ROWS)):
             hashes, groups, firsts = tokens(batch["text"])
-            if len(batch):
-                network.train(model.look_up(hashes, groups)[1], firsts, rate)
-                rows += len(batch)
+            network.train(model.look_up(hashes, groups)[1], firsts, descent)
+            rows += len(batch)
+        descent.step()
         if rows:
             yield pa.record_batch({"rows": pa.array([float(rows)]), "weights": pa.array([(network.weights.astype(np.float64) * rows).tobytes()], pa.binary())})
 
