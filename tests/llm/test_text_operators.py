@@ -136,6 +136,14 @@ def test_network_learns_from_every_row(spark, monkeypatch):
     assert language_model.fit(training, language_model.word_counts(training).checkpoint()).weights.tolist() == [2500]
 
 
+def test_training_carries_the_state_through_long_texts(monkeypatch):
+    starts, step = [], language_model.Network.step
+    monkeypatch.setattr(language_model.Network, "step", lambda self, given, state: (starts.append((~state.any(1)).sum()), step(self, given, state))[1])
+    network = language_model.Network.start(np.arange(language_model.UNITS))
+    network.train(np.arange(600), np.array([0, 600]), language_model.Descent(network, 0.01))
+    assert sum(starts) == 1
+
+
 def test_probabilities_of_all_units_sum_to_one():
     network = language_model.Network.start(np.arange(language_model.UNITS))
     state = np.repeat(np.random.default_rng(1).normal(size=(1, language_model.HIDDEN)).astype(np.float32), language_model.UNITS, 0)

@@ -29,7 +29,6 @@ FREQUENT_SHARE = 2.0**-21
 #: A text's end, as if it were a word.
 END = np.int64(-1)
 LANES, WINDOW, TRAINING_LANES, TRAINING_WINDOW = 256, 16, 128, 16
-TRAINING_PIECE = 256
 #: A training step rests on at least this many tokens.
 STEP_TOKENS = TRAINING_LANES * TRAINING_WINDOW // 2
 #: Documents that a task scores or learns from at a time.
@@ -69,7 +68,8 @@ def lay_out(firsts: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each lane is at each step, as token numbers, and how many lanes are still busy.
 
     A document stays in one lane from its start to its end, one after the other.
-    Lanes are ordered by load, so that the busy ones come first.
+    Lanes are ordered by load, so that the busy ones come first.  Within a lane the
+    documents keep their order, so long and short ones mix.
     """
     sizes = np.diff(firsts)
     heap: list[tuple[int, int]] = [(0, lane) for lane in range(min(lanes, max(len(sizes), 1)))]
@@ -82,7 +82,7 @@ def lay_out(firsts: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     at = np.zeros((heap[0][0], len(heap)), np.int64)
     for place, (load, lane) in enumerate(heap):
         if load:
-            at[:load, place] = np.concatenate([np.arange(firsts[row], firsts[row + 1]) for row in held[lane]])
+            at[:load, place] = np.concatenate([np.arange(firsts[row], firsts[row + 1]) for row in sorted(held[lane])])
     loads = np.array([load for load, _ in heap])
     return at, np.searchsorted(-loads, -np.arange(len(at)), "left")
 
@@ -115,8 +115,9 @@ class Network:
         out.class_bias[:], out.member_bias[:] = np.log(shares.sum(1)) - np.log(shares.sum()), np.log(shares / shares.sum(1, keepdims=True))
         return out
 
-    def step(self, units: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        given, own = self.inputs[units], state @ self.state
+    def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state from the inputs of the units read, and what led to it."""
+        own = state @ self.state
         gates = _sigmoid(given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
         reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
@@ -137,20 +138,24 @@ class Network:
             gradient.class_bias += shares.sum(0)
             back = shares @ self.classes.T
         order = np.argsort(group.astype(np.uint8), kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            own = order[cuts[k] : cuts[k + 1]]
-            if len(own):
-                logits = states[own] @ self.members[k] + self.member_bias[k]
-                shares = np.exp(logits - logits.max(1, keepdims=True))
-                shares /= shares.sum(1, keepdims=True)
-                place = np.arange(len(own)), member[own]
-                found[own] += np.log(shares[place] + 1e-30)
-                if gradient is not None:
-                    shares[place] -= 1
-                    gradient.members[k] += states[own].T @ shares
-                    gradient.member_bias[k] += shares.sum(0)
-                    back[own] += shares @ self.members[k].T
+        group, member, states = group[order], member[order], states[order]
+        cuts = np.searchsorted(group, np.arange(CLASSES + 1))
+        own = [(k, slice(cuts[k], cuts[k + 1])) for k in range(CLASSES) if cuts[k] < cuts[k + 1]]
+        shares = self.member_bias[group]
+        for k, part in own:
+            shares[part] += states[part] @ self.members[k]
+        shares -= shares.max(1, keepdims=True)
+        np.exp(shares, out=shares)
+        shares /= shares.sum(1, keepdims=True)
+        found[order] += np.log(shares[rows, member] + 1e-30)
+        if gradient is not None:
+            shares[rows, member] -= 1
+            pulls = np.empty_like(states)
+            for k, part in own:
+                gradient.members[k] += states[part].T @ shares[part]
+                gradient.member_bias[k] += shares[part].sum(0)
+                np.matmul(shares[part], self.members[k].T, out=pulls[part])
+            back[order] += pulls
         return found, back
 
     def log_likelihood(self, units: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -166,7 +171,7 @@ class Network:
                 place = at[step, : busy[step]]
                 begins = fresh[place]
                 state = state[: len(place)] * ~begins[:, None]
-                state = self.step(np.where(begins, 0, units[place - 1]), state)[0]
+                state = self.step(self.inputs[np.where(begins, 0, units[place - 1])], state)[0]
                 states.append(state)
                 places.append(place)
             place = np.concatenate(places)
@@ -174,45 +179,42 @@ class Network:
         return out
 
     def train(self, units: np.ndarray, firsts: np.ndarray, descent: Descent) -> None:
-        """One pass with back-propagation through windows of steps; the state goes on from window to window.
-
-        Long texts are cut into pieces that start with an empty state, so that all
-        lanes are busy until the end and no single text has the last word.
-        """
-        cuts = np.union1d(firsts, np.arange(0, len(units), TRAINING_PIECE))
-        at, busy = lay_out(cuts, TRAINING_LANES)
-        fresh, cut = np.zeros((2, len(units) + 1), bool)
-        fresh[firsts], cut[cuts] = True, True
+        """One pass with back-propagation through windows of steps; the state goes on from window to window, to the text's end."""
+        at, busy = lay_out(firsts, TRAINING_LANES)
+        fresh = np.zeros(len(units) + 1, bool)
+        fresh[firsts] = True
         gradient, state = descent.gradient, np.zeros((at.shape[1], HIDDEN), np.float32)
         for low in range(0, len(at), TRAINING_WINDOW):
-            steps = []
-            for step in range(low, min(low + TRAINING_WINDOW, len(at))):
-                place = at[step, : busy[step]]
-                begins = fresh[place]
-                goes_on = ~cut[place][:, None]
-                before = state[: len(place)] * goes_on
-                read = np.where(begins, 0, units[place - 1])
-                state, *inner = self.step(read, before)
-                steps.append((place, goes_on, read, before, state, *inner))
-            place = np.concatenate([x[0] for x in steps])
-            _, back = self.losses(np.concatenate([x[4] for x in steps]), units[place], gradient)
-            end, later, read_by, pulls = len(place), np.zeros((0, HIDDEN), np.float32), [], []
-            for place, goes_on, read, before, _, reset, keep, new, own in reversed(steps):
-                grad = back[end - len(place) : end]
+            high = min(low + TRAINING_WINDOW, len(at))
+            place = np.concatenate([at[step, : busy[step]] for step in range(low, high)])
+            ends = np.cumsum(busy[low:high])
+            parts = [slice(end - size, end) for end, size in zip(ends, busy[low:high], strict=True)]
+            begins = fresh[place]
+            read, goes_on = np.where(begins, 0, units[place - 1]), (~begins[:, None]).astype(np.float32)
+            given, steps = self.inputs[read], []
+            for part in parts:
+                before = state[: part.stop - part.start] * goes_on[part]
+                state, *inner = self.step(given[part], before)
+                steps.append((before, state, *inner))
+            before, states, reset, keep, new, own = (np.concatenate(x) for x in zip(*steps, strict=True))
+            _, back = self.losses(states, units[place], gradient)
+            by_new, by_keep, by_reset = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep), own * reset * (1 - reset)
+            pulls, later = np.empty((len(place), 3 * HIDDEN), np.float32), np.zeros((0, HIDDEN), np.float32)
+            to_own = np.empty_like(pulls)
+            for part in reversed(parts):
+                grad, pull = back[part], pulls[part]
                 grad[: len(later)] += later
-                end -= len(place)
-                to_new = grad * (1 - keep) * (1 - new * new)
-                to_keep = grad * (before - new) * keep * (1 - keep)
-                to_reset = to_new * own * reset * (1 - reset)
-                read_by.append(read)
-                pulls.append(np.concatenate([to_reset, to_keep, to_new], 1))
-                to_own = np.concatenate([to_reset, to_keep, to_new * reset], 1)
-                gradient.state += before.T @ to_own
-                later = (grad * keep + to_own @ self.state.T) * goes_on
-            read = np.concatenate(read_by)
+                to_new = grad * by_new[part]
+                np.multiply(to_new, by_reset[part], out=pull[:, :HIDDEN])
+                np.multiply(grad, by_keep[part], out=pull[:, HIDDEN : 2 * HIDDEN])
+                pull[:, 2 * HIDDEN :] = to_new
+                to_own[part] = pull
+                to_own[part, 2 * HIDDEN :] *= reset[part]
+                later = (grad * keep[part] + to_own[part] @ self.state.T) * goes_on[part]
+            gradient.state += before.T @ to_own
             order = np.argsort(read)
             some, cuts = np.unique(read[order], return_index=True)
-            gradient.inputs[some] += np.add.reduceat(np.concatenate(pulls)[order], cuts)
+            gradient.inputs[some] += np.add.reduceat(pulls[order], cuts)
             descent.add(len(back))
 
 
