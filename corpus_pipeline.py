@@ -17,6 +17,8 @@ from tidemark.sources.tables import read_table
 
 #: Documents whose language profile is less similar than this to every known language are rejected.
 LEAST_LANGUAGE_SCORE = 0.1
+#: Texts with fewer letters are kept however low their score: a few words hardly resemble even their own language.
+LEAST_JUDGED_LETTERS = 100
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +30,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with."""
     found = language_id.identify(docs, jobs.fit_languages(docs), language_column="_language", score_column="_likeness")
-    return found.where((F.col("_language") != language_id.UNKNOWN) & (F.col("_likeness") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < LEAST_JUDGED_LETTERS
+    return found.where((F.col("_language") != language_id.UNKNOWN) & ((F.col("_likeness") >= LEAST_LANGUAGE_SCORE) | short)).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

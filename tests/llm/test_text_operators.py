@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (
     chat, components, decontamination, fingerprints, language_id, language_model, near_duplicates, quality, sentencepiece, sharding, url_rules,
 )
@@ -108,6 +109,17 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language_id.identify(empty, language_id.fit(docs.where("false"))).count() == 0
 
 
+def test_short_texts_of_known_languages_stay(spark):
+    prose = {"en": "the river ran through the stone town and other things", "fr": "les maisons sont dans la ville et le vent vient du nord"}
+    rows = [(i, prose[k], k) for i, k in enumerate(["en", "fr"] * 20)]
+    short = [(100 + i, word, "fr") for i, word in enumerate(["Avec.", "Quai.", "Hyp.", "A.", "Jojo", "Zig zag"])]
+    # Made up for the test: symbols without a letter, and a long text in no language.
+    junk = [(200, "12 .", "en"), (201, "qxzj kvwq jzxk " * 20, None), (202, None, None)]
+    docs = spark.createDataFrame(rows + short + junk, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows + short}
+
+
 def test_word_probabilities_and_gradient(spark, docs, empty):
     training = docs.where("doc_id % 3 > 0")
     counts = language_model.word_counts(training).checkpoint()
