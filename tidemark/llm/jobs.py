@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, fingerprints, language_id, language_model, near_duplicates, quality, sentencepiece, sharding, url_rules
+from tidemark.llm import decontamination, fingerprints, language_id, language_model, near_duplicates, quality, quality_rules, sentencepiece, sharding, url_rules
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.tables import read_table
 
@@ -13,6 +13,8 @@ from tidemark.sources.tables import read_table
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 #: Share of a document's words from which benchmark passages make it contaminated.
 CONTAMINATED_SHARE = 20
+#: A text with fewer words, or a larger percentage of words in repeated runs, is dropped before the other quality rules.
+LEAST_WORDS, MOST_REPEATED = 50, 50
 
 
 def held_out(parts: int, part: int):
@@ -101,3 +103,12 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = sentencepiece.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model)
     restored = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), sentencepiece.SPACE, " ")
     return sentencepiece.decode(encoded, model).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored.alias("restored"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document that the quality rules look at, whether it is kept, and the rules it breaks."""
+    counts = quality_rules.count(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    judged = counts.withColumns({"base_failed": base_failed, "failed_rules": quality_rules.failed_rules()})
+    kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "failed_rules")
