@@ -36,9 +36,32 @@ def test_late_changes_neither_revive_nor_undo(spark, warehouse):
     current_table.start_current_table(snapshot, changes, "listings", warehouse, "now", NOON)
     want = [(2, "new", 8), (3, "c", None), (4, "d", 10)]
     for mark in (None, NOON, None):  # the kept mark, the same one again, and the next one
-        found = current_table.merge_since_mark(changes, "listings", warehouse, "now", mark)
+        current_table.merge_since_mark(changes, "listings", warehouse, "now", mark)
+        found = current_table.current_rows(warehouse, "now")
         assert sorted((r.id, r.title, r.source_pos) for r in found.collect()) == want
-        assert found.where(F.col("next_mark") != F.lit(LATER)).isEmpty()
+        assert current_table.next_mark(warehouse, "now").where(F.col("next_mark") != F.lit(LATER)).isEmpty()
+
+
+def test_merge_rewrites_only_slices_with_changes_and_never_shuffles_the_table(spark, warehouse):
+    snapshot = spark.range(200).selectExpr("id", "'old' AS title")
+    late = [row("listings", 7, "u", after='{"title":"new"}', pos=3, ts_ms=LATER), row("listings", 8, "u", after='{"title":"old"}', pos=4, ts_ms=LATER)]
+    late += [row("listings", 9, "d", pos=5, ts_ms=LATER), row("listings", 500, "c", after='{"title":"x"}', pos=6, ts_ms=LATER), row("listings", 501, "d", pos=7, ts_ms=LATER)]
+    current_table.start_current_table(snapshot, log(spark), "listings", warehouse, "now", NOON, slices=32, buckets=2)
+    files = lambda: {r[0] for r in warehouse.read("now").select("_metadata.file_path").distinct().collect()}
+    before = files()
+    assert tuple(current_table.merge_since_mark(log(spark, *late), "listings", warehouse, "now").first()) == (1, 1, 1)
+    slices = {r[0] for r in spark.createDataFrame([(i,) for i in (7, 8, 9, 500, 501)], "id long").select(current_table._slice(32)).collect()}
+    assert {int(name.split("slice=")[1].split("/")[0]) for name in files() - before} == slices
+    assert tuple(current_table.merge_since_mark(log(spark, *late), "listings", warehouse, "now", NOON).first()) == (0, 0, 0)
+    assert current_table.current_rows(warehouse, "now").count() == 200
+
+    later = spark.range(5).selectExpr("id", "named_struct('id', id, 'title', 'x', 'source_file', 'f', 'source_pos', 1L, 'source_row', 1L, 'deleted', false) AS new")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = current_table.with_changes(warehouse.read("now"), later)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 1, plan
 
 
 def test_totals_follow_trades_that_move(spark, warehouse):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.changelog import ENVELOPE_COLUMNS
 from tidemark.functions import ranges as R
+from tidemark.operators.projection import exclude_columns
 from tidemark.plans import changelog_tables as CT
 from tidemark.plans import current_table, erasure, seller_sales, upkeep
 from tidemark.plans.snapshot import export_snapshots
@@ -28,7 +29,25 @@ def merge_listings_since_mark(spark: SparkSession, folder: str) -> DataFrame:
     wh, log = run_warehouse(spark, "current"), read_change_log(spark, folder)
     mark = dt.datetime(2025, 3, 30, tzinfo=UTC)
     current_table.start_current_table(read_table(spark, folder, "listings"), log, "listings", wh, "listings_current", mark)
-    return current_table.merge_since_mark(log, "listings", wh, "listings_current")
+    current_table.merge_since_mark(log, "listings", wh, "listings_current")
+    mark = current_table.next_mark(wh, "listings_current")
+    return current_table.current_rows(wh, "listings_current").crossJoin(F.broadcast(mark))  # one row
+
+
+def refresh_current_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly refresh of all enabled tables' current copies, from 2025-03-30 00:00:00 UTC on: rows and changes of each."""
+    ensure_checkpoint_dir(spark)
+    wh, log, mark = run_warehouse(spark, "refresh"), read_change_log(spark, folder), dt.datetime(2025, 3, 30, tzinfo=UTC)
+    out = spark.createDataFrame([], "table_name string, rows bigint, inserted bigint, updated bigint, deleted bigint, next_mark timestamp")
+    for s in (s for s in read_settings(spark, folder) if s.enabled):
+        name = f"{s.table_name}_current"
+        copied = exclude_columns(read_table(spark, folder, s.table_name), s.exclude_columns)
+        current_table.start_current_table(copied, log, s.table_name, wh, name, mark)
+        changed = current_table.merge_since_mark(log, s.table_name, wh, name)
+        rows = current_table.current_rows(wh, name).agg(F.count(F.lit(1)).alias("rows"))
+        one = rows.crossJoin(changed).crossJoin(current_table.next_mark(wh, name))  # one row each
+        out = out.unionByName(one.withColumn("table_name", F.lit(s.table_name)))
+    return out
 
 
 def refresh_seller_sales(spark: SparkSession, folder: str) -> DataFrame:

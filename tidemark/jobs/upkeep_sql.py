@@ -63,3 +63,32 @@ SELECT changelog_table, count(*) FILTER (keep) AS days_kept, count(*) FILTER (NO
        CAST(coalesce(sum(events) FILTER (keep), 0) AS BIGINT) AS events_kept, min(ingest_day) FILTER (keep) AS oldest_day
 FROM kept GROUP BY changelog_table
 """
+
+_EXCLUDED = {"members": ("password_hash", "phone"), "listings": (), "trades": ("card_token",)}
+_MARK = "TIMESTAMPTZ '2025-03-30 00:00:00+00'"
+
+
+def _copy(table: str, arrived: str) -> str:
+    """(id, v): a table's rows without excluded columns after the changes that fulfil a condition."""
+    types = {c: t for c, t in _TYPES[table] if c != "id" and c not in _EXCLUDED[table]}
+    stored = ", ".join(f'"{c}" := "{c}"' for c in types)
+    image = ", ".join(f'"{c}" := ' + _typed(c, "aj", t) for c, t in types.items())
+    return f"""(
+  WITH last AS (
+    SELECT * FROM placed WHERE source_table = '{table}' AND {arrived}
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY source_file DESC, source_pos DESC, source_row DESC NULLS LAST, op DESC, source_ts_ms DESC NULLS LAST, "after" DESC NULLS LAST) = 1
+  )
+  SELECT id, struct_pack({stored}) AS v FROM {table} WHERE id NOT IN (SELECT id FROM last)
+  UNION ALL SELECT id, struct_pack({image}) FROM last WHERE op <> 'd'
+)"""
+
+
+# Each table's copy as of the mark, held against its copy after all changes.
+CURRENT_TABLES_REFRESHED = "WITH" + _PLACED + " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, count(b.id) AS rows, count_if(a.id IS NULL) AS inserted, count_if(a.v IS DISTINCT FROM b.v AND a.id IS NOT NULL AND b.id IS NOT NULL) AS updated,
+       count_if(b.id IS NULL) AS deleted, (SELECT max(ts_ms) FROM change_log) AS next_mark
+FROM {_copy(table, f"ts_ms <= {_MARK}")} a FULL JOIN {_copy(table, "true")} b ON a.id = b.id
+"""
+    for table in _EXCLUDED
+)

@@ -87,13 +87,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.fq(table))
         return self.spark.table(self.fq(table))
 
-    def _writer(self, df: DataFrame, partition_by: list[str] | None):
+    def _writer(self, df: DataFrame, partition_by: list[str] | None, bucket_by: tuple[int, str] | None = None):
         w = df.write.format(self.fmt).options(**(self.options | DYNAMIC))
         if partition_by:
             w = w.partitionBy(*partition_by)
+        if bucket_by:
+            w = w.bucketBy(*bucket_by).sortBy(bucket_by[1])
         return w
 
-    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None, bucket_by: tuple[int, str] | None = None) -> None:
         """Replace a table whole, keeping the old rows readable until the
         new ones are completely written.
 
@@ -101,11 +103,12 @@ class Warehouse:
         finished is the old table renamed aside, the staging table renamed in
         its place, and the old one dropped.  A failed write leaves the old table
         untouched, and after a stop between the renames the next use of the
-        table finds the old rows again.
+        table finds the old rows again.  ``bucket_by`` (number, column) lays the
+        rows of each partition out in buckets, which joins on that column use.
         """
         staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
         try:
-            self._writer(df, partition_by).mode("errorifexists").saveAsTable(self.fq(staging))
+            self._writer(df, partition_by, bucket_by).mode("errorifexists").saveAsTable(self.fq(staging))
         except BaseException:
             if self.exists(staging):
                 self.spark.sql(f"DROP TABLE {self.fq(staging)}")
