@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from test_corrections import NOON, log, row, settings
 from tidemark.functions import ranges
 from tidemark.plans import changelog_tables as CT
-from tidemark.plans import current_table, erasure, seller_sales, upkeep
+from tidemark.plans import copy_repair, current_table, erasure, seller_sales, upkeep
 from tidemark.plans.snapshot import copy_with_report, export_snapshots
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.scan import FileSource
@@ -148,3 +148,32 @@ def test_closed_ranges_leave_out_keys_beyond_the_bounds(spark):
     assert ranges.range_predicates(plan, "k", str, closed=True) == ["k >= 0.123457 AND k < 2500.561728", "k >= 2500.561728 AND k < 5001.0"]
     keys = spark.createDataFrame([(0.1234567,), (0.2,), (5000.0,), (None,)], "k double")
     assert [r[0] for r in keys.select(ranges.in_closed_ranges(plan, F.col("k"))).collect()] == [False, True, True, False]
+
+
+def test_copy_is_mended_only_where_it_differs(spark, warehouse):
+    at = "timestamp_micros(id * 1000001)"
+    source = spark.range(-20, 60).selectExpr("id", "IF(id = 3, NULL, 'é') AS a", "IF(id = 3, 'é', NULL) AS b", f"{at} AS at", "'secret' AS hidden")
+    copy = source.drop("hidden").where("id NOT IN (-7, 41)").withColumns({
+        # Decomposed letters and cut microseconds look the same but are not.
+        "a": F.when(F.col("id") == 3, "é").when(F.col("id") == 4, "e\u0301").otherwise(F.col("a")),
+        "b": F.when(F.col("id") != 3, F.col("b")),
+        "at": F.when(F.col("id") == 5, F.date_trunc("second", "at")).otherwise(F.col("at")),
+    })
+    more = spark.range(90, 92).selectExpr("id", "'x' AS a", "'x' AS b", f"{at} AS at")
+    copy_repair.store_by_range(copy.unionByName(copy.where("id IN (4, 8)")).unionByName(more), warehouse, "copied", width=10)
+    files = lambda: {r[0] for r in warehouse.read("copied").select("_metadata.file_path").distinct().collect()}
+    before = files()
+    found = copy_repair.mend_copy(source, warehouse, "copied", width=10)
+    want = {-7: ("missing", []), 41: ("missing", []), 3: ("changed", ["a", "b"]), 4: ("repeated", []), 5: ("changed", ["at"]), 8: ("repeated", []), 90: ("extra", []), 91: ("extra", [])}
+    assert {r.id: (r.difference, r.columns) for r in found.collect()} == want
+    assert copy_repair.differing_rows(source, warehouse, "copied", width=10).isEmpty()
+    assert copy_repair.mend_copy(source, warehouse, "copied", width=10).isEmpty()
+    assert len(before & files()) == 5 and warehouse.read("copied").count() == 80
+
+
+def test_rows_without_key_are_compared_too(spark, warehouse):
+    rows = spark.createDataFrame([(None, "a"), (1, "b")], "id long, a string")
+    copy_repair.store_by_range(rows.where("id = 1"), warehouse, "copied")
+    assert [tuple(r) for r in copy_repair.mend_copy(rows, warehouse, "copied").collect()] == [(None, "missing", [])]
+    copy_repair.mend_copy(rows.where("id = 1"), warehouse, "copied")
+    assert [tuple(r)[:2] for r in warehouse.read("copied").collect()] == [(1, "b")]
