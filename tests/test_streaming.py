@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from pathlib import Path
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from compare import assert_same, rows_of_spark
 from test_corrections import log, row
 from tidemark import session
+from tidemark.functions.changelog import ENVELOPE_SCHEMA
 from tidemark.operators.events import distinct_events, latest_images
 from tidemark.plans import changelog_tables as CT
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.settings import read_settings
 from tidemark.sources.tables import read_change_log
 from tidemark.streaming import changes as S
+from tidemark.streaming import transactions as X
 
 
 @pytest.fixture()
@@ -136,3 +139,31 @@ def test_a_cluster_needs_a_shared_folder():
         session._refuse_local_folder("file:/home/me/spark-warehouse", "spark://host:7077")
     session._refuse_local_folder("file:/home/me/spark-warehouse", "local[8]")
     session._refuse_local_folder("s3a://bucket/warehouse", "yarn")
+
+
+def test_transactions_are_released_whole(spark, tmp_path):
+    """Changes made up for the test, fed one file at a time in order of arrival."""
+    feed = str(tmp_path / "feed")
+
+    def change(name, pos, order, hours, **more):
+        found = row("trades", pos, "c", after="{}", pos=pos, transaction=f'{{"id":"{name}","total_order":{order}}}', **more)
+        at = found[4] + dt.timedelta(hours=hours)
+        return (*found[:4], at, *found[5:])
+
+    files = [
+        [change("whole", 1, 2, 0), change("part", 3, 3, 0), change("late", 5, 1, 0), change("early", 7, 1, 0)],
+        [change("whole", 1, 2, 1), change("whole", 2, 1, 20), change("whole", 2, 1, 19), change("early", 8, 2, 23)],
+        [change("late", 6, 2, 25), change("part", 3, 3, 30), change("late", 5, 1, 31), change("open", 9, 1, 40)],
+    ]
+    wh = Warehouse(spark, "whole_" + uuid.uuid4().hex[:8], str(tmp_path / "tables"))
+    for number, rows in enumerate(files):
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        for _ in range(2 if number == 1 else 1):
+            X.hold_back_transactions(S.read_change_feed(spark, feed), wh, "held", str(tmp_path / "checkpoint")).awaitTermination()
+    found = {r.transaction_id: (r.released, r.withheld) for r in X.transactions(wh, "held").collect()}
+    assert found == {"whole": (0, 2), "part": (0, 1), "late": (1, 1), "early": (0, 2), "open": (0, 1)}
+    found = {r.transaction_id: (r.released, r.withheld) for r in X.transactions(wh, "held", ended=True).collect()}
+    assert found == {"whole": (2, 0), "part": (0, 1), "late": (1, 1), "early": (2, 0), "open": (1, 0)}
+    seen = lambda rows: sorted((r.transaction_id, r.source_pos) for r in rows.collect())
+    assert seen(X.released_changes(wh, "held")) == [("late", 5)]
+    assert seen(X.withheld_changes(wh, "held", ended=True)) == [("late", 6), ("part", 3)]

@@ -50,7 +50,7 @@ def _start(
     return w.start()
 
 
-def _start_on_disk_state(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool, output_mode: str):
+def start_on_disk_state(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool, output_mode: str):
     """Start a stateful query on the RocksDB state store.
 
     The provider is recorded in the checkpoint when the query first starts,
@@ -135,7 +135,7 @@ def change_count_stream(feed: DataFrame, warehouse: Warehouse, table: str, check
 
     # The de-duplication state grows with distinct events, so it lives in the
     # disk-backed RocksDB store rather than executor heap.
-    return _start_on_disk_state(counts, batch, checkpoint, "change_count_stream", available_now, "update")
+    return start_on_disk_state(counts, batch, checkpoint, "change_count_stream", available_now, "update")
 
 
 # Latest state ----------------------------------------------------------------
@@ -273,7 +273,7 @@ def hot_key_stream(
         stamped = kept.withColumns({BATCH: F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
         warehouse.overwrite_partitions(sketch, stamped.select(*[f.name for f in SKETCH_SCHEMA.fields]))
 
-    return _start_on_disk_state(events, batch, checkpoint, "hot_key_stream", available_now, "append")
+    return start_on_disk_state(events, batch, checkpoint, "hot_key_stream", available_now, "append")
 
 
 def hot_keys(warehouse: Warehouse, sketch: str, share: float = 0.009) -> DataFrame:
