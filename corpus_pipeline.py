@@ -15,10 +15,9 @@ from tidemark.llm import decontamination, jobs, language_id, near_duplicates, qu
 from tidemark.session import shared_root
 from tidemark.sources.tables import read_table
 
-#: Documents whose language profile is less similar than this to every known language are rejected.
-LEAST_LANGUAGE_SCORE = 0.1
-#: Texts with fewer letters are kept however low their score: a few words hardly resemble even their own language.
-LEAST_JUDGED_LETTERS = 100
+#: A document is rejected if its language profile is less similar than this to every known
+#: language, even if chance lowered the similarity by ERROR over the root of its letters.
+LEAST_LANGUAGE_SCORE, ERROR = 0.2, 2.0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +29,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with."""
     found = language_id.identify(docs, jobs.fit_languages(docs), language_column="_language", score_column="_likeness")
-    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < LEAST_JUDGED_LETTERS
-    return found.where((F.col("_language") != language_id.UNKNOWN) & ((F.col("_likeness") >= LEAST_LANGUAGE_SCORE) | short)).select(*docs.columns)
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    similar = F.col("_likeness") + ERROR / F.sqrt(letters) >= LEAST_LANGUAGE_SCORE
+    return found.where((F.col("_language") != language_id.UNKNOWN) & similar).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
