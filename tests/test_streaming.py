@@ -121,17 +121,18 @@ def test_replayed_batch_appends_no_window_twice(spark, feed, wh, tmp_path):
 
 
 def test_late_rows_are_counted_over_all_batches(spark, tmp_path):
-    """Made-up events: one of the first hour arrives after the watermark has passed it."""
-    feed, late = str(tmp_path / "feed"), S.LateRows()
-    for number, minutes in enumerate((0, 120, 121, 5, 240)):  # a watermark applies from the next batch but one
-        log(spark, row("members", number, "c", after="{}", pos=number, minutes=minutes)).coalesce(1).write.mode("append").parquet(feed)
+    """Made-up events: 30 of the first hour arrive after the watermark has passed it."""
+    feed, arrived, checkpoint = str(tmp_path / "feed"), S.ArrivedRows(), str(tmp_path / "checkpoint")
+    for number, (minutes, rows) in enumerate([(0, 2), (120, 1), (121, 1), (5, 30), (240, 3)]):  # a watermark applies from the next batch but one
+        events = [row("members", number, "c", after="{}", pos=pos, minutes=minutes) for pos in range(rows)]
+        log(spark, *events).coalesce(1).write.mode("append").parquet(feed)
     warehouse = Warehouse(spark, "late_rows", str(tmp_path / "late_rows"))
-    spark.streams.addListener(late)
+    spark.streams.addListener(arrived)
     for _ in range(2):
-        query = S.late_drop_count_stream(S.read_change_feed(spark, feed, 1), warehouse, "t", str(tmp_path / "checkpoint"))
+        query = S.late_drop_count_stream(S.read_change_feed(spark, feed, 1), warehouse, "t", checkpoint)
         query.awaitTermination()
-        assert late.total(query) == 1
-    spark.streams.removeListener(late)
+        assert S.late_rows(arrived.total(query), warehouse, "t", checkpoint) == 30
+    spark.streams.removeListener(arrived)
 
 
 def test_a_cluster_needs_a_shared_folder():

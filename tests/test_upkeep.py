@@ -131,6 +131,18 @@ def test_small_files_become_one_and_stay_usable(spark, warehouse):
     assert warehouse.read("m").count() == 5
 
 
+def test_dropped_days_stay_dropped_after_compaction(spark, warehouse):
+    rows = _events(spark, 1, 1, 1, None, None, 9)
+    for number in range(6):
+        CT.ingest_change_events(rows.where(F.col("source.pos") == number), [settings("members", "m")], warehouse)
+    upkeep.compact_files(warehouse, "m")
+    warehouse.drop_partitions("m", [{CT.INGEST_DAY: None}])
+    upkeep.drop_old_days(warehouse, ["m"], dt.date(2025, 1, 10), 5)
+    late = _events(spark, 9, 9, 9, 9, 9, 9, 1, None).where(F.col("source.pos") > 5)
+    CT.ingest_change_events(late, [settings("members", "m")], warehouse)
+    assert sorted(r.source.pos for r in warehouse.read("m").collect()) == [5, 6, 7]
+
+
 def test_failed_copy_is_reported_and_export_keeps_values(spark, tmp_path, warehouse):
     path = str(tmp_path / "source")
     spark.sql("SELECT 1L AS id, ' a\né' AS t, '' AS e, timestamp_micros(1234567) AS at, 1.10BD AS d, CAST(NULL AS INT) AS n").write.parquet(path)

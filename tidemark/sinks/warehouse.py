@@ -149,10 +149,18 @@ class Warehouse:
         return found
 
     def drop_partitions(self, table: str, partitions: list[dict[str, str | None]]) -> None:
-        """Drop whole partitions with their files; the others aren't touched."""
+        """Drop whole partitions with their files; the others aren't touched.
+
+        A partition that has moved (see ``move_partitions``) left its former files in
+        the table's own folder.  They would come back with the next row of that
+        partition, so each one is registered there once more and dropped again.
+        """
         if partitions:
-            specs = ", ".join(f"PARTITION ({_spec(p)})" for p in partitions)
-            self.spark.sql(f"ALTER TABLE {self.fq(table)} DROP IF EXISTS {specs}")
+            specs = [f"PARTITION ({_spec(p)})" for p in partitions]
+            change = f"ALTER TABLE {self.fq(table)} "
+            self.spark.sql(f"{change} DROP IF EXISTS {', '.join(specs)}")
+            self.spark.sql(f"{change} ADD IF NOT EXISTS {' '.join(specs)}")
+            self.spark.sql(f"{change} DROP IF EXISTS {', '.join(specs)}")
 
     def move_partitions(self, table: str, df: DataFrame, column: str, values: list) -> None:
         """Let partitions of one column be read from new files, which hold ``df``.

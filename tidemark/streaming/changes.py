@@ -288,20 +288,23 @@ def hot_keys(warehouse: Warehouse, sketch: str, share: float = 0.009) -> DataFra
 
 # Watermarked counts with late-row report ------------------------------------
 
+#: Name under which each batch reports how many rows it has read.
+ARRIVED = "arrived"
+
 
 def late_drop_count_stream(
     feed: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, delay: str = "10 minutes", available_now: bool = True
 ) -> StreamingQuery:
     """Five-minute change counts per table on arrival time, closed at a
     watermark ``delay`` behind the latest arrival.  Rows arriving for an
-    already closed window are dropped by Spark; ``LateRows`` counts them.
+    already closed window are dropped by Spark; ``late_rows`` counts them.
 
     Each batch overwrites its own ``batch_id`` partition, so a replayed batch
     adds no window twice; ``closed_windows`` reads the table."""
     spark = feed.sparkSession
     schema = T.StructType([*COUNTS_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
     warehouse.create_if_absent(table, spark.createDataFrame([], schema), [BATCH])
-    rows = valid_changes(feed).withWatermark("ts_ms", delay)
+    rows = valid_changes(feed).observe(ARRIVED, F.count(F.lit(1)).alias("rows")).withWatermark("ts_ms", delay)
     counts = rows.groupBy("source_table", F.window("ts_ms", WINDOW).alias("w")).agg(
         F.count(F.lit(1)).alias("events")
     ).select("source_table", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
@@ -317,15 +320,15 @@ def closed_windows(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).drop(BATCH)
 
 
-class LateRows(StreamingQueryListener):
-    """Counts the rows that watermarks dropped as too late, over all batches.
+class ArrivedRows(StreamingQueryListener):
+    """Counts the rows that ``late_drop_count_stream`` reads, over all batches.
 
     Add it to ``spark.streams`` before the query starts.  A query's own list of
     progress reports only goes back a limited number of batches.
     """
 
     def __init__(self) -> None:
-        self._dropped: dict[tuple[str, int], int] = {}
+        self._rows: dict[tuple[str, int], int] = {}
         self._ended: set[str] = set()
         self._news = threading.Condition()
 
@@ -337,9 +340,10 @@ class LateRows(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
-        with self._news:
-            # A batch that is run again after a restart replaces its first count.
-            self._dropped[str(p.id), p.batchId] = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        if ARRIVED in p.observedMetrics:
+            with self._news:
+                # A batch that is run again after a restart replaces its first count.
+                self._rows[str(p.id), p.batchId] = p.observedMetrics[ARRIVED]["rows"]
 
     def onQueryTerminated(self, event) -> None:
         with self._news:
@@ -347,9 +351,19 @@ class LateRows(StreamingQueryListener):
             self._news.notify_all()
 
     def total(self, query: StreamingQuery, timeout: float = 60) -> int:
-        """Dropped rows of an ended query, runs before a restart included."""
+        """Rows that an ended query has read, in runs before a restart, too."""
         with self._news:
             # Reports come in order, so the end is the last one.
             if not self._news.wait_for(lambda: str(query.runId) in self._ended, timeout):
                 raise TimeoutError("the query's last progress report hasn't arrived")
-            return sum(n for (name, _), n in self._dropped.items() if name == str(query.id))
+            return sum(n for (name, _), n in self._rows.items() if name == str(query.id))
+
+
+def late_rows(arrived: int, warehouse: Warehouse, table: str, checkpoint: str) -> int:
+    """Rows dropped as too late: those that arrived, less those counted in closed and in still open windows.
+
+    Spark's own number of dropped rows counts many late rows of one window as one.
+    """
+    closed = closed_windows(warehouse, table).agg(F.sum("events")).first()[0] or 0
+    state = warehouse.spark.read.format("statestore").load(checkpoint)
+    return arrived - closed - (state.agg(F.sum("value.count")).first()[0] or 0)
