@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from compare import rows_of_duckdb
-from tidemark.jobs import changes, changes_sql, quality
+from tidemark.jobs import changes, changes_sql, quality, upkeep
+from tidemark.operators import splits
+from tidemark.sources.tables import read_table
 
 
 def _close(approx, exact, rel=0.05, small=40, slack=2):
@@ -112,3 +114,36 @@ def test_adaptive_ranges_are_those_of_plain_halving(spark):
     found = adaptive_ranges(spark.createDataFrame([(k,) for k in [*keys, None]], "k long"), "k", 4).orderBy("split_id").collect()
     assert [tuple(r)[1:] for r in found] == halves(min(keys), max(keys) + 1)
     assert [r.split_id for r in found] == list(range(len(found)))
+
+
+def test_changed_records_over_several_days(spark, sf001):
+    sql = "WITH" + changes_sql._ROWS + """,
+    days AS (SELECT DISTINCT source_table, id, CAST(timezone('UTC', source_ts_ms) AS DATE) AS d FROM valid WHERE source_ts_ms IS NOT NULL)
+    SELECT a.source_table, a.d, count(DISTINCT b.id) FILTER (b.d > a.d - 7), count(DISTINCT b.id)
+    FROM (SELECT DISTINCT source_table, d FROM days) a JOIN days b ON a.source_table = b.source_table AND b.d BETWEEN a.d - 29 AND a.d GROUP BY ALL"""
+    exact = {(t, str(d)): (week, month) for t, d, week, month in rows_of_duckdb(sf001, sql)}
+    got = upkeep.changed_records_by_day(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        week, month = exact[r.source_table, r.day.isoformat()]
+        assert _close(r.records_7d, week) and _close(r.records_30d, month)
+
+
+@pytest.mark.parametrize("sample", [100_000, 300])
+def test_text_ranges_hold_equal_shares(spark, sf001, sample):
+    members = read_table(spark, sf001, "members")
+    edges = splits.text_edges(members, "email", 16, sample)
+    emails = sorted(r.email for r in members.select("email").collect())
+    allowed = 0.01 if sample > len(emails) else 0.1
+    assert edges == sorted(edges) and len(edges) == 15
+    for i, edge in enumerate(edges, 1):
+        assert abs(sum(e < edge for e in emails) / len(emails) - i / 16) <= allowed
+
+
+def test_text_ranges_of_odd_keys(spark):
+    keys = ["b", "b", "b", "b", "b", "B", " b", "", None, "é", "e\u0301", "\U0001f600", "\uffff", "z"]
+    rows = splits.with_text_split(spark.createDataFrame([(k,) for k in keys], "email string"), "email", 4).collect()
+    assert sorted(map(str, keys)) == sorted(str(r.email) for r in rows)
+    order = [r.split_id for r in sorted((r for r in rows if r.email is not None), key=lambda r: r.email)]
+    assert order == sorted(order) and {r.split_id for r in rows if r.email is None} == {0} and len({r.split_id for r in rows if r.email == "b"}) == 1
+    assert splits.with_text_split(spark.createDataFrame([], "email string"), "email", 4).count() == 0

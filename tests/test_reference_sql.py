@@ -58,6 +58,7 @@ CASES = {
     "reconcile_snapshot_with_log": (changes.reconcile_snapshot_with_log, changes_sql.RECONCILE_SNAPSHOT_WITH_LOG),
     "merge_listings_since_mark": (upkeep.merge_listings_since_mark, upkeep_sql.LISTINGS_SINCE_MARK),
     "refresh_current_tables": (upkeep.refresh_current_tables, upkeep_sql.CURRENT_TABLES_REFRESHED),
+    "sample_marketplace": (upkeep.sample_marketplace, upkeep_sql.MARKETPLACE_SAMPLE),
     "refresh_seller_sales": (upkeep.refresh_seller_sales, upkeep_sql.SELLER_SALES),
     "erase_deleted_members": (upkeep.erase_deleted_members, upkeep_sql.ERASED_HISTORY),
     "keep_recent_change_days": (upkeep.keep_recent_change_days, upkeep_sql.RECENT_CHANGE_DAYS),

@@ -19,6 +19,7 @@ from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.settings import read_settings
 from tidemark.sources.tables import read_change_log
 from tidemark.streaming import changes as S
+from tidemark.streaming import price_changes
 from tidemark.streaming import transactions as X
 
 
@@ -168,3 +169,22 @@ def test_transactions_are_released_whole(spark, tmp_path):
     seen = lambda rows: sorted((r.transaction_id, r.source_pos) for r in rows.collect())
     assert seen(X.released_changes(wh, "held")) == [("late", 5)]
     assert seen(X.withheld_changes(wh, "held", ended=True)) == [("late", 6), ("part", 3)]
+
+
+@pytest.mark.parametrize("delay", [None, "3 hours"])
+def test_trades_meet_price_changes_of_the_hour_before(spark, tmp_path, delay):
+    """Events made up for the test; the trades arrive before and after the price changes."""
+    feed, checkpoint = str(tmp_path / "feed"), str(tmp_path / "checkpoint")
+    trade = lambda key, minutes, listing=5: row("trades", key, "c", after=f'{{"listing_id":{listing}}}', pos=key, minutes=minutes)
+    price = lambda minutes, old, new, listing=5: row("listings", listing, "u", f'{{"price":{old}}}', f'{{"price":{new}}}', pos=minutes, minutes=minutes)
+    files = [
+        [trade(1, 70), trade(2, 60), trade(3, 61), trade(4, 30, "null"), trade(5, 9)],
+        [price(0, 10, 12.5), price(10, 12.5, 9), price(20, 9, 9.0), price(25, "null", 3), price(0, 1, 2, listing=6)],
+        [price(0, 10, 12.5), trade(1, 70), trade(6, 10)],
+    ]
+    warehouse = Warehouse(spark, "prices_" + uuid.uuid4().hex[:8], str(tmp_path / "tables"))
+    for rows in files:
+        log(spark, *rows).coalesce(1).write.mode("append").parquet(feed)
+        price_changes.price_change_trade_stream(S.read_change_feed(spark, feed), warehouse, "found", checkpoint, delay).awaitTermination()
+    found = sorted((r.trade_id, r.old_price, r.new_price) for r in warehouse.read("found").collect())
+    assert found == [(1, 12.5, 9.0), (2, 10.0, 12.5), (2, 12.5, 9.0), (3, 12.5, 9.0), (5, 10.0, 12.5), (6, 10.0, 12.5), (6, 12.5, 9.0)]

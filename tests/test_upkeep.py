@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from test_corrections import NOON, log, row, settings
 from tidemark.functions import ranges
 from tidemark.plans import changelog_tables as CT
-from tidemark.plans import copy_repair, current_table, erasure, seller_sales, upkeep
+from tidemark.plans import changed_keys, copy_repair, current_table, erasure, seller_sales, upkeep
+from tidemark.plans.sample import Reference, consistent_sample
 from tidemark.plans.snapshot import copy_with_report, export_snapshots
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.scan import FileSource
@@ -189,3 +190,26 @@ def test_rows_without_key_are_compared_too(spark, warehouse):
     assert [tuple(r) for r in copy_repair.mend_copy(rows, warehouse, "copied").collect()] == [(None, "missing", [])]
     copy_repair.mend_copy(rows.where("id = 1"), warehouse, "copied")
     assert [tuple(r)[:2] for r in warehouse.read("copied").collect()] == [(1, "b")]
+
+
+def test_sample_follows_references_until_none_is_open(spark):
+    """A chain of managers, to which neither the sample nor its owned rows lead directly."""
+    people = spark.createDataFrame([(1, None), (2, 3), (3, 4), (4, 5), (5, 99), (6, 2), (7, 7)], "id long, manager long")
+    pets = spark.createDataFrame([(10, 1, 6), (11, 7, 1), (12, None, None), (13, 1, 1)], "id long, owner long, friend long")
+    references = [Reference("people", "manager", "people"), Reference("pets", "owner", "people"), Reference("pets", "friend", "people")]
+    found = consistent_sample({"people": people, "pets": pets}, references, "people", F.col("id") == 1)
+    assert {(r.table_name, r.id): r.reason for r in found.collect()} == {
+        ("people", 1): "sampled", ("pets", 10): "owned", ("pets", 11): "owned", ("pets", 13): "owned",
+        **{("people", i): "referenced" for i in (2, 3, 4, 5, 6, 7)},
+    }
+    assert consistent_sample({"people": people, "pets": pets}, references, "people", F.lit(False)).isEmpty()
+
+
+def test_summaries_take_late_changes_once(spark, warehouse):
+    changed_keys.add_summaries(_events(spark, 1, 1, 8), warehouse, "keys")
+    files = {r[0] for r in warehouse.read("keys").where("day = '2025-01-08'").select("_metadata.file_path").collect()}
+    for _ in range(2):
+        changed_keys.add_summaries(_events(spark, 9, 1, 9, 1, None), warehouse, "keys")
+    found = {(r.day.day): (r.records_7d, r.records_30d) for r in changed_keys.changed_records(warehouse, "keys").collect()}
+    assert found == {1: (3, 3), 8: (1, 4), 9: (2, 4)}
+    assert files == {r[0] for r in warehouse.read("keys").where("day = '2025-01-08'").select("_metadata.file_path").collect()}

@@ -78,6 +78,11 @@ def adaptive_split_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return SP.adaptive_ranges(read_table(spark, folder, "trades"), "id", 5000)
 
 
+def split_members_by_email(spark: SparkSession, folder: str) -> DataFrame:
+    """members rows tagged with one of 16 ranges of e-mail addresses of about equal row counts."""
+    return SP.with_text_split(read_table(spark, folder, "members"), "email", 16)
+
+
 def incremental_extract_by_updated(spark: SparkSession, folder: str) -> DataFrame:
     """trades rows updated after the high-water mark, with the next mark."""
     return Q.incremental_extract(read_table(spark, folder, "trades"), _micros(HIGH_WATER_MARK))

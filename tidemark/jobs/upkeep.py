@@ -11,7 +11,8 @@ from tidemark.functions.changelog import ENVELOPE_COLUMNS
 from tidemark.functions import ranges as R
 from tidemark.operators.projection import exclude_columns
 from tidemark.plans import changelog_tables as CT
-from tidemark.plans import current_table, erasure, seller_sales, upkeep
+from tidemark.plans import changed_keys, current_table, erasure, seller_sales, upkeep
+from tidemark.plans.sample import Reference, consistent_sample
 from tidemark.plans.snapshot import export_snapshots
 from tidemark.session import ensure_checkpoint_dir, run_warehouse
 from tidemark.sources.scan import FileSource
@@ -19,6 +20,13 @@ from tidemark.sources.settings import read_settings
 from tidemark.sources.tables import read_change_log, read_table, table_path
 
 UTC = dt.timezone.utc
+#: References between the source tables.
+MARKETPLACE = [
+    Reference("listings", "seller_id", "members"),
+    Reference("trades", "buyer_id", "members"),
+    Reference("trades", "seller_id", "members"),
+    Reference("trades", "listing_id", "listings"),
+]
 #: JSON keeps all values only if its times have microseconds.
 JSON_LINES = {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -69,6 +77,26 @@ def erase_deleted_members(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("change_history").select(*ENVELOPE_COLUMNS)
 
 
+def changed_records_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of records changed in the 7 and 30 days up to each day, from stored daily summaries."""
+    ensure_checkpoint_dir(spark)
+    wh = run_warehouse(spark, "changed_keys")
+    changed_keys.add_summaries(read_change_log(spark, folder), wh, "changed_keys")
+    return changed_keys.changed_records(wh, "changed_keys")
+
+
+def sample_marketplace(spark: SparkSession, folder: str) -> DataFrame:
+    """A written sample of members (ids ending in 07) with their listings and trades and all these refer to; its rows' ids."""
+    ensure_checkpoint_dir(spark)
+    wh, excluded = run_warehouse(spark, "sample"), {s.table_name: s.exclude_columns for s in read_settings(spark, folder)}
+    tables = {name: read_table(spark, folder, name) for name in ("members", "listings", "trades")}
+    included = consistent_sample(tables, MARKETPLACE, "members", F.pmod("id", F.lit(100)) == 7)
+    for name, rows in tables.items():
+        own = included.where(F.col("table_name") == name).select("id")
+        wh.replace(name, exclude_columns(rows.join(own, "id", "left_semi"), excluded.get(name)))
+    return included
+
+
 def keep_recent_change_days(spark: SparkSession, folder: str) -> DataFrame:
     """Change tables on 2025-04-01 with 30 days of retention: days and events kept."""
     ensure_checkpoint_dir(spark)

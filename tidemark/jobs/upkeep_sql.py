@@ -92,3 +92,18 @@ FROM {_copy(table, f"ts_ms <= {_MARK}")} a FULL JOIN {_copy(table, "true")} b ON
 """
     for table in _EXCLUDED
 )
+
+# Sampled members, what they own, and what that refers to: listings first, then members.
+MARKETPLACE_SAMPLE = """
+WITH s AS (SELECT id FROM members WHERE id % 100 = 7),
+l AS (SELECT id, seller_id FROM listings WHERE seller_id IN (FROM s)),
+t AS (SELECT id, listing_id, buyer_id, seller_id FROM trades WHERE buyer_id IN (FROM s) OR seller_id IN (FROM s)),
+rl AS (SELECT id, seller_id FROM listings WHERE id IN (SELECT listing_id FROM t) AND id NOT IN (SELECT id FROM l)),
+rm AS (
+  SELECT id FROM members WHERE id NOT IN (FROM s)
+  AND id IN (SELECT seller_id FROM l UNION SELECT seller_id FROM rl UNION SELECT buyer_id FROM t UNION SELECT seller_id FROM t)
+)
+SELECT 'members' AS table_name, id, 'sampled' AS reason FROM s
+UNION ALL SELECT 'listings', id, 'owned' FROM l UNION ALL SELECT 'trades', id, 'owned' FROM t
+UNION ALL SELECT 'listings', id, 'referenced' FROM rl UNION ALL SELECT 'members', id, 'referenced' FROM rm
+"""

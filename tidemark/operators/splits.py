@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ranges as R
@@ -155,3 +155,36 @@ def reconcile_ranges(source: DataFrame, copy: DataFrame, column: str, count: int
     return j.select(
         "split_id", *[F.col(p + c) for c in names for p in ("source_", "copy_")], same.alias("matches")
     )
+
+
+#: Keys that the edges of text ranges are taken from; each range then holds its share of rows to within about 0.5 %.
+SAMPLED_KEYS = 100_000
+
+
+def text_edges(df: DataFrame, column: str, count: int, sample: int = SAMPLED_KEYS) -> list[str]:
+    """Lower edges of all ranges but the first, which cut a text key into ranges of about equal row counts.
+
+    They come from a random sample of bounded size, or from all keys if there are no
+    more.  Texts sort by code point, as stored.
+    """
+    if count < 1:
+        raise ValueError("the number of ranges must be at least 1")
+    keys = df.select(F.col(column).alias("key")).where("key IS NOT NULL")
+    rows = keys.count()
+    if rows > sample:
+        keys = keys.sample(sample / rows, seed=1)
+    placed = keys.withColumn("place", F.row_number().over(Window.orderBy("key")) - 1).withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy()))
+    part = F.floor(F.col("place") * count / F.col("rows"))
+    # The first key of each part; equal keys that reach into it belong to it as a whole.
+    firsts = placed.groupBy(part.alias("part")).agg(F.min("key").alias("edge")).where("part > 0").orderBy("part")
+    return [r["edge"] for r in firsts.collect()]
+
+
+def with_text_split(df: DataFrame, column: str, count: int) -> DataFrame:
+    """Add ``split_id``, from 0 to ``count`` - 1: the range of a text key that the row lies in.
+
+    Equal keys share a range, and every key of a lower range sorts before those of a
+    higher one.  NULL keys are in the first range.
+    """
+    edges = F.array(*[F.lit(edge) for edge in text_edges(df, column, count)]).cast("array<string>")
+    return df.withColumn("split_id", F.coalesce(F.size(F.filter(edges, lambda edge: edge <= F.col(column))), F.lit(0)).cast("int"))

@@ -19,3 +19,23 @@ complete AS (
 SELECT tx AS transaction_id, coalesce(any_value(c.released), 0) AS released, any_value(c.completed_ts) AS completed_ts, count(*) - coalesce(any_value(c.released), 0) AS withheld
 FROM placed LEFT JOIN complete c USING (tx) GROUP BY tx
 """
+
+TRADES_AFTER_PRICE_CHANGE = """
+WITH rows AS (
+  SELECT source."table" AS source_table, op, source.ts_ms AS moment, CASE WHEN json_valid("after") THEN "after" END AS a, CASE WHEN json_valid("before") THEN "before" END AS b,
+         CASE WHEN json_valid(key) AND json_type(key, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(key, '$.id') AS BIGINT) END AS id
+  FROM change_log
+),
+trades_made AS (
+  SELECT DISTINCT id AS trade_id, CAST(json_extract(a, '$.listing_id') AS BIGINT) AS listing_id, moment AS trade_ts
+  FROM rows WHERE source_table = 'trades' AND op = 'c' AND id IS NOT NULL AND moment IS NOT NULL AND json_type(a, '$.listing_id') IN ('BIGINT', 'UBIGINT')
+),
+changes AS (
+  SELECT DISTINCT id, moment AS change_ts, CAST(json_extract(b, '$.price') AS DOUBLE) AS old_price, CAST(json_extract(a, '$.price') AS DOUBLE) AS new_price
+  FROM rows WHERE source_table = 'listings' AND op = 'u' AND id IS NOT NULL AND moment IS NOT NULL
+    AND json_type(a, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(b, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+)
+SELECT trade_id, listing_id, trade_ts, change_ts, old_price, new_price
+FROM trades_made JOIN changes ON listing_id = changes.id AND trade_ts BETWEEN change_ts AND change_ts + INTERVAL 1 HOUR
+WHERE old_price <> new_price
+"""
