@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, fingerprints, language_id, language_model, near_duplicates, quality, quality_rules, sentencepiece, sharding, url_rules
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import ensure_checkpoint_dir, shared_root
 from tidemark.sources.tables import read_table
 
 #: Host, path and action of the rules for crawled pages.
@@ -23,10 +25,11 @@ def held_out(parts: int, part: int):
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document, by extendible hashing of its id."""
+    """Write all documents in shards, by extendible hashing of their ids; the shard that holds each document."""
     docs = read_table(spark, folder, "documents")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return sharding.shard(docs.select("doc_id", size.alias("n_bytes")), ["doc_id"], F.col("n_bytes"))
+    stored = sharding.write_shards(sharding.shard(docs, ["doc_id"], size), f"{shared_root(spark)}/tidemark-shards-{uuid.uuid4().hex[:12]}")
+    return stored.select("doc_id", size.alias("n_bytes"), "shard")
 
 
 def fit_quality(spark: SparkSession, folder: str, docs: DataFrame) -> quality.QualityModel:

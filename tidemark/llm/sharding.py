@@ -61,38 +61,52 @@ def shard(docs: DataFrame, keys: Sequence[str], row_bytes: Column, max_bytes: in
     """The rows of docs with the name of their shard, none of which exceeds max_bytes.
 
     Rows with equal keys stay together while they fit.  If a single key holds more,
-    its rows are dealt out in order over overflow pages, named like `0110-3`; only a
-    row that is larger than max_bytes by itself makes a larger shard.  Null keys are
-    keys like others, a null size counts as 0, and an empty table gives no rows.
+    its rows are dealt out in order over overflow pages, named like `0110-3`.  Its rows
+    of more than half of max_bytes get a page each, like `0110-x3`; only one that is
+    larger than max_bytes by itself makes a larger shard.  Null keys are keys like
+    others, a null size counts as 0, and an empty table gives no rows.  A column of
+    docs with the new one's name is replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    hashed = docs.withColumns({"_hash": F.xxhash64(*keys), "_bytes": F.coalesce(row_bytes, F.lit(0)).cast("long")})
-    sizes = hashed.select(F.col("_hash").alias("hash"), F.col("_bytes").alias("bytes")).checkpoint()
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    kept = [c for c in docs.columns if c != shard_column]
+    hashed = docs.select(F.struct(*kept).alias("row"), F.xxhash64(*keys).alias("hash"), F.coalesce(row_bytes, F.lit(0)).cast("long").alias("bytes"))
     # One row for each shard: its number is at most a small multiple of all bytes / max_bytes.
-    found = directory(sizes, max_bytes).toPandas().astype({"depth": int})
+    found = directory(hashed.select("hash", "bytes").checkpoint(), max_bytes).toPandas().astype({"depth": int})
     buckets = sorted(((p % (1 << _DEEPEST)) << (_DEEPEST - d), d, size) for d, p, size in found[["depth", "prefix", "bytes"]].itertuples(index=False, name=None))
     names = np.array([format(start >> (_DEEPEST - d), f"0{d}b") if d else "all" for start, d, _ in buckets], object)
     full = np.array([size > max_bytes for _, _, size in buckets], bool)
-    known = docs.sparkSession.sparkContext.broadcast((np.array([start for start, _, _ in buckets], np.uint64), names))
+    known = spark.sparkContext.broadcast((np.array([start for start, _, _ in buckets], np.uint64), names))
 
     @F.pandas_udf("string")
     def name(hashes: pd.Series) -> pd.Series:
         starts, names = known.value
         return pd.Series(names[np.searchsorted(starts, hashes.to_numpy().astype(np.int64).view(np.uint64), "right") - 1])
 
-    named = hashed.withColumn(shard_column, name("_hash"))
-    if not full.any():
-        return named.drop("_hash", "_bytes")
-    overflowing = F.broadcast(docs.sparkSession.createDataFrame([(x,) for x in names[full]], f"{shard_column} string"))
-    rest = named.join(overflowing, shard_column, "left_anti")
-    crowded = named.join(overflowing, shard_column, "left_semi")
-    largest = crowded.groupBy(shard_column).agg(F.max("_bytes").alias("_largest"))
-    paged = running_within_keys(crowded, [shard_column], ["_bytes"], {"_before": ("sum", "_bytes")}).join(F.broadcast(largest), shard_column)
-    page = F.floor(F.coalesce("_before", F.lit(0)) / F.greatest(max_bytes - F.col("_largest"), F.lit(1)))
-    paged = paged.withColumn(shard_column, F.concat_ws("-", shard_column, page.cast("string")))
-    return rest.select(*docs.columns, shard_column).unionByName(paged.select(*docs.columns, shard_column))
-
-
-def write_shards(sharded: DataFrame, path: str, shard_column: str = "shard") -> None:
-    """Write each shard as one Parquet file in a folder of its name under a new path."""
+    named = hashed.withColumn("shard", name("hash"))
+    if full.any():
+        overflowing = F.broadcast(spark.createDataFrame([(x,) for x in names[full]], "shard string"))
+        named = named.join(overflowing, "shard", "left_anti").select("row", "shard").unionByName(_pages(named.join(overflowing, "shard", "left_semi"), max_bytes))
+    return named.select("row.*", F.col("shard").alias(shard_column))
+
+
+def _pages(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Deal the rows of each overflowing shard out over pages.
+
+    A page takes the rows that begin in its half of max_bytes, and as none of them is
+    longer than that half, it stays within the whole.
+    """
+    half = max(max_bytes // 2, 1)
+    large = F.col("bytes") > half
+    sized = rows.withColumns({"small": F.when(large, 0).otherwise(F.col("bytes")), "large": large.cast("long")})
+    placed = running_within_keys(sized, ["shard"], ["hash", "bytes"], {"before": ("sum", "small"), "larger": ("sum", "large")})
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("string")
+    page = F.when(F.col("large") == 1, F.concat(F.lit("x"), number("larger"))).otherwise(number(F.floor(F.col("before") / half)))
+    return placed.select("row", F.concat_ws("-", "shard", page).alias("shard"))
+
+
+def write_shards(sharded: DataFrame, path: str, shard_column: str = "shard") -> DataFrame:
+    """Write each shard as one Parquet file in a folder of its name under a new path; the rows as read back from there."""
     sharded.repartition(F.col(shard_column)).write.partitionBy(shard_column).parquet(path)
+    # With its schema given, a name of digits stays a text.
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
