@@ -11,6 +11,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from tidemark.plans.snapshot import load_snapshot
+from tidemark.sources.settings import TableSettings
 from tidemark.sources.scan import JdbcSource, KeyBounds, _to_units
 
 SCHEMA = T.StructType(
@@ -98,3 +100,29 @@ def test_bounds_units():
 def test_dead_connections_time_out(spark, url, timeout):
     assert _source(spark, url).properties()["socketTimeout"] == timeout
     assert _source(spark, url, options={"socketTimeout": 5}).properties()["socketTimeout"] == "5"
+
+
+class RecordingSession:
+    """Stands in for a session: notes what would be read from the database, and returns made-up rows."""
+
+    def __init__(self, spark):
+        self.spark, self.read, self.asked = spark, self, []
+
+    def jdbc(self, url, table, predicates=None, properties=None):
+        self.asked.append(predicates)
+        return self.spark.range(2).selectExpr("id", "'x' AS email")
+
+
+@pytest.mark.parametrize(("width", "ranges"), [(1000, 4), (1001, 1), (10, 4)])
+def test_snapshot_reads_one_range_per_query(spark, width, ranges):
+    session = RecordingSession(spark)
+    settings = TableSettings("members", "id", 4, min_split_width=width, exclude_columns=("email",))
+    rows = load_snapshot(_source(session), settings)
+    assert rows.columns == ["id", "binlog_ts_ms", "binlog_pos", "binlog_row"]
+    assert [len(predicates) for predicates in session.asked] == [ranges]
+
+
+def test_snapshot_without_split_is_one_query(spark):
+    session = RecordingSession(spark)
+    load_snapshot(_source(session), TableSettings("members"))
+    assert session.asked == [None]

@@ -44,7 +44,7 @@ def load_snapshot(source, settings: TableSettings, with_split_id: bool = False)
     itself be excluded.
     """
     if settings.split:
-        df = source.scan(settings.split_column, settings.split_count, with_split_id=with_split_id)
+        df = source.scan(settings.split_column, settings.split_count, with_split_id=with_split_id, min_width=settings.min_split_width)
     else:
         df = source.scan(with_split_id=with_split_id)
     df = exclude_columns(df, settings.exclude_columns)

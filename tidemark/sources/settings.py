@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from tidemark.functions.ranges import MIN_WIDTH
 from tidemark.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,8 @@ class TableSettings:
     table_name: str
     split_column: str | None = None
     split_count: int | None = None
+    #: Ranges no wider than this (in key units, or seconds) aren't worth a query each; lower it for large tables with few keys.
+    min_split_width: int = MIN_WIDTH
     exclude_columns: tuple[str, ...] = field(default_factory=tuple)
     partition_key: str | None = None
     suffix: str | None = None
