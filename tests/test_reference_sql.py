@@ -47,6 +47,7 @@ CASES = {
     "current_members_redacted": (changes.current_members_redacted, changes_sql.CURRENT_MEMBERS_REDACTED),
     "merge_with_schema_evolution": (changes.merge_with_schema_evolution, changes_sql.MERGE_WITH_SCHEMA_EVOLUTION),
     "scd2_history": (changes.scd2_history, changes_sql.SCD2_HISTORY),
+    "listing_member_overlaps": (changes.listing_member_overlaps, changes_sql.LISTING_MEMBER_OVERLAPS),
     "daily_status_counts": (changes.daily_status_counts, changes_sql.DAILY_STATUS_COUNTS),
     "ingest_change_events": (changes.ingest_change_events, changes_sql.INGEST_CHANGE_EVENTS),
     "backfill_change_days": (changes.backfill_change_days, changes_sql.BACKFILL_CHANGE_DAYS),

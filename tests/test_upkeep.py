@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from test_corrections import NOON, log, row, settings
 from tidemark.functions import ranges
+from tidemark.operators import overlaps
 from tidemark.plans import changelog_tables as CT
 from tidemark.plans import changed_keys, copy_repair, current_table, erasure, seller_sales, upkeep
 from tidemark.plans.sample import Reference, consistent_sample
@@ -213,3 +214,20 @@ def test_summaries_take_late_changes_once(spark, warehouse):
     found = {(r.day.day): (r.records_7d, r.records_30d) for r in changed_keys.changed_records(warehouse, "keys").collect()}
     assert found == {1: (3, 3), 8: (1, 4), 9: (2, 4)}
     assert files == {r[0] for r in warehouse.read("keys").where("day = '2025-01-08'").select("_metadata.file_path").collect()}
+
+
+def test_periods_end_where_either_record_changes(spark):
+    """Seller 1 is suspended for an hour, and seller 2 has no account before a late start."""
+    listings = spark.createDataFrame([(5, 1, 10.0), (6, 3, 1.0)], "id long, seller_id long, price double")
+    members = spark.createDataFrame([(1, "active")], "id long, status string")
+    status = lambda key, at, value, op="u": row("members", key, op, after=f'{{"status":"{value}"}}', pos=at, minutes=at)
+    offer = lambda at, seller, price: row("listings", 5, "u", after=f'{{"seller_id":{seller},"price":{price}}}', pos=at, minutes=at)
+    changes = log(
+        spark, status(1, 60, "suspended"), status(1, 120, "active"), status(2, 200, "active", "c"), status(1, 60, "suspended"),
+        offer(30, 1, 10), offer(90, 1, 20), offer(150, 1, 30), offer(180, 2, 30), offer(240, 2, 30), row("members", 2, "d", pos=300, minutes=300),
+    )
+    minute = lambda at: None if at is None else round((at.astimezone(dt.timezone.utc) - NOON).total_seconds() / 60)
+    found = overlaps.listing_member_overlaps(listings, members, changes).collect()
+    assert sorted(((minute(r.valid_from) or 0), minute(r.valid_to), r.seller_id, r.price, r.seller_status) for r in found) == [
+        (0, 60, 1, 10.0, "active"), (60, 90, 1, 10.0, "suspended"), (90, 120, 1, 20.0, "suspended"), (120, 150, 1, 20.0, "active"), (150, 180, 1, 30.0, "active"), (200, 300, 2, 30.0, "active"),
+    ]

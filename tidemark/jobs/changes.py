@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.changelog import ENVELOPE_COLUMNS, EVENT_KEY, utc_day
 from tidemark.operators import events as E
 from tidemark.operators import history as H
+from tidemark.operators import overlaps
 from tidemark.operators import quality as Q
 from tidemark.operators import state as S
 from tidemark.operators.projection import exclude_columns
@@ -297,3 +298,8 @@ def compact_change_log(spark: SparkSession, folder: str) -> DataFrame:
     wh.replace("change_log_compacted", kept)
     return wh.read("change_log_compacted")
 
+
+
+def listing_member_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a listing's price and its seller's account status held together."""
+    return overlaps.listing_member_overlaps(read_table(spark, folder, "listings"), read_table(spark, folder, "members"), _log(spark, folder))

@@ -602,3 +602,41 @@ recs AS (
     + "\nUNION ALL".join(_reconcile(t) for t in _TYPES)
     + "\n"
 )
+
+
+def _versions(table: str, columns: dict[str, str]) -> str:
+    """Periods of a record's states by commit time, the table row first."""
+    stored = ", ".join(columns)
+    image = ", ".join(_typed(c, "aj", t) + f" AS {c}" for c, t in columns.items())
+    order = 'source_file DESC NULLS LAST, source_pos DESC NULLS LAST, source_row DESC NULLS LAST, op DESC, "after" DESC NULLS LAST'
+    return f"""
+  SELECT * FROM (
+    SELECT *, LEAD(since) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS until FROM (
+      SELECT id, CAST(NULL AS TIMESTAMPTZ) AS since, '' AS op, {stored} FROM {table}
+      UNION ALL
+      SELECT id, source_ts_ms, op, {image} FROM (
+        SELECT * FROM rows
+        WHERE source_table = '{table}' AND op IN ('c', 'r', 'u', 'd') AND id IS NOT NULL AND source_ts_ms IS NOT NULL AND (op = 'd' OR after_obj)
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY id, source_ts_ms ORDER BY {order}) = 1
+      )
+    )
+  ) WHERE op <> 'd'"""
+
+
+LISTING_MEMBER_OVERLAPS = "WITH" + _ROWS + f""",
+offers AS ({_versions("listings", {"seller_id": "BIGINT", "price": "DOUBLE"})}),
+accounts AS ({_versions("members", {"status": "VARCHAR"})}),
+together AS (
+  SELECT o.id AS listing_id, greatest(o.since, a.since) AS since, least(o.until, a.until) AS until, seller_id, price, status
+  FROM offers o JOIN accounts a ON o.seller_id = a.id
+  WHERE greatest(o.since, a.since) IS NULL OR least(o.until, a.until) IS NULL OR greatest(o.since, a.since) < least(o.until, a.until)
+),
+flagged AS (
+  SELECT *, CASE WHEN LAG(until) OVER w = since AND LAG((seller_id, price, status)) OVER w IS NOT DISTINCT FROM (seller_id, price, status) THEN 0 ELSE 1 END AS starts
+  FROM together WINDOW w AS (PARTITION BY listing_id ORDER BY since NULLS FIRST)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY listing_id ORDER BY since NULLS FIRST) AS n FROM flagged)
+SELECT listing_id, CASE WHEN count(since) = count(*) THEN min(since) END AS valid_from,
+       CASE WHEN count(until) = count(*) THEN max(until) END AS valid_to, seller_id, price, status AS seller_status
+FROM numbered GROUP BY listing_id, n, seller_id, price, status
+"""
