@@ -1,7 +1,7 @@
 """Quality scores by the votes of similar labelled documents.
 
-A document's terms are short patterns of writing: which kinds of characters
-follow each other, and how its words repeat.  A singular value decomposition of
+A document's terms are its words, by their hashes, and short patterns of writing:
+which kinds of characters follow each other, and how its words repeat.  A singular value decomposition of
 labelled documents turns term weights into latent-semantic vectors.  Those of
 the labelled documents are broadcast (their number is bounded), every document
 is compared with all of them, and the most similar ones vote.
@@ -26,7 +26,8 @@ NEIGHBOURS = 25
 SHARPNESS = 8
 _PATTERNS = 4096
 _REPEATS = 64
-TERMS = _PATTERNS + _REPEATS
+_WORDS = 2048
+TERMS = _PATTERNS + _REPEATS + _WORDS
 
 _kinds = np.full(256, 1, np.int64)
 _kinds[48:58] = 2
@@ -38,7 +39,7 @@ for _byte in (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)):
 
 
 def term_weights(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Square roots of each row's shares of terms, patterns and repeats apart: float32 of (rows, TERMS)."""
+    """Square roots of each row's shares of terms, for patterns, repeats and words apart: float32 of (rows, TERMS)."""
     rows = len(offsets) - 1
     out = np.zeros((rows, TERMS), np.float32)
     if len(data) > 2:
@@ -55,8 +56,10 @@ def term_weights(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         same = (hashes[order][1:] == hashes[order][:-1]) & (row[order][1:] == row[order][:-1])
         back = np.full(len(hashes), _REPEATS - 1)
         back[order[1:][same]] = np.minimum(np.log2(np.diff(order)[same]) * 2, _REPEATS - 2).astype(np.int64)
-        out[:, _PATTERNS:] = np.bincount(row * _REPEATS + back, minlength=rows * _REPEATS).reshape(rows, -1)
-    for part in (out[:, :_PATTERNS], out[:, _PATTERNS:]):
+        out[:, _PATTERNS:-_WORDS] = np.bincount(row * _REPEATS + back, minlength=rows * _REPEATS).reshape(rows, -1)
+        word = (hashes % np.uint64(_WORDS)).astype(np.int64)
+        out[:, -_WORDS:] = np.bincount(row * _WORDS + word, minlength=rows * _WORDS).reshape(rows, -1)
+    for part in (out[:, :_PATTERNS], out[:, _PATTERNS:-_WORDS], out[:, -_WORDS:]):
         part /= np.maximum(part.sum(1, keepdims=True), 1)
     return np.sqrt(out, out=out)
 
