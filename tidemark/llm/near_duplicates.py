@@ -1,4 +1,4 @@
-"""Near-duplicate documents by word n-grams: a MinHash LSH forest with exact checks."""
+"""Near-duplicate documents by word n-grams: equal prefixes of MinHash signatures, then exact checks."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ RECALL = 0.999
 
 
 def prefix_length(threshold: float, trees: int, longest: int, recall: float) -> int:
-    """The longest prefix at which the forest still finds enough pairs.
+    """The longest prefix at which enough pairs are still found.
 
     Starts at the full signature and shortens the matched prefix until two texts
     just at the threshold meet in at least one tree with probability `recall`.
@@ -39,9 +39,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Class and number of links of every row: (id, text_key, class_id, copy_of, n_copies, n_links, group).
 
-    Each tree keeps its own MinHash values of a text's shingles in order, so that
-    a group of equal prefixes is a subtree of the tree's sorted trie.  Texts that
-    meet in a subtree are compared exactly; see `similar_sets.linked`.
+    Each tree has MinHash values of its own for a text's shingles.  Texts whose values
+    begin alike in a tree, up to the length that the recall allows, are compared
+    exactly; see `similar_sets.linked`.
 
     A null text is empty; texts without words are copies of each other.  Texts of
     fewer words than a shingle are one shingle.  Rows may repeat and ids may be
