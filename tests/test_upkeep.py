@@ -11,7 +11,7 @@ from test_corrections import NOON, log, row, settings
 from tidemark.functions import ranges
 from tidemark.operators import overlaps
 from tidemark.plans import changelog_tables as CT
-from tidemark.plans import changed_keys, copy_repair, current_table, erasure, seller_sales, upkeep
+from tidemark.plans import changed_keys, copy_repair, current_table, erasure, pseudonyms, seller_sales, upkeep
 from tidemark.plans.sample import Reference, consistent_sample
 from tidemark.plans.snapshot import copy_with_report, export_snapshots
 from tidemark.sinks.warehouse import Warehouse
@@ -231,3 +231,20 @@ def test_periods_end_where_either_record_changes(spark):
     assert sorted(((minute(r.valid_from) or 0), minute(r.valid_to), r.seller_id, r.price, r.seller_status) for r in found) == [
         (0, 60, 1, 10.0, "active"), (60, 90, 1, 10.0, "suspended"), (90, 120, 1, 20.0, "suspended"), (120, 150, 1, 20.0, "active"), (150, 180, 1, 30.0, "active"), (200, 300, 2, 30.0, "active"),
     ]
+
+
+def test_numbers_last_and_tell_nothing(spark, warehouse):
+    """Addresses made up for the test."""
+    values = lambda *rows: spark.createDataFrame(list(rows), "kind string, value string")
+    first = [("email", f"{i:03}@a.test") for i in range(200)] + [("email", ""), ("phone", "001@a.test"), ("email", None)]
+    pseudonyms.add_values(values(*first, first[0]), warehouse, "d", run=1)
+    before = {(r.kind, r.value): r.number for r in warehouse.read("d").collect()}
+    assert set(before) == set(first[:-1]) and sorted(n for (kind, _), n in before.items() if kind == "email") == list(range(1, 202))
+    assert [before[x] for x in first[:200]] != sorted(before[x] for x in first[:200])
+    for _ in range(2):
+        pseudonyms.add_values(values(first[5], ("email", "005@A.test"), ("phone", "7")), warehouse, "d", run=2)
+    after = {(r.kind, r.value): (r.number, r.first_run) for r in warehouse.read("d").collect()}
+    assert after == {k: (n, 1) for k, n in before.items()} | {("email", "005@A.test"): (202, 2), ("phone", "7"): (2, 2)}
+    rows = spark.createDataFrame([(1, "005@A.test", None), (2, "", "7")], "id long, email string, phone string")
+    found = pseudonyms.with_numbers(rows, warehouse, "d", {"email": "email", "phone": "phone"})
+    assert sorted(map(tuple, found.collect())) == [(1, 202, None), (2, before["email", ""], 2)]

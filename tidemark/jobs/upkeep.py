@@ -11,7 +11,7 @@ from tidemark.functions.changelog import ENVELOPE_COLUMNS
 from tidemark.functions import ranges as R
 from tidemark.operators.projection import exclude_columns
 from tidemark.plans import changelog_tables as CT
-from tidemark.plans import changed_keys, current_table, erasure, seller_sales, upkeep
+from tidemark.plans import changed_keys, current_table, erasure, pseudonyms, seller_sales, upkeep
 from tidemark.plans.sample import Reference, consistent_sample
 from tidemark.plans.snapshot import export_snapshots
 from tidemark.session import ensure_checkpoint_dir, run_warehouse
@@ -97,6 +97,25 @@ def sample_marketplace(spark: SparkSession, folder: str) -> DataFrame:
     return included
 
 
+def pseudonymise_members(spark: SparkSession, folder: str) -> DataFrame:
+    """members written with numbers for e-mails and phones, by a dictionary of two runs; the dictionary.
+
+    The first run numbers the values of members, the second those in its change images.
+    ``first_number`` is a value's number as it was after the first run.
+    """
+    ensure_checkpoint_dir(spark)
+    wh, members = run_warehouse(spark, "pseudonyms"), read_table(spark, folder, "members")
+    kinds = {"email": "email", "phone": "phone"}
+    values = lambda rows: rows.select(F.stack(F.lit(len(kinds)), *[x for c in kinds for x in (F.lit(c), F.col(c))]).alias("kind", "value"))
+    pseudonyms.add_values(values(members), wh, "dictionary", run=1)
+    first = wh.read("dictionary").select("kind", "value", F.col("number").alias("first_number")).checkpoint()
+    wh.replace("members", pseudonyms.with_numbers(members, wh, "dictionary", kinds))
+    images = read_change_log(spark, folder).where(F.col("source.table") == "members").select(F.explode(F.array("before", "after")).alias("image"))
+    pseudonyms.add_values(values(images.select(F.from_json("image", "email STRING, phone STRING").alias("i")).select("i.*")), wh, "dictionary", run=2)
+    found = wh.read("dictionary").join(first, ["kind", "value"], "left")
+    return found.select("kind", "value", "first_run", "first_number", "number")
+
+
 def keep_recent_change_days(spark: SparkSession, folder: str) -> DataFrame:
     """Change tables on 2025-04-01 with 30 days of retention: days and events kept."""
     ensure_checkpoint_dir(spark)
