@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, rows_of_spark
+from compare import assert_same, rows_of_duckdb, rows_of_spark
 from test_corrections import log, row
 from tidemark import session
 from tidemark.functions.changelog import ENVELOPE_SCHEMA
@@ -19,7 +19,7 @@ from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.settings import read_settings
 from tidemark.sources.tables import read_change_log
 from tidemark.streaming import changes as S
-from tidemark.streaming import price_changes
+from tidemark.streaming import price_changes, reference_sql
 from tidemark.streaming import transactions as X
 
 
@@ -188,3 +188,11 @@ def test_trades_meet_price_changes_of_the_hour_before(spark, tmp_path, delay):
         price_changes.price_change_trade_stream(S.read_change_feed(spark, feed), warehouse, "found", checkpoint, delay).awaitTermination()
     found = sorted((r.trade_id, r.old_price, r.new_price) for r in warehouse.read("found").collect())
     assert found == [(1, 12.5, 9.0), (2, 10.0, 12.5), (2, 12.5, 9.0), (3, 12.5, 9.0), (5, 10.0, 12.5), (6, 10.0, 12.5), (6, 12.5, 9.0)]
+
+
+def test_transactions_and_trades_match_reference_sql(spark, sf0001, feed, wh, tmp_path):
+    for number in range(2):  # the second run goes on from the first one's end
+        X.hold_back_transactions(S.read_change_feed(spark, feed, 1), wh, "held", str(tmp_path / "held")).awaitTermination()
+        price_changes.price_change_trade_stream(S.read_change_feed(spark, feed, 1), wh, "trades", str(tmp_path / "trades")).awaitTermination()
+    assert_same(rows_of_spark(X.transactions(wh, "held", ended=True)), rows_of_duckdb(sf0001, reference_sql.WHOLE_TRANSACTIONS), "transactions")
+    assert_same(rows_of_spark(wh.read("trades").drop(S.BATCH)), rows_of_duckdb(sf0001, reference_sql.TRADES_AFTER_PRICE_CHANGE), "trades")
