@@ -171,6 +171,31 @@ def test_transactions_are_released_whole(spark, tmp_path):
     assert seen(X.withheld_changes(wh, "held", ended=True)) == [("late", 6), ("part", 3)]
 
 
+def test_transactions_are_settled_by_arrival_times_not_by_batches(spark, tmp_path):
+    """Changes made up for the test; the file with the latest one is read first, and copies come in other files."""
+    feed = str(tmp_path / "feed")
+    change = lambda pos, hours, order=1: row("trades", pos, "c", after="{}", pos=pos, minutes=60 * hours, transaction=f'{{"id":"t","total_order":{order}}}')
+    wh = Warehouse(spark, "settled_" + uuid.uuid4().hex[:8], str(tmp_path / "tables"))
+    for rows in ([change(3, 60), change(2, 40)], [change(1, 0), change(2, 10, 2)], [change(1, 0), change(3, 50), change(1, 30)]):
+        log(spark, *rows).coalesce(1).write.mode("append").parquet(feed)
+        query = X.hold_back_transactions(S.read_change_feed(spark, feed), wh, "held", str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+    found = [(r.released, r.withheld, r.completed_ts.astimezone(dt.timezone.utc)) for r in X.transactions(wh, "held").collect()]
+    assert found == [(2, 1, change(2, 10)[4])]
+    seen = lambda rows: sorted((r.source_pos, r.total_order) for r in rows.collect())
+    assert seen(X.released_changes(wh, "held")) == [(1, 1), (2, 2)]
+    assert seen(X.withheld_changes(wh, "held")) == [(3, 1)]
+
+
+def test_no_transaction_passes_through_python(spark, feed, wh, tmp_path, capsys):
+    query = X.hold_back_transactions(S.read_change_feed(spark, feed, 1), wh, "held", str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan
+    assert "Python" not in plan and "PySpark" not in plan
+
+
 @pytest.mark.parametrize("delay", [None, "3 hours"])
 def test_trades_meet_price_changes_of_the_hour_before(spark, tmp_path, delay):
     """Events made up for the test; the trades arrive before and after the price changes."""
