ingest_change_events: read the log twice per ingestion, not four times

Symptom: Each ingestion scanned the change log for events, for schema changes, and twice more for rows to quarantine, parsing the JSON images again in three of the scans.
Evidence: On a log of 341,053 rows, ingested twice, the stages that only look for rejected rows took about a third of the executors' CPU time; the query read 2,965,213 rows.
Fix: One scan now finds schema changes and rejected rows together and checkpoints them, so that the history and the quarantine are written from these rows instead of from the log.
Effect: at 1 GB of input CPU 942 -> 804 s, shuffle 4.28 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 3284 -> 3048 s, shuffle 26.13 -> 26.13 GB, spill 0.00 -> 0.00 GB, read 29.03 -> 19.79 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 804 -> 740 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -117,7 +117,8 @@ def ingest_change_events(
     """Append new events to their change tables; route the other rows.
 
     The validated, de-duplicated batch is checkpointed once to shared
-    storage, so each per-table append reads it instead of recomputing it.
+    storage, so each per-table append reads it instead of recomputing it; so
+    are the rows for the schema history and the quarantine.
     Events already stored (same key) are skipped, so rerunning over the same
     input stores nothing new.  Returns the change tables.
     """
@@ -125,6 +126,7 @@ def ingest_change_events(
     targets = changelog_targets(settings)
     names = provision_changelog_tables(spark, settings, warehouse, enabled_only=False)
     batch = stored_events(changes, targets).checkpoint()
+    others = _other_rows(changes, targets).checkpoint()
     days = [r[0] for r in batch.select(INGEST_DAY).distinct().collect()]
 
     def append_new(name: str) -> None:
@@ -136,7 +138,7 @@ def ingest_change_events(
     # different tables, so they run as concurrent Spark jobs.
     _run_concurrently(
         [lambda n=n: append_new(n) for n in names]
-        + [lambda: _record_schema_changes(changes, warehouse), lambda: _quarantine(changes, warehouse, targets)]
+        + [lambda: _record_schema_changes(others, warehouse), lambda: _quarantine(others, warehouse)]
     )
     return names
 
@@ -150,28 +152,33 @@ def _run_concurrently(steps, parallelism: int = 8) -> None:
         f.result()
 
 
-def _record_schema_changes(changes: DataFrame, warehouse: Warehouse) -> None:
-    ddl = changes.where(F.col("ddl").isNotNull()).select(*ENVELOPE_COLUMNS).distinct()
-    warehouse.create_if_absent(SCHEMA_HISTORY, changes.sparkSession.createDataFrame([], ENVELOPE_SCHEMA))
+def _other_rows(changes: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Schema changes, and the rows to quarantine with the first reason they fail;
+    valid events of a table without a change table have the reason ``no_target``."""
+    no_target = F.when(F.col("ddl").isNull() & _target_of(targets).isNull(), F.lit("no_target"))
+    rows = with_event_columns(changes).withColumn("reason", F.coalesce(reject_reason(), no_target))
+    rows = rows.where(F.col("ddl").isNotNull() | F.col("reason").isNotNull())
+    return rows.select(*ENVELOPE_COLUMNS, "reason", utc_day("ts_ms").alias(ARRIVAL_DAY))
+
+
+def _record_schema_changes(others: DataFrame, warehouse: Warehouse) -> None:
+    ddl = others.where(F.col("ddl").isNotNull()).select(*ENVELOPE_COLUMNS).distinct()
+    warehouse.create_if_absent(SCHEMA_HISTORY, others.sparkSession.createDataFrame([], ENVELOPE_SCHEMA))
     known = warehouse.read(SCHEMA_HISTORY)
     cond = [ddl[c].eqNullSafe(known[c]) for c in ENVELOPE_COLUMNS]
     warehouse.append(SCHEMA_HISTORY, ddl.join(known, cond, "left_anti"))
 
 
-def _quarantine(changes: DataFrame, warehouse: Warehouse, targets: dict[str, str]) -> None:
-    """Rows failing validation, unchanged, with the first reason they fail;
-    valid events of a table without a change table have the reason ``no_target``.
+def _quarantine(others: DataFrame, warehouse: Warehouse) -> None:
+    """Store the rows that have a reason, otherwise unchanged.
 
     The quarantine is partitioned by arrival day (UTC date of ``ts_ms``), so
     a batch is compared only with the days it touches.  Rows already
     quarantined with the same content are not added again, while repeats
     within one input are each kept, so rerunning an input adds nothing.
     """
-    spark = changes.sparkSession
-    no_target = F.when(F.col("ddl").isNull() & _target_of(targets).isNull(), F.lit("no_target"))
-    bad = with_event_columns(changes).withColumn("reason", F.coalesce(reject_reason(), no_target)).where(F.col("reason").isNotNull())
-    bad = bad.select(*ENVELOPE_COLUMNS, "reason", utc_day("ts_ms").alias(ARRIVAL_DAY))
-    warehouse.create_if_absent(QUARANTINE, spark.createDataFrame([], QUARANTINE_SCHEMA), [ARRIVAL_DAY])
+    bad = others.where(F.col("reason").isNotNull())
+    warehouse.create_if_absent(QUARANTINE, others.sparkSession.createDataFrame([], QUARANTINE_SCHEMA), [ARRIVAL_DAY])
     days = [r[0] for r in bad.select(ARRIVAL_DAY).distinct().collect()]
     if not days:
         return
