@@ -215,6 +215,15 @@ def test_trades_meet_price_changes_of_the_hour_before(spark, tmp_path, delay):
     assert found == [(1, 12.5, 9.0), (2, 10.0, 12.5), (2, 12.5, 9.0), (3, 12.5, 9.0), (5, 10.0, 12.5), (6, 10.0, 12.5), (6, 12.5, 9.0)]
 
 
+def test_both_sides_of_a_join_share_one_store(spark, tmp_path):
+    feed, checkpoint = str(tmp_path / "feed"), tmp_path / "checkpoint"
+    log(spark, row("trades", 1, "c", after='{"listing_id":5}')).write.parquet(feed)
+    warehouse = Warehouse(spark, "stores_" + uuid.uuid4().hex[:8], str(tmp_path / "tables"))
+    price_changes.price_change_trade_stream(S.read_change_feed(spark, feed), warehouse, "found", str(checkpoint)).awaitTermination()
+    stores = {str(p.parent.relative_to(checkpoint / "state")) for p in checkpoint.glob("state/*/0/**/*.changelog")}
+    assert len(stores) == 3, stores  # the join and the two removals of repeats
+
+
 def test_transactions_and_trades_match_reference_sql(spark, sf0001, feed, wh, tmp_path):
     for number in range(2):  # the second run goes on from the first one's end
         X.hold_back_transactions(S.read_change_feed(spark, feed, 1), wh, "held", str(tmp_path / "held")).awaitTermination()

@@ -53,15 +53,17 @@ def _start(
 def start_on_disk_state(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool, output_mode: str):
     """Start a stateful query on the RocksDB state store.
 
-    The provider is recorded in the checkpoint when the query first starts,
-    so the session settings are only needed while starting it and are
-    restored afterwards.
+    The provider and the format of a join's state are recorded in the
+    checkpoint when the query first starts, so the session settings are only
+    needed while starting it and are restored afterwards.
     """
     spark = df.sparkSession
     settings = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         # Commit only the changes of each batch instead of a full snapshot.
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Keep both sides of a join in one store per partition instead of four.
+        "spark.sql.streaming.join.stateFormatVersion": "3",
     }
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
