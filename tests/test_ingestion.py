@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from test_corrections import log, row, settings
 from tidemark.functions.changelog import ENVELOPE_SCHEMA
 from tidemark.plans import changelog_tables as CT
+from tidemark.plans import upkeep
 from tidemark.sinks.warehouse import Warehouse
 
 TABLES = [settings("members", "m"), settings("listings", "l")]
@@ -49,3 +51,19 @@ def test_each_row_goes_where_it_belongs_and_reruns_add_nothing(spark, warehouse)
 def test_no_rows_leave_all_tables_empty(spark, warehouse):
     CT.ingest_change_events(log(spark), TABLES, warehouse)
     assert all(warehouse.read(name).isEmpty() for name in ("m", "l", CT.SCHEMA_HISTORY, CT.QUARANTINE))
+
+
+def test_small_appends_scan_the_log_twice_each_and_compaction_never(spark, warehouse):
+    rows = [row("members", i, "c", after="{}", pos=i, line=None) for i in range(4)] + [row("members", 9, "x", pos=1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(found):
+        read.add(1)
+        return found
+
+    changes = spark.createDataFrame(log(spark, *rows, rows[0]).rdd.map(counted), ENVELOPE_SCHEMA)
+    for number in range(2):
+        CT.ingest_change_events(changes.where(F.col("source.pos") % 2 == number), TABLES, warehouse)
+    assert len(upkeep.compact_files(warehouse, "m")) == 1
+    assert [(r.events, r.files) for r in upkeep.files_per_day(warehouse, "m").collect()] == [(4, 1)]
+    assert read.value == 2 * 2 * 6
